@@ -259,3 +259,20 @@ def merge_interval_counts(spark, data_dir, work_dir=None, trigger=None) -> DataF
 
     folders = job_folders(spark, "merge_interval_counts", work_dir)
     return merge_job(feed_stream(spark, data_dir), folders, INTERVAL, trigger)
+
+
+def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second socket-feed counts joined to the static-file counts, both totals kept:
+    ``(batch_end, word, stream_total, static_total)``, words on both sides only."""
+    from tallyflow.operators.counts import join_static
+
+    counts = interval_counts(feed_tokens(spark, data_dir), INTERVAL)
+    static = static_word_counts(read_static_files(spark, data_dir))
+    return join_static(counts, static).select("batch_end", "word", "stream_total", "static_total")
+
+
+def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line with the end of its ten-second interval: ``(batch_end, line_id, line)``."""
+    from tallyflow.operators.counts import assign_batches as stamp
+
+    return stamp(feed_lines(spark, data_dir), INTERVAL).select("batch_end", "line_id", "line")

@@ -31,3 +31,11 @@ def static_word_counts(files: DataFrame) -> DataFrame:
 def static_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each word over all static text files."""
     return static_word_counts(read_static_files(spark, data_dir))
+
+
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of the static files keyed with a unit weight: ``(word, weight)``."""
+    from tallyflow.operators.tokens import with_weight
+
+    tokens = tokenize(lines_of_files(read_static_files(spark, data_dir)), "line", keep=())
+    return with_weight(tokens)

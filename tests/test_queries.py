@@ -34,6 +34,9 @@ CASES = {
     "queue_recoverable_running_counts_job": (queue.queue_recoverable_running_counts_job,
                                              "queue_running_counts"),
     "stream_lines": (socket.stream_lines, "stream_lines"),
+    "word_pairs": (static.word_pairs, "word_pairs"),
+    "stream_static_join": (socket.stream_static_join, "stream_static_join"),
+    "assign_batches": (socket.assign_batches, "assign_batches"),
 }
 
 
