@@ -79,7 +79,7 @@ def event_time(headers: str = "headers"):
     """Event time from the ``timestamp`` header (epoch milliseconds, base 10);
     null when missing or not an integer."""
     raw = F.col(headers)["timestamp"]
-    millis = F.when(raw.rlike("^-?[0-9]+$"), F.expr("try_cast(headers['timestamp'] AS BIGINT)"))
+    millis = F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast("bigint"))
     return F.timestamp_millis(millis)
 
 

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.session import path_is_dir
 from tallyflow.sources.tables import SCHEMAS
 
 
@@ -23,14 +24,14 @@ def stream_table(
 ) -> DataFrame:
     """Read a landed table as a stream of files, with the table's declared schema.
 
-    ``path`` is either a folder of Parquet files or a single ``.parquet`` file;
-    a single file is streamed from its folder through ``pathGlobFilter`` because
+    ``path`` is either a folder of Parquet files or a single Parquet file; a
+    single file is streamed from its folder through ``pathGlobFilter`` because
     the file source only lists folders.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not path_is_dir(spark, path):
         folder, file_name = os.path.split(path)
         return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)

@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.functions.time import interval_end
 from tallyflow.operators.counts import combined_counts, interval_counts, sliding_counts
 from tallyflow.operators.running import running_totals
 from tallyflow.operators.tokens import tokenize
+from tallyflow.session import path_exists
 from tallyflow.streaming.sinks import (
     VersionedState,
     print_preview,
@@ -157,7 +159,7 @@ def sql_counting_job(
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = tokenize(batch, "line", keep=("ts",)).select(
-            interval_counts_end(interval).alias("batch_end"), "word")
+            interval_end(F.col("ts"), interval).alias("batch_end"), "word")
         tokens.createOrReplaceTempView(view)
         result = _cached(batch.sparkSession.sql(query))
         write_batch(result, batch_id, folders.output)
@@ -169,12 +171,6 @@ def sql_counting_job(
     return read_interval_counts(lines.sparkSession, folders.output)
 
 
-def interval_counts_end(interval: int | str):
-    from tallyflow.functions.time import interval_end
-
-    return interval_end(F.col("ts"), interval)
-
-
 # ---------------------------------------------------------------- sliding windows
 
 def sliding_job(
@@ -298,8 +294,6 @@ def token_folders_job(
     file.  Returns all tokens read back from every folder.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from tallyflow.functions.time import interval_end
-
         tokens = tokenize(batch, "line", keep=("ts",)).select(
             interval_end(F.col("ts"), interval).alias("batch_end"), "word")
         (tokens.withColumn("interval", F.unix_seconds("batch_end"))
@@ -315,13 +309,9 @@ def token_folders_job(
         T.StructField("interval", T.LongType()),
     ])
     spark = lines.sparkSession
-    try:
-        df = spark.read.schema(schema).parquet(folders.output)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.select("batch_end", "word")
+    if not path_exists(spark, folders.output):
+        return spark.createDataFrame([], schema).select("batch_end", "word")
+    return spark.read.schema(schema).parquet(folders.output).select("batch_end", "word")
 
 
 # ---------------------------------------------------------------- raw line sink

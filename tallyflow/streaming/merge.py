@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tallyflow.operators.counts import interval_counts
 from tallyflow.operators.tokens import tokenize
+from tallyflow.session import path_exists
 from tallyflow.streaming.jobs import COUNT_SCHEMA, JobFolders, run_foreach_batch
 from tallyflow.streaming.sinks import read_batches, write_batch
 
@@ -80,7 +81,7 @@ def counts_table(spark: SparkSession, root: str) -> DataFrame:
     """The current counts table ``(batch_end, word, total)``: base plus deltas."""
     deltas, _, base = _paths(root)
     parts = read_batches(spark, deltas, COUNT_SCHEMA)
-    if _exists(spark, base):
+    if path_exists(spark, base):
         parts = parts.unionByName(spark.read.schema(COUNT_SCHEMA).parquet(base))
     return parts.groupBy("batch_end", "word").agg(F.sum("total").cast("long").alias("total"))
 
@@ -89,8 +90,3 @@ def compact(spark: SparkSession, root: str, target: str) -> None:
     """Write the current counts table to ``target`` as a single compacted table."""
     counts_table(spark, root).write.mode("overwrite").parquet(target)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -9,13 +9,14 @@ overwrites exactly the folder of its ``batch_id`` (or of its interval and
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators.ranking import top_k_per_group
+from tallyflow.session import path_exists
 
 BATCH_COL = "batch_id"
 
@@ -33,29 +34,13 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  with_batch_id: bool = False) -> DataFrame:
     """Read back everything written by :func:`write_batch` under ``root``."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    try:
+    if path_exists(spark, root):
         df = spark.read.schema(full).parquet(root)
-    except Exception as exc:  # the folder does not exist yet: nothing was written
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:  # no micro-batch has written yet
         df = spark.createDataFrame([], full)
     return df if with_batch_id else df.drop(BATCH_COL)
 
 
-def write_partitioned_batch(df: DataFrame, batch_id: int, root: str, part_col: str) -> None:
-    """Write ``df`` into one folder per value of ``part_col``, below it one per batch.
-
-    Dynamic partition overwrite replaces only the ``(part_col, batch_id)``
-    folders this batch writes, so a replayed batch replaces its own files while
-    an interval that spans several batches keeps the files of the others.
-    """
-    (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(part_col, BATCH_COL)
-       .parquet(root))
-
-
 def print_preview(
     counts: DataFrame,
     time_col: str,
@@ -86,8 +71,9 @@ class VersionedState:
 
     Batch ``b`` reads version ``b - 1`` and writes version ``b``; a replay of
     ``b`` reads the same input version and overwrites its own, so state is
-    exactly-once together with the stream's checkpoint.  Versions older than
-    ``keep`` batches back are left for the caller's retention policy.
+    exactly-once together with the stream's checkpoint.  Older versions are
+    kept, so any committed batch can be replayed; removing them is left to the
+    folder's retention policy.
     """
 
     def __init__(self, root: str, schema: T.StructType,
@@ -99,17 +85,11 @@ class VersionedState:
     def _folder(self, version: int) -> str:
         return os.path.join(self.root, f"v={int(version)}")
 
-    def _exists(self, spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
-
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """State as of the end of batch ``batch_id - 1``."""
         for version in range(int(batch_id) - 1, -1, -1):
             path = self._folder(version)
-            if self._exists(spark, path):
+            if path_exists(spark, os.path.join(path, "_SUCCESS")):
                 return spark.read.schema(self.schema).parquet(path)
             # a batch that wrote no version leaves the previous one current
         if self.initial is not None:
@@ -122,6 +102,3 @@ class VersionedState:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
         return df.sparkSession.read.schema(self.schema).parquet(path)
 
-
-def columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)
