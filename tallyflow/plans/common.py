@@ -71,3 +71,13 @@ def queue_stream(spark: SparkSession, data_dir: str, vhost: str = REQUEST_VHOST,
     return select_queue(
         stream_table(spark, table_path(data_dir, "amqp_deliveries"), "amqp_deliveries", max_files),
         vhost, queue)
+
+
+def queue_stream_with(spark: SparkSession, data_dir: str, extra: list[str],
+                      vhost: str = REQUEST_VHOST, queue: str = REQUEST_QUEUE,
+                      max_files: int | None = None) -> DataFrame:
+    """Request-queue stream as ``(delivery_id, ts, line, extra...)``."""
+    deliveries = stream_table(spark, table_path(data_dir, "amqp_deliveries"), "amqp_deliveries",
+                              max_files)
+    return deliveries.where((F.col("vhost") == vhost) & (F.col("queue") == queue)) \
+        .select("delivery_id", "ts", F.col("body").alias("line"), *extra)

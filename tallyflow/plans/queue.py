@@ -33,7 +33,7 @@ def queue_counts_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_counts(tokens, QUEUE_INTERVAL, keys=["vhost", "queue"])
 
 
-def queue_dedup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second word counts of the request queue, each message id counted at
     its first delivery (earliest ts, then smallest delivery_id); deliveries
     without a message id are all counted."""
@@ -67,3 +67,16 @@ def queue_recoverable_running_counts_job(spark, data_dir, work_dir=None, trigger
     folders = job_folders(spark, "queue_recoverable_running_counts", work_dir)
     return running_job(queue_stream(spark, data_dir), folders, "1 second",
                        trigger=trigger)
+
+
+def queue_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
+    """Streaming ten-second word counts of the request queue, each message id
+    counted at its first delivery; seen ids are kept in the checkpoint folder so
+    a restart still recognizes redeliveries of messages counted before it."""
+    from tallyflow.plans.common import queue_stream_with
+    from tallyflow.streaming.jobs import dedup_counting_job
+
+    folders = job_folders(spark, "queue_dedup_word_counts", work_dir)
+    stream = queue_stream_with(spark, data_dir, ["message_id"])
+    return dedup_counting_job(stream, folders, QUEUE_INTERVAL, ["message_id"],
+                              ["ts", "delivery_id"], trigger=trigger)

@@ -107,7 +107,7 @@ def running_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return running_top_k(counts, 60, k)
 
 
-def socket_dedup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second word counts in which copies of a line (same line_id) count once."""
     lines = distinct_by_key(feed_lines(spark, data_dir).select("line_id", "ts", "line"), ["line_id"])
     return interval_counts(tokenize(lines, "line", keep=("ts",)), INTERVAL)
@@ -192,8 +192,16 @@ def socket_joined_word_counts_job(spark, data_dir, work_dir=None, trigger=None)
 
 
 def socket_running_word_counts_job(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
-    """Running total per word, every second; a new start begins from zero."""
-    folders = job_folders(spark, "socket_running_word_counts", work_dir)
+    """Running total per word, every second; every launch begins from zero.
+
+    Each launch gets its own run folder (under ``work_dir`` when given), so no
+    state of an earlier launch is ever restored.
+    """
+    import os
+    import uuid
+
+    run = os.path.join(work_dir, f"run-{uuid.uuid4().hex}") if work_dir else None
+    folders = job_folders(spark, "socket_running_word_counts", run)
     return running_job(feed_stream(spark, data_dir), folders, "1 second", trigger=trigger)
 
 
@@ -276,3 +284,16 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyflow.operators.counts import assign_batches as stamp
 
     return stamp(feed_lines(spark, data_dir), INTERVAL).select("batch_end", "line_id", "line")
+
+
+def socket_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
+    """Streaming ten-second word counts in which a re-sent line counts once.
+
+    Line ids already counted are kept in the checkpoint folder, so copies that
+    land after a restart are still recognized.
+    """
+    from tallyflow.streaming.jobs import dedup_counting_job
+
+    folders = job_folders(spark, "socket_dedup_word_counts", work_dir)
+    stream = feed_stream(spark, data_dir).select("ts", "line", "line_id")
+    return dedup_counting_job(stream, folders, INTERVAL, ["line_id"], ["ts"], trigger=trigger)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,7 +165,7 @@ def sql_counting_job(
         result = _cached(batch.sparkSession.sql(query))
         write_batch(result, batch_id, folders.output)
         if show_rows:
-            print_preview(result, "batch_end", show_rows, truncate=20, label="sql")
+            print_preview(result, "batch_end", show_rows, truncate=20, label="words")
         result.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
@@ -336,3 +337,60 @@ def append_lines_job(
     query.awaitTermination()
     schema = lines.select(*columns).schema
     return lines.sparkSession.read.schema(schema).parquet(folders.output)
+
+
+# ---------------------------------------------------------------- first deliveries only
+
+def dedup_counting_job(
+    rows: DataFrame,
+    folders: JobFolders,
+    interval: int | str,
+    key_cols: list[str],
+    order_cols: list[str],
+    remember: int | str | None = None,
+    preview_rows: int = 10,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Count words per interval, each key counted only at its first row.
+
+    ``rows`` is a stream with ``ts``, ``line``, the ``key_cols`` and the
+    ``order_cols``.  Within a micro-batch the first row per key (by
+    ``order_cols``) is kept; keys seen by an earlier micro-batch are dropped
+    by an anti-join against the seen-keys folder in the checkpoint, which the
+    batch then extends with its own keys (one folder per ``batch_id``, so a
+    replay rewrites only its own).  Rows with a null key are all counted and
+    never remembered.  ``remember`` bounds how far back (before the batch's
+    earliest ``ts``) seen keys are looked up; ``None`` keeps them all.
+    """
+    from tallyflow.functions.time import seconds_of
+    from tallyflow.operators.dedup import first_per_key
+
+    seen_root = os.path.join(folders.checkpoint, "seen_keys")
+    key_schema = T.StructType([*(rows.schema[c] for c in key_cols),
+                               T.StructField("ts", T.TimestampType())])
+
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
+    extra = [c for c in order_cols if c != "ts"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows_b = batch.select("ts", "line", *key_cols, *extra)
+        firsts = first_per_key(rows_b.where(~any_null), key_cols, order_cols)
+        seen = read_batches(spark, seen_root, key_schema, with_batch_id=True) \
+            .where(F.col("batch_id") < F.lit(int(batch_id)))
+        if remember is not None:
+            horizon = batch.select(F.min("ts")).scalar() - F.expr(
+                f"INTERVAL {seconds_of(remember)} SECONDS")
+            seen = seen.where(F.col("ts") >= horizon)
+        fresh = _cached(firsts.join(seen.select(*key_cols), key_cols, "left_anti"))
+        write_batch(fresh.select(*key_cols, "ts"), batch_id, seen_root)
+        kept = fresh.select("ts", "line").unionByName(rows_b.where(any_null).select("ts", "line"))
+        counts = _cached(interval_counts(tokenize(kept, "line", keep=("ts",)), interval))
+        write_batch(counts, batch_id, folders.output)
+        if preview_rows:
+            print_preview(counts, "batch_end", preview_rows, label="first deliveries")
+        counts.unpersist()
+        fresh.unpersist()
+
+    run_foreach_batch(rows, handle, folders.checkpoint, trigger)
+    return read_interval_counts(rows.sparkSession, folders.output)

@@ -46,24 +46,34 @@ def print_preview(
     time_col: str,
     rows: int = 10,
     value_col: str = "total",
-    truncate: int | bool = 20,
+    truncate: int = 20,
     label: str | None = None,
 ) -> None:
-    """Print the ``rows`` largest counts of the latest interval in ``counts``.
+    """Print the ``rows`` largest counts of every interval in ``counts``.
 
-    A live job triggers once per interval, so this prints every interval; when
-    a replay puts many intervals into one micro-batch only the latest is shown.
-    Rows are ordered by count descending, then word.
+    Rows are ordered by count descending, then word, and cells are cut to
+    ``truncate`` characters.  The top rows per interval are picked on the
+    executors and streamed to the driver interval by interval, so the driver
+    holds one interval's preview at a time.
     """
-    latest = counts.agg(F.max(time_col)).first()[0]
-    if latest is None:
-        return
-    head = (top_k_per_group(counts.where(F.col(time_col) == F.lit(latest)), [time_col], rows,
-                            value_col=value_col)
-            .orderBy("rank").drop("rank"))
-    if label:
-        print(f"-------- {label}: {latest} --------")
-    head.show(rows, truncate=truncate)
+    head = (top_k_per_group(counts, [time_col], rows, value_col=value_col)
+            .orderBy(time_col, "rank"))
+    current = None
+    for row in head.toLocalIterator():
+        if row[time_col] != current:
+            current = row[time_col]
+            print(f"-------------------------------------------\n"
+                  f"{label or 'Time'}: {current}\n"
+                  f"-------------------------------------------")
+        cells = [_cut(row[c], truncate) for c in row.__fields__ if c not in (time_col, "rank")]
+        print("(" + ",".join(cells) + ")")
+
+
+def _cut(value, width: int) -> str:
+    text = str(value)
+    if width and len(text) > width:
+        return text[: max(width - 3, 0)] + "..."
+    return text
 
 
 class VersionedState:

@@ -26,6 +26,8 @@ CASES = {
     "running_counts_snapshot": (socket.running_counts_snapshot, "running_counts_snapshot"),
     "running_top_words": (socket.running_top_words, "running_top_words"),
     "socket_dedup_word_counts": (socket.socket_dedup_word_counts, "socket_dedup_word_counts"),
+    "distinct_line_counts": (socket.distinct_line_counts, "socket_dedup_word_counts"),
+    "first_delivery_counts": (queue.first_delivery_counts, "queue_dedup_word_counts"),
     "keyed_state_update": (socket.keyed_state_update, "socket_running_counts_10s"),
     "sliding_joined_counts": (socket.sliding_joined_counts, "sliding_joined_counts"),
     "socket_joined_word_counts_job": (socket.socket_joined_word_counts_job, "socket_joined_counts"),

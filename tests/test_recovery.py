@@ -73,3 +73,35 @@ def test_new_folder_starts_from_zero(spark, scratch_dir):
     two = running_job(_stream(spark, landed), JobFolders.under(os.path.join(scratch_dir, "b")), 10,
                       preview_rows=0)
     assert as_seconds(one.collect(), "batch_end") == as_seconds(two.collect(), "batch_end") == RUNNING
+
+
+def test_copies_after_a_restart_still_count_once(spark, scratch_dir):
+    import datetime as dt
+
+    from tallyflow.sources.tables import LINE_FEED_SCHEMA
+    from tallyflow.streaming.jobs import dedup_counting_job
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+
+    def land(n, rows):
+        data = [(lid, base + dt.timedelta(seconds=s), "peer:1", line, f"f{n}", base)
+                for lid, s, line in rows]
+        tmp = os.path.join(landed, f"_tmp_{n}")
+        spark.createDataFrame(data, LINE_FEED_SCHEMA).coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(tmp, part), os.path.join(landed, f"feed-{n}.parquet"))
+
+    def run():
+        stream = _stream(spark, landed).select("ts", "line", "line_id")
+        out = dedup_counting_job(stream, JobFolders.under(os.path.join(scratch_dir, "job")), 10,
+                                 ["line_id"], ["ts"], preview_rows=0)
+        return as_seconds(out.collect(), "batch_end")
+
+    # Made-up lines: line 1 is re-sent in the same file and again after the restart.
+    land(0, [(1, 1, "a b"), (1, 1, "a b"), (2, 3, "b")])
+    assert run() == [(10, "a", 1), (10, "b", 2)]
+    land(1, [(1, 1, "a b"), (3, 12, "a")])
+    _drop_last_commit(os.path.join(scratch_dir, "job", "checkpoint"))
+    assert run() == [(10, "a", 1), (10, "b", 2), (20, "a", 1)]
