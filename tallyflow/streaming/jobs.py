@@ -85,10 +85,13 @@ def run_foreach_batch(
     trigger: dict | None = None,
     query_name: str | None = None,
     wait: bool = True,
+    output_mode: str = "append",
 ):
     """Start ``stream`` with ``handle`` as its micro-batch sink and (by default)
-    wait for it to finish; returns the streaming query."""
+    wait for it to finish; returns the streaming query.  Use ``output_mode``
+    ``"update"`` for streams with stateful operators that emit changed rows."""
     writer = (stream.writeStream.foreachBatch(handle)
+              .outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:
