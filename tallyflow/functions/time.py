@@ -52,9 +52,11 @@ def window_ends(ts: str | Column, length: int | str, slide: int | str) -> Column
     """Array of the ends of every sliding window that holds ``ts``.
 
     Windows are ``length`` long and end at every multiple of ``slide`` since
-    the epoch; the window ending at ``e`` holds ``[e - length, e)``.  With a
-    length that is a multiple of the slide each row is in ``length / slide``
-    windows.
+    the epoch; the window ending at ``e`` holds ``[e - length, e)``, so the
+    ends are the multiples of ``slide`` in ``(ts, ts + length]``.  The array has
+    ``ceil(length / slide)`` slots built from plain arithmetic (no lambda, so
+    it stays inside generated code); when ``length`` is not a multiple of
+    ``slide`` the last slot is null for rows that lie in one window fewer.
     """
     length_us = seconds_of(length) * 1_000_000
     slide_us = seconds_of(slide) * 1_000_000
@@ -62,9 +64,12 @@ def window_ends(ts: str | Column, length: int | str, slide: int | str) -> Column
         raise ValueError("window length must not be shorter than its slide")
     micros = F.unix_micros(_col(ts))
     first = micros - F.pmod(micros, F.lit(slide_us)) + F.lit(slide_us)
-    upper = micros + F.lit(length_us)
-    last = upper - F.pmod(upper, F.lit(slide_us))
-    # ends e with ts < e <= ts + length, stepping by the slide
-    return F.transform(
-        F.sequence(first, last, F.lit(slide_us)), lambda e: F.timestamp_micros(e)
-    )
+    slots = -(-length_us // slide_us)
+    ends = []
+    for k in range(slots):
+        end = first + F.lit(k * slide_us)
+        if (k + 1) * slide_us > length_us:
+            ends.append(F.when(end <= micros + F.lit(length_us), F.timestamp_micros(end)))
+        else:
+            ends.append(F.timestamp_micros(end))
+    return F.array(*ends)

@@ -69,6 +69,7 @@ def sliding_counts(
     ends = window_ends(F.col(ts_col), length, slide)
     return (
         tokens.select(*keys, word_col, F.explode(ends).alias(out_col))
+        .where(F.col(out_col).isNotNull())
         .groupBy(*keys, out_col, word_col)
         .agg(F.count(F.lit(1)).alias("total"))
     )

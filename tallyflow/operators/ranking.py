@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -41,6 +40,7 @@ def running_top_k(
     k: int = 10,
     time_col: str = "batch_end",
     word_col: str = "word",
+    radix: int = 8,
 ) -> DataFrame:
     """Top ``k`` words by running total at every step from the first to the last.
 
@@ -54,9 +54,9 @@ def running_top_k(
     best row" is a mergeable summary: the top-k of a union is contained in the
     union of the parts' top-k.  Each step's summary is the top-k of the words
     that changed in it; the summary of all steps up to ``t`` is then built by a
-    doubling prefix scan (after round ``r`` a row at ``t`` summarizes the
-    ``2**r`` steps ending at ``t``), in ``ceil(log2(steps))`` small shuffles of at
-    most ``2 k`` rows per step.
+    prefix scan in base ``radix``: after round ``r`` a row at ``t`` summarizes the
+    ``radix**r`` steps ending at ``t``, so ``ceil(log_radix(steps))`` small
+    shuffles of at most ``radix * k`` rows per step cover the whole span.
     """
     step_us = seconds_of(step) * 1_000_000
     by_word = Window.partitionBy(word_col).orderBy(time_col).rowsBetween(
@@ -75,14 +75,16 @@ def running_top_k(
             [], f"{time_col} timestamp, {word_col} string, total bigint, rank int")
     lo_us, hi_us = int(span["lo"]), int(span["hi"])
     n_steps = (hi_us - lo_us) // step_us + 1
-    rounds = max(0, math.ceil(math.log2(n_steps))) if n_steps > 1 else 0
+    rounds = 0
+    while radix ** rounds < n_steps:
+        rounds += 1
 
     state = summary.select("t", word_col, "v")
     for r in range(rounds):
-        shift = (1 << r) * step_us
+        shift = radix ** r * step_us
+        copies = [F.col("t") + F.lit(j * shift) for j in range(radix)]
         spread = state.select(
-            F.explode(F.array(F.col("t"), F.col("t") + F.lit(shift))).alias("t"),
-            word_col, "v",
+            F.explode(F.array(*copies)).alias("t"), word_col, "v",
         ).where(F.col("t") <= F.lit(hi_us))
         best = spread.repartition("t").groupBy("t", word_col).agg(F.max("v").alias("v"))
         state = top_k_per_group(best, ["t"], k, value_col="v", tie_col=word_col, rank_col="r") \
