@@ -254,23 +254,25 @@ def running_job(
     """Running total per word, emitted for every interval in which the word occurs.
 
     State (``word, total``) is a :class:`VersionedState` in the checkpoint
-    folder: batch ``b`` adds its interval counts to version ``b - 1`` and writes
-    version ``b``.  ``initial`` optionally loads saved totals as the state
+    folder: batch ``b`` reads the totals of its own words as of batch
+    ``b - 1``, adds its interval counts and writes the changed totals.  ``initial`` optionally loads saved totals as the state
     before the first batch.  A new checkpoint folder starts from ``initial``
     (or zero); the same folder resumes the totals.  Rows of an interval split
     over micro-batches are read back as their latest (largest) total.
     """
-    state = VersionedState(folders.state, STATE_SCHEMA, initial)
+    state = VersionedState(folders.state, STATE_SCHEMA, ["word"], initial)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts = _cached(interval_counts(tokenize(batch, "line", keep=("ts",)), interval))
-        before = state.read(spark, batch_id)
+        words = counts.select("word").distinct()
+        # only the state of words present in this batch is needed
+        before = state.read(spark, batch_id).join(words, "word", "left_semi")
         rows = _cached(running_totals(counts, initial=before))
         write_batch(rows, batch_id, folders.output)
-        after = (before.unionByName(counts.select("word", "total"))
-                 .groupBy("word").agg(F.sum("total").cast("long").alias("total")))
-        state.write(after, batch_id)
+        changed = (before.unionByName(counts.select("word", "total"))
+                   .groupBy("word").agg(F.sum("total").cast("long").alias("total")))
+        state.write(changed, batch_id)
         if preview_rows:
             print_preview(rows, "batch_end", preview_rows, label="running")
         rows.unpersist()

@@ -77,38 +77,84 @@ def _cut(value, width: int) -> str:
 
 
 class VersionedState:
-    """Keyed state kept as one Parquet table version per micro-batch.
-
-    Batch ``b`` reads version ``b - 1`` and writes version ``b``; a replay of
-    ``b`` reads the same input version and overwrites its own, so state is
-    exactly-once together with the stream's checkpoint.  Older versions are
-    kept, so any committed batch can be replayed; removing them is left to the
-    folder's retention policy.
+    """Keyed state in the checkpoint folder: per-batch deltas plus compacted bases.
+
+    Batch ``b`` writes only the keys it changed, as ``deltas/batch_id=<b>``;
+    every ``compact_every`` batches it also writes the full state as
+    ``bases/v=<b>``.  The state before batch ``b`` is the latest base below
+    ``b`` overlaid with the deltas after it, the newest value winning per key.
+    So a batch writes what it changed (plus an amortized share of a
+    compaction) instead of the whole state, and reads at most one base and
+    ``compact_every`` deltas.  A replay of ``b`` reads the same inputs and
+    overwrites only its own folders, so the state is exactly-once together
+    with the stream's commit log.  Older versions are kept for replays;
+    removing them is left to the folder's retention policy.
     """
 
-    def __init__(self, root: str, schema: T.StructType,
-                 initial: Callable[[SparkSession], DataFrame] | None = None):
+    def __init__(self, root: str, schema: T.StructType, key_cols: list[str] | None = None,
+                 initial: Callable[[SparkSession], DataFrame] | None = None,
+                 compact_every: int = 20):
         self.root = root
         self.schema = schema
+        self.key_cols = key_cols or [schema.fields[0].name]
         self.initial = initial
+        self.compact_every = max(1, int(compact_every))
+
+    def _base(self, version: int) -> str:
+        return os.path.join(self.root, "bases", f"v={int(version)}")
+
+    def _deltas(self) -> str:
+        return os.path.join(self.root, "deltas")
 
-    def _folder(self, version: int) -> str:
-        return os.path.join(self.root, f"v={int(version)}")
+    def _names(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+    def _latest_base(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Newest compacted version below ``batch_id``; compactions fall on
+        multiples of ``compact_every``."""
+        last = (int(batch_id) - 1) // self.compact_every * self.compact_every
+        for version in range(last, -1, -self.compact_every):
+            if path_exists(spark, os.path.join(self._base(version), "_SUCCESS")):
+                return version
+        return None
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """State as of the end of batch ``batch_id - 1``."""
-        for version in range(int(batch_id) - 1, -1, -1):
-            path = self._folder(version)
-            if path_exists(spark, os.path.join(path, "_SUCCESS")):
-                return spark.read.schema(self.schema).parquet(path)
-            # a batch that wrote no version leaves the previous one current
-        if self.initial is not None:
-            return self.initial(spark).select(*[f.name for f in self.schema.fields])
-        return spark.createDataFrame([], self.schema)
-
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write the state after batch ``batch_id`` and return it, read back."""
-        path = self._folder(batch_id)
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.schema(self.schema).parquet(path)
-
+        names = self._names()
+        base_version = self._latest_base(spark, batch_id)
+        if base_version is not None:
+            base = spark.read.schema(self.schema).parquet(self._base(base_version))
+            since = base_version
+        elif self.initial is not None:
+            base = self.initial(spark).select(*names)
+            since = -1
+        else:
+            base = spark.createDataFrame([], self.schema)
+            since = -1
+        deltas = read_batches(spark, self._deltas(), self.schema, with_batch_id=True).where(
+            (F.col(BATCH_COL) > F.lit(since)) & (F.col(BATCH_COL) < F.lit(int(batch_id))))
+        values = [c for c in names if c not in self.key_cols]
+        merged = (base.withColumn(BATCH_COL, F.lit(since).cast("long"))
+                  .unionByName(deltas)
+                  .groupBy(*self.key_cols)
+                  .agg(*[F.max_by(c, BATCH_COL).alias(c) for c in values]))
+        return merged.select(*names)
+
+    def write(self, changed: DataFrame, batch_id: int,
+              before: DataFrame | None = None) -> None:
+        """Record the keys changed by batch ``batch_id``; compact when due.
+
+        ``before`` is the state the batch started from; it is only read when a
+        compaction is due.
+        """
+        names = self._names()
+        write_batch(changed.select(*names), batch_id, self._deltas())
+        if int(batch_id) % self.compact_every == 0:
+            spark = changed.sparkSession
+            prior = before if before is not None else self.read(spark, batch_id)
+            values = [c for c in names if c not in self.key_cols]
+            full = (prior.withColumn("_new", F.lit(False))
+                    .unionByName(changed.select(*names).withColumn("_new", F.lit(True)))
+                    .groupBy(*self.key_cols)
+                    .agg(*[F.max_by(c, "_new").alias(c) for c in values]))
+            full.select(*names).write.mode("overwrite").parquet(self._base(batch_id))
