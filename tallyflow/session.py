@@ -9,6 +9,7 @@ never replaced when set.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    A session running in local mode without the setting gets a fresh folder
+    of its own, recorded in the setting; on a cluster the setting is required,
+    because a folder on one machine would not survive the loss of that machine.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tallyflow-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir for the session "
