@@ -83,27 +83,20 @@ def heavy_hitters(
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        seen = 0
         for pdf in batches:
-            words = pdf[word_col]
-            seen += len(words)
-            batch_counts = words.value_counts(dropna=False)
+            batch_counts = pdf[word_col].value_counts(dropna=False)
             summary = summary.add(batch_counts, fill_value=0).astype("int64")
             summary = _misra_gries(summary, capacity)
-        out = pd.DataFrame({word_col: summary.index.astype(object),
-                            "est": summary.values.astype("int64"),
-                            "n": 0})
-        # one extra row carries the number of tokens this task summarized
-        out = pd.concat([out, pd.DataFrame({word_col: [None], "est": [0], "n": [seen]})])
-        yield out
-
-    partial = tokens.select(word_col).mapInPandas(
-        summarize, f"{word_col} string, est long, n long")
-    merged = partial.groupBy(word_col).agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    total = merged.select(F.sum("n")).scalar()
-    return merged.where(
-        F.col(word_col).isNotNull() & (F.col("est") >= F.lit(support - error) * total)
-    ).select(word_col, F.col("est").alias("est_total"))
+        yield pd.DataFrame({word_col: summary.index.astype(object),
+                            "est": summary.values.astype("int64")})
+
+    # N is counted on the JVM side in its own scalar subquery, so the Python
+    # summaries run once, inside the main plan.
+    total = tokens.select(F.count(F.lit(1))).scalar()
+    partial = tokens.select(word_col).mapInPandas(summarize, f"{word_col} string, est long")
+    merged = partial.groupBy(word_col).agg(F.sum("est").alias("est"))
+    return merged.where(F.col("est") >= F.lit(support - error) * total) \
+        .select(word_col, F.col("est").alias("est_total"))
 
 
 def count_min_cells(

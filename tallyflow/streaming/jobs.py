@@ -384,9 +384,12 @@ def dedup_counting_job(
         seen = read_batches(spark, seen_root, key_schema, with_batch_id=True) \
             .where(F.col("batch_id") < F.lit(int(batch_id)))
         if remember is not None:
-            horizon = batch.select(F.min("ts")).scalar() - F.expr(
-                f"INTERVAL {seconds_of(remember)} SECONDS")
-            seen = seen.where(F.col("ts") >= horizon)
+            # one value to the driver, so the filter is a literal that the
+            # Parquet reader can use to skip old files
+            earliest = rows_b.agg(F.min(F.unix_micros("ts"))).first()[0]
+            if earliest is not None:
+                horizon = earliest - seconds_of(remember) * 1_000_000
+                seen = seen.where(F.col("ts") >= F.timestamp_micros(F.lit(horizon)))
         fresh = _cached(firsts.join(seen.select(*key_cols), key_cols, "left_anti"))
         write_batch(fresh.select(*key_cols, "ts"), batch_id, seen_root)
         kept = fresh.select("ts", "line").unionByName(rows_b.where(any_null).select("ts", "line"))
