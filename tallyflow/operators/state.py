@@ -86,30 +86,38 @@ def fold_stream_state(
     time_col: str = "batch_end",
     value_col: str = "total",
 ) -> DataFrame:
-    """Streaming form: ``applyInPandasWithState`` over per-interval counts.
-
-    Only keys with new rows in a micro-batch are called (cost follows the
-    input, not the state).  State is a single BIGINT-compatible value kept by
-    Spark's state store in the query's checkpoint.  Output mode is ``update``.
+    """Streaming form: ``applyInPandasWithState`` over per-interval values.
+
+    ``counts`` is a stream of ``(time_col, key_col, value_col)`` rows (tokens
+    with a unit value, or partial counts).  Only keys with new rows in a
+    micro-batch are called, so cost follows the input, not the state; each
+    call sums its rows per interval chunk by chunk before folding.  The state
+    (one BIGINT per key) lives in Spark's state store inside the query's
+    checkpoint.  Output mode is ``update``.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     def apply(key, pdfs: Iterator[pd.DataFrame], group_state):
         state = group_state.get[0] if group_state.exists else None
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
+        # Sum each Arrow chunk per interval as it arrives: memory follows the
+        # number of intervals this key has in the micro-batch, not its rows.
+        per_interval: pd.Series | None = None
+        for pdf in pdfs:
+            if not len(pdf):
+                continue
+            part = pdf.groupby(time_col, sort=False)[value_col].sum()
+            per_interval = part if per_interval is None else per_interval.add(part, fill_value=0)
+        if per_interval is None:
             return
-        pdf = pd.concat(frames).sort_values(time_col, kind="stable")
         rows = []
-        per_interval = pdf.groupby(time_col, sort=True)[value_col].sum()
-        for t, v in per_interval.items():
+        for t, v in per_interval.sort_index().items():
             state = fold(v, state)
             if state is not None:
                 rows.append((t, key[0], state))
         if state is None:
             group_state.remove()
         else:
-            group_state.update((state,))
+            group_state.update((int(state),))
         if rows:
             yield pd.DataFrame(rows, columns=[time_col, key_col, "total"])
 
