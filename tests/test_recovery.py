@@ -105,3 +105,26 @@ def test_copies_after_a_restart_still_count_once(spark, scratch_dir):
     land(1, [(1, 1, "a b"), (3, 12, "a")])
     _drop_last_commit(os.path.join(scratch_dir, "job", "checkpoint"))
     assert run() == [(10, "a", 1), (10, "b", 2), (20, "a", 1)]
+
+
+def test_interval_folders_replace_on_replay(spark, scratch_dir):
+    from collections import Counter
+
+    from tallyflow.streaming.jobs import token_folders_job
+
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    folders = JobFolders.under(os.path.join(scratch_dir, "job"))
+    write_feed(spark, landed, files=FILES[:1])
+    token_folders_job(_stream(spark, landed), folders, 10)
+    _drop_last_commit(folders.checkpoint)
+    write_feed(spark, landed, start=1)
+    out = token_folders_job(_stream(spark, landed), folders, 10)
+    got = Counter((int(r.batch_end.timestamp()) - 1704067200, r.word) for r in out.collect())
+    expected = Counter()
+    for t, w, n in PER_BATCH:
+        expected[(t, w)] += n
+    assert got == expected
+    intervals = {d for b in os.listdir(folders.output) if b.startswith("batch_id=")
+                 for d in os.listdir(os.path.join(folders.output, b)) if d.startswith("interval=")}
+    assert intervals == {f"interval={1704067200 + t}" for t in (10, 20, 40)}
