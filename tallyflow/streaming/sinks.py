@@ -52,28 +52,37 @@ def print_preview(
     """Print the ``rows`` largest counts of every interval in ``counts``.
 
     Rows are ordered by count descending, then word, and cells are cut to
-    ``truncate`` characters.  The top rows per interval are picked on the
-    executors and streamed to the driver interval by interval, so the driver
-    holds one interval's preview at a time.
+    ``truncate`` characters.  Each interval's preview is picked and formatted
+    as one text on the executors (the data is already partitioned by interval
+    after the top-k), then streamed to the driver one partition at a time, so
+    no global sort runs and the driver holds one partition's previews at most.
     """
-    head = (top_k_per_group(counts, [time_col], rows, value_col=value_col)
-            .orderBy(time_col, "rank"))
-    current = None
-    for row in head.toLocalIterator():
-        if row[time_col] != current:
-            current = row[time_col]
-            print(f"-------------------------------------------\n"
-                  f"{label or 'Time'}: {current}\n"
-                  f"-------------------------------------------")
-        cells = [_cut(row[c], truncate) for c in row.__fields__ if c not in (time_col, "rank")]
-        print("(" + ",".join(cells) + ")")
-
-
-def _cut(value, width: int) -> str:
-    text = str(value)
-    if width and len(text) > width:
-        return text[: max(width - 3, 0)] + "..."
-    return text
+    head = top_k_per_group(counts, [time_col], rows, value_col=value_col, rank_col="_rank")
+    cells = [_cut(F.col(c).cast("string"), truncate)
+             for c in counts.columns if c != time_col]
+    line = F.concat(F.lit("("), F.concat_ws(",", *cells), F.lit(")"))
+    rule = F.lit("-" * 43)
+    per_interval = (
+        head.groupBy(time_col)
+        .agg(F.sort_array(F.collect_list(F.struct("_rank", line.alias("text")))).alias("rows"))
+        .select(time_col, F.concat_ws(
+            "\n", rule,
+            F.concat(F.lit(f"{label or 'Time'}: "), F.col(time_col).cast("string")),
+            rule, F.array_join(F.col("rows.text"), "\n")).alias("preview"))
+        .sortWithinPartitions(time_col)
+    )
+    for row in per_interval.toLocalIterator():
+        print(row.preview)
+
+
+def _cut(text, width: int):
+    """Cut a string column to ``width`` characters the way ``show()`` does."""
+    if not width:
+        return text
+    if width < 4:
+        return F.substring(text, 1, width)
+    return F.when(F.length(text) > width,
+                  F.concat(F.substring(text, 1, width - 3), F.lit("..."))).otherwise(text)
 
 
 class VersionedState:
