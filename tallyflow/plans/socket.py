@@ -296,4 +296,4 @@ def socket_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> Da
 
     folders = job_folders(spark, "socket_dedup_word_counts", work_dir)
     stream = feed_stream(spark, data_dir).select("ts", "line", "line_id")
-    return dedup_counting_job(stream, folders, INTERVAL, ["line_id"], ["ts"], trigger=trigger)
+    return dedup_counting_job(stream, folders, INTERVAL, ["line_id"], [], trigger=trigger)

@@ -360,7 +360,9 @@ def dedup_counting_job(
 
     ``rows`` is a stream with ``ts``, ``line``, the ``key_cols`` and the
     ``order_cols``.  Within a micro-batch the first row per key (by
-    ``order_cols``) is kept; keys seen by an earlier micro-batch are dropped
+    ``order_cols``) is kept; with no ``order_cols`` the rows of a key are
+    taken to be exact copies and any one is kept, through ``dropDuplicates``,
+    which collapses copies inside each task before the shuffle; keys seen by an earlier micro-batch are dropped
     by an anti-join against the seen-keys folder in the checkpoint, which the
     batch then extends with its own keys (one folder per ``batch_id``, so a
     replay rewrites only its own).  Rows with a null key are all counted and
@@ -380,7 +382,10 @@ def dedup_counting_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows_b = batch.select("ts", "line", *key_cols, *extra)
-        firsts = first_per_key(rows_b.where(~any_null), key_cols, order_cols)
+        if order_cols:
+            firsts = first_per_key(rows_b.where(~any_null), key_cols, order_cols)
+        else:
+            firsts = rows_b.where(~any_null).dropDuplicates(key_cols)
         seen = read_batches(spark, seen_root, key_schema, with_batch_id=True) \
             .where(F.col("batch_id") < F.lit(int(batch_id)))
         if remember is not None:
