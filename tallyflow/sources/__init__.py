@@ -11,10 +11,11 @@ from tallyflow.sources.tables import (
     read_line_feed,
     read_static_files,
     read_table,
+    read_text_lines,
     read_word_state,
     table_path,
 )
-from tallyflow.sources.streams import stream_table
+from tallyflow.sources.streams import socket_lines, stream_table
 
 __all__ = [
     "DELIVERY_SCHEMA",
@@ -27,7 +28,9 @@ __all__ = [
     "read_line_feed",
     "read_static_files",
     "read_table",
+    "read_text_lines",
     "read_word_state",
+    "socket_lines",
     "stream_table",
     "table_path",
 ]

@@ -35,3 +35,17 @@ def stream_table(
         folder, file_name = os.path.split(path)
         return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Live text lines from a TCP peer as a stream of ``(ts, line)``.
+
+    This is Spark's built-in socket source with its arrival timestamp.  It
+    runs in the driver and cannot replay after a failure, so production jobs
+    should read what receivers land (see :func:`stream_table`); it suits
+    demonstrations and interactive use.
+    """
+    return (spark.readStream.format("socket")
+            .option("host", host).option("port", int(port))
+            .option("includeTimestamp", True).load()
+            .selectExpr("timestamp AS ts", "value AS line"))

@@ -94,3 +94,15 @@ def read_static_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_word_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_state")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of plain text files, one row per line: ``(path, line)``.
+
+    ``spark.read.text`` splits at LF, CRLF and lone CR and keeps empty lines;
+    files are split across tasks, so large files are read in parallel.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path).select(F.input_file_name().alias("path"),
+                                        F.col("value").alias("line"))

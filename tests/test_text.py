@@ -99,3 +99,15 @@ def test_interval_end_and_window_ends(spark):
     assert rows[0].e == base + 10 and list(rows[0].w) == [base + 10, base + 20, base + 30]
     assert rows[1].e == base + 20 and list(rows[1].w) == [base + 20, base + 30, base + 40]
     assert rows[2].e == 0 and list(rows[2].w) == [0, 10, 20]
+
+
+def test_text_files_split_like_a_text_reader(spark, scratch_dir):
+    import os
+
+    from tallyflow.sources import read_text_lines
+
+    path = os.path.join(scratch_dir, "file.txt")
+    with open(path, "wb") as f:
+        f.write(b"a b\r\nc\rd\n\ne")
+    lines = [r.line for r in read_text_lines(spark, path).collect()]
+    assert lines == ["a b", "c", "d", "", "e"]
