@@ -58,3 +58,9 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "tallyflow", job, uuid.uuid4().hex)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside folder ``path``."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

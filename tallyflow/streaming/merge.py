@@ -8,14 +8,15 @@ Layout under the table folder:
 
 * ``deltas/batch_id=<b>``: the counts that micro-batch ``b`` merged;
 * ``files/batch_id=<b>``: the landed files merged by micro-batch ``b``;
-* ``base/``: an optional compaction of older deltas (see :func:`compact`).
+* ``bases/v=<b>``: the whole table as of batch ``b``, written every
+  ``compact_every`` batches.
 
 Merging is additive and written per ``batch_id``: a replayed micro-batch
 overwrites its own delta and file list, and a file found in the list of an
 earlier batch is skipped, so no file is ever merged twice.  The table itself
-is the sum of base and deltas by key, which Spark computes with one partial
-aggregate and one shuffle; :func:`compact` folds the deltas into a new base so
-reads stay cheap however long the job runs.
+is the latest base plus the deltas after it, summed by key with one partial
+aggregate and one shuffle; the periodic compaction keeps that to at most
+``compact_every`` deltas however long the job runs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from tallyflow.operators.counts import interval_counts
 from tallyflow.operators.tokens import tokenize
-from tallyflow.session import path_exists
+from tallyflow.session import list_names, path_exists
 from tallyflow.streaming.jobs import COUNT_SCHEMA, JobFolders, run_foreach_batch
 from tallyflow.streaming.sinks import read_batches, write_batch
 
@@ -38,8 +39,27 @@ FILE_SCHEMA = T.StructType([
 ])
 
 
+COMPACT_EVERY = 20
+
+
 def _paths(root: str) -> tuple[str, str, str]:
-    return (os.path.join(root, "deltas"), os.path.join(root, "files"), os.path.join(root, "base"))
+    return (os.path.join(root, "deltas"), os.path.join(root, "files"), os.path.join(root, "bases"))
+
+
+def _latest_base(spark: SparkSession, root: str, upto: int | None,
+                 compact_every: int) -> int | None:
+    """Newest base at or below ``upto`` (any when None); bases fall on multiples
+    of ``compact_every``, found by listing the bases folder."""
+    bases = _paths(root)[2]
+    if not path_exists(spark, bases):
+        return None
+    versions = []
+    for name in list_names(spark, bases):
+        if name.startswith("v=") and path_exists(spark, os.path.join(bases, name, "_SUCCESS")):
+            v = int(name[2:])
+            if upto is None or v <= upto:
+                versions.append(v)
+    return max(versions) if versions else None
 
 
 def merged_files(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
@@ -50,20 +70,24 @@ def merged_files(spark: SparkSession, root: str, before_batch: int | None = None
     return files.select("landed_file", "landed_at")
 
 
-def merge_batch(lines: DataFrame, batch_id: int, root: str, interval: int | str) -> None:
+def merge_batch(lines: DataFrame, batch_id: int, root: str, interval: int | str,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Merge the counts of the landed files in ``lines`` into the table at ``root``."""
     spark = lines.sparkSession
-    deltas, files, _ = _paths(root)
+    deltas, files, bases = _paths(root)
     done = merged_files(spark, root, before_batch=batch_id).select("landed_file")
     fresh = lines.join(done, "landed_file", "left_anti")
     counts = interval_counts(tokenize(fresh, "line", keep=("ts",)), interval)
     write_batch(counts, batch_id, deltas)
     write_batch(fresh.groupBy("landed_file").agg(F.max("landed_at").alias("landed_at")),
                 batch_id, files)
+    if batch_id > 0 and batch_id % compact_every == 0:
+        table = counts_table(spark, root, upto=batch_id, compact_every=compact_every)
+        table.write.mode("overwrite").parquet(os.path.join(bases, f"v={int(batch_id)}"))
 
 
 def merge_job(lines: DataFrame, folders: JobFolders, interval: int | str = "10 seconds",
-              trigger: dict | None = None) -> DataFrame:
+              trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the merge over a stream of landed lines and return the counts table.
 
     ``lines`` needs ``landed_file``, ``landed_at``, ``ts`` and ``line``.  With
@@ -71,22 +95,31 @@ def merge_job(lines: DataFrame, folders: JobFolders, interval: int | str = "10 s
     time in landing order; any grouping of files gives the same table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, folders.output, interval)
+        merge_batch(batch, batch_id, folders.output, interval, compact_every)
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    return counts_table(lines.sparkSession, folders.output)
-
-
-def counts_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current counts table ``(batch_end, word, total)``: base plus deltas."""
-    deltas, _, base = _paths(root)
-    parts = read_batches(spark, deltas, COUNT_SCHEMA)
-    if path_exists(spark, base):
-        parts = parts.unionByName(spark.read.schema(COUNT_SCHEMA).parquet(base))
+    return counts_table(lines.sparkSession, folders.output, compact_every=compact_every)
+
+
+def counts_table(spark: SparkSession, root: str, upto: int | None = None,
+                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The counts table ``(batch_end, word, total)`` after batch ``upto`` (default:
+    all merged batches): the latest base plus the deltas after it."""
+    deltas, _, bases = _paths(root)
+    base_v = _latest_base(spark, root, None if upto is None else upto - 1, compact_every)
+    parts = read_batches(spark, deltas, COUNT_SCHEMA, with_batch_id=True)
+    if base_v is not None:
+        parts = parts.where(F.col("batch_id") > F.lit(base_v))
+    if upto is not None:
+        parts = parts.where(F.col("batch_id") <= F.lit(int(upto)))
+    parts = parts.drop("batch_id")
+    if base_v is not None:
+        parts = parts.unionByName(
+            spark.read.schema(COUNT_SCHEMA).parquet(os.path.join(bases, f"v={base_v}")))
     return parts.groupBy("batch_end", "word").agg(F.sum("total").cast("long").alias("total"))
 
 
 def compact(spark: SparkSession, root: str, target: str) -> None:
-    """Write the current counts table to ``target`` as a single compacted table."""
+    """Write the current counts table to ``target`` as a single table."""
     counts_table(spark, root).write.mode("overwrite").parquet(target)
 

@@ -128,3 +128,11 @@ def test_interval_folders_replace_on_replay(spark, scratch_dir):
     intervals = {d for b in os.listdir(folders.output) if b.startswith("batch_id=")
                  for d in os.listdir(os.path.join(folders.output, b)) if d.startswith("interval=")}
     assert intervals == {f"interval={1704067200 + t}" for t in (10, 20, 40)}
+
+
+def test_merge_with_compaction_after_every_batch(spark, scratch_dir):
+    a, b = _restart_twice(spark, scratch_dir,
+                          lambda s, f: merge_job(s, f, 10, compact_every=1), "batch_end")
+    assert a == PER_BATCH and b == PER_BATCH
+    bases = os.path.join(scratch_dir, "job", "output", "bases")
+    assert sorted(os.listdir(bases)) == ["v=1", "v=2"]
