@@ -14,9 +14,10 @@ from tallyflow.plans.common import (
     job_folders,
     queue_lines,
     queue_stream,
+    queue_stream_with,
 )
 from tallyflow.sources.tables import read_deliveries
-from tallyflow.streaming.jobs import counting_job, running_job
+from tallyflow.streaming.jobs import counting_job, dedup_counting_job, running_job
 
 QUEUE_INTERVAL = "10 seconds"
 
@@ -73,9 +74,6 @@ def queue_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> Dat
     """Streaming ten-second word counts of the request queue, each message id
     counted at its first delivery; seen ids are kept in the checkpoint folder so
     a restart still recognizes redeliveries of messages counted before it."""
-    from tallyflow.plans.common import queue_stream_with
-    from tallyflow.streaming.jobs import dedup_counting_job
-
     folders = job_folders(spark, "queue_dedup_word_counts", work_dir)
     stream = queue_stream_with(spark, data_dir, ["message_id"])
     return dedup_counting_job(stream, folders, QUEUE_INTERVAL, ["message_id"],

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.functions.text import split_tokens
 from tallyflow.functions.time import interval_end
-from tallyflow.operators.counts import combined_counts, interval_counts, sliding_counts, word_totals
+from tallyflow.operators.counts import (
+    assign_batches as stamp_batches,
+    combined_counts,
+    interval_counts,
+    join_static,
+    sliding_counts,
+    word_totals,
+)
 from tallyflow.operators.dedup import distinct_by_key
 from tallyflow.operators.ranking import running_top_k, top_k_per_group
 from tallyflow.operators.running import running_snapshots
@@ -26,12 +37,15 @@ from tallyflow.sources.tables import read_static_files, read_word_state
 from tallyflow.streaming.jobs import (
     append_lines_job,
     counting_job,
+    dedup_counting_job,
     joined_counting_job,
+    run_foreach_batch,
     running_job,
     sliding_job,
     sql_counting_job,
     token_folders_job,
 )
+from tallyflow.streaming.merge import merge_job
 from tallyflow.streaming.sinks import read_batches, write_batch
 
 INTERVAL = "10 seconds"
@@ -197,8 +211,6 @@ def socket_running_word_counts_job(spark, data_dir, work_dir=None, trigger=None)
     Each launch gets its own run folder (under ``work_dir`` when given), so no
     state of an earlier launch is ever restored.
     """
-    import os
-    import uuid
 
     run = os.path.join(work_dir, f"run-{uuid.uuid4().hex}") if work_dir else None
     folders = job_folders(spark, "socket_running_word_counts", run)
@@ -231,10 +243,6 @@ def approx_running_counts(spark, data_dir, work_dir=None, trigger=None,
     estimated from the summed cells.  Memory per micro-batch is bounded by the
     sketch, not by the vocabulary.
     """
-    from pyspark.sql import types as T
-
-    from tallyflow.streaming.jobs import run_foreach_batch
-
     folders = job_folders(spark, "approx_running_counts", work_dir)
     width, depth = count_min_shape(error, failure)
     cells_root = folders.output + "/cells"
@@ -263,8 +271,6 @@ def socket_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_interval_counts(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
     """Ten-second word counts kept up to date by merging in each landed file."""
-    from tallyflow.streaming.merge import merge_job
-
     folders = job_folders(spark, "merge_interval_counts", work_dir)
     return merge_job(feed_stream(spark, data_dir), folders, INTERVAL, trigger)
 
@@ -272,8 +278,6 @@ def merge_interval_counts(spark, data_dir, work_dir=None, trigger=None) -> DataF
 def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second socket-feed counts joined to the static-file counts, both totals kept:
     ``(batch_end, word, stream_total, static_total)``, words on both sides only."""
-    from tallyflow.operators.counts import join_static
-
     counts = interval_counts(feed_tokens(spark, data_dir), INTERVAL)
     static = static_word_counts(read_static_files(spark, data_dir))
     return join_static(counts, static).select("batch_end", "word", "stream_total", "static_total")
@@ -281,9 +285,7 @@ def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with the end of its ten-second interval: ``(batch_end, line_id, line)``."""
-    from tallyflow.operators.counts import assign_batches as stamp
-
-    return stamp(feed_lines(spark, data_dir), INTERVAL).select("batch_end", "line_id", "line")
+    return stamp_batches(feed_lines(spark, data_dir), INTERVAL).select("batch_end", "line_id", "line")
 
 
 def socket_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
@@ -292,8 +294,6 @@ def socket_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> Da
     Line ids already counted are kept in the checkpoint folder, so copies that
     land after a restart are still recognized.
     """
-    from tallyflow.streaming.jobs import dedup_counting_job
-
     folders = job_folders(spark, "socket_dedup_word_counts", work_dir)
     stream = feed_stream(spark, data_dir).select("ts", "line", "line_id")
     return dedup_counting_job(stream, folders, INTERVAL, ["line_id"], [], trigger=trigger)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import file_lines
 from tallyflow.operators.counts import word_totals
-from tallyflow.operators.tokens import tokenize
+from tallyflow.operators.tokens import tokenize, with_weight
 from tallyflow.sources.tables import read_static_files
 
 
@@ -35,7 +35,5 @@ def static_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the static files keyed with a unit weight: ``(word, weight)``."""
-    from tallyflow.operators.tokens import with_weight
-
     tokens = tokenize(lines_of_files(read_static_files(spark, data_dir)), "line", keep=())
     return with_weight(tokens)

@@ -19,15 +19,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import reduce
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.time import interval_end
+from tallyflow.functions.time import interval_end, seconds_of
 from tallyflow.operators.counts import combined_counts, interval_counts, sliding_counts
+from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.running import running_totals
 from tallyflow.operators.tokens import tokenize
 from tallyflow.session import path_exists
@@ -360,18 +361,17 @@ def dedup_counting_job(
 
     ``rows`` is a stream with ``ts``, ``line``, the ``key_cols`` and the
     ``order_cols``.  Within a micro-batch the first row per key (by
-    ``order_cols``) is kept; with no ``order_cols`` the rows of a key are
-    taken to be exact copies and any one is kept, through ``dropDuplicates``,
-    which collapses copies inside each task before the shuffle; keys seen by an earlier micro-batch are dropped
-    by an anti-join against the seen-keys folder in the checkpoint, which the
-    batch then extends with its own keys (one folder per ``batch_id``, so a
-    replay rewrites only its own).  Rows with a null key are all counted and
-    never remembered.  ``remember`` bounds how far back (before the batch's
-    earliest ``ts``) seen keys are looked up; ``None`` keeps them all.
+    ``order_cols``) is kept.  With no ``order_cols`` the rows of a key are
+    taken to be exact copies and any one is kept through ``dropDuplicates``,
+    which collapses copies inside each task before the shuffle.
+
+    Keys seen by an earlier micro-batch are dropped by an anti-join against
+    the seen-keys folder in the checkpoint, which the batch then extends with
+    its own keys (one folder per ``batch_id``, so a replay rewrites only its
+    own).  Rows with a null key are all counted and never remembered.
+    ``remember`` bounds how far back (before the batch's earliest ``ts``) seen
+    keys are looked up; ``None`` keeps them all.
     """
-    from tallyflow.functions.time import seconds_of
-    from tallyflow.operators.dedup import first_per_key
-
     seen_root = os.path.join(folders.checkpoint, "seen_keys")
     key_schema = T.StructType([*(rows.schema[c] for c in key_cols),
                                T.StructField("ts", T.TimestampType())])
