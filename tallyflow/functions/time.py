@@ -38,22 +38,33 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def interval_end(ts: str | Column, duration: int | str) -> Column:
-    """End of the epoch-aligned interval of the given length that holds ``ts``.
+def _offset_us(offset: int | str, step_us: int) -> int:
+    if not offset:
+        return 0
+    off = seconds_of(offset) * 1_000_000
+    return off % step_us
 
-    A row with ``ts`` in ``[end - duration, end)`` gets ``end``.
+
+def interval_end(ts: str | Column, duration: int | str, offset: int | str = 0) -> Column:
+    """End of the interval of the given length that holds ``ts``.
+
+    Intervals are aligned to the Unix epoch, shifted by ``offset`` (like the
+    ``startTime`` of ``window``).  A row with ``ts`` in ``[end - duration, end)``
+    gets ``end``.
     """
     us = seconds_of(duration) * 1_000_000
+    off = _offset_us(offset, us)
     micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(us)) + F.lit(us))
+    return F.timestamp_micros(micros - F.pmod(micros - F.lit(off), F.lit(us)) + F.lit(us))
 
 
-def window_ends(ts: str | Column, length: int | str, slide: int | str) -> Column:
+def window_ends(ts: str | Column, length: int | str, slide: int | str,
+                offset: int | str = 0) -> Column:
     """Array of the ends of every sliding window that holds ``ts``.
 
     Windows are ``length`` long and end at every multiple of ``slide`` since
-    the epoch; the window ending at ``e`` holds ``[e - length, e)``, so the
-    ends are the multiples of ``slide`` in ``(ts, ts + length]``.  The array has
+    the epoch (shifted by ``offset``); the window ending at ``e`` holds
+    ``[e - length, e)``, so the ends are the slide points in ``(ts, ts + length]``.  The array has
     ``ceil(length / slide)`` slots built from plain arithmetic (no lambda, so
     it stays inside generated code); when ``length`` is not a multiple of
     ``slide`` the last slot is null for rows that lie in one window fewer.
@@ -62,8 +73,9 @@ def window_ends(ts: str | Column, length: int | str, slide: int | str) -> Column
     slide_us = seconds_of(slide) * 1_000_000
     if length_us < slide_us:
         raise ValueError("window length must not be shorter than its slide")
+    off = _offset_us(offset, slide_us)
     micros = F.unix_micros(_col(ts))
-    first = micros - F.pmod(micros, F.lit(slide_us)) + F.lit(slide_us)
+    first = micros - F.pmod(micros - F.lit(off), F.lit(slide_us)) + F.lit(slide_us)
     slots = -(-length_us // slide_us)
     ends = []
     for k in range(slots):

@@ -25,9 +25,9 @@ def word_totals(tokens: DataFrame, keys: Sequence[str] = (), word_col: str = "wo
 
 
 def assign_batches(df: DataFrame, interval: int | str, ts_col: str = "ts",
-                   out_col: str = "batch_end") -> DataFrame:
+                   out_col: str = "batch_end", offset: int | str = 0) -> DataFrame:
     """Add the end of the epoch-aligned interval holding each row's timestamp."""
-    return df.withColumn(out_col, interval_end(F.col(ts_col), interval))
+    return df.withColumn(out_col, interval_end(F.col(ts_col), interval, offset))
 
 
 def interval_counts(
@@ -37,14 +37,17 @@ def interval_counts(
     ts_col: str = "ts",
     word_col: str = "word",
     out_col: str = "batch_end",
+    offset: int | str = 0,
 ) -> DataFrame:
     """Count tokens per (keys, interval end, word): ``(keys..., batch_end, word, total)``.
 
-    Intervals are epoch-aligned and end-labelled: a token at ``ts`` counts in the
-    interval ``[batch_end - interval, batch_end)``.  Only pairs that occur give rows.
+    Intervals are epoch-aligned (shifted by ``offset``) and end-labelled: a
+    token at ``ts`` counts in the interval ``[batch_end - interval, batch_end)``.
+    Only pairs that occur give rows.
     """
     return (
-        tokens.groupBy(*keys, interval_end(F.col(ts_col), interval).alias(out_col), word_col)
+        tokens.groupBy(*keys, interval_end(F.col(ts_col), interval, offset).alias(out_col),
+                       word_col)
         .agg(F.count(F.lit(1)).alias("total"))
     )
 
@@ -57,6 +60,7 @@ def sliding_counts(
     ts_col: str = "ts",
     word_col: str = "word",
     out_col: str = "window_end",
+    offset: int | str = 0,
 ) -> DataFrame:
     """Count tokens per sliding window: ``(keys..., window_end, word, total)``.
 
@@ -66,7 +70,7 @@ def sliding_counts(
     by the partial aggregate before any shuffle, so the exchange carries
     window counts, not token copies.
     """
-    ends = window_ends(F.col(ts_col), length, slide)
+    ends = window_ends(F.col(ts_col), length, slide, offset)
     return (
         tokens.select(*keys, word_col, F.explode(ends).alias(out_col))
         .where(F.col(out_col).isNotNull())

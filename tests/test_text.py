@@ -111,3 +111,26 @@ def test_text_files_split_like_a_text_reader(spark, scratch_dir):
         f.write(b"a b\r\nc\rd\n\ne")
     lines = [r.line for r in read_text_lines(spark, path).collect()]
     assert lines == ["a b", "c", "d", "", "e"]
+
+
+def test_offsets_match_spark_window_start_time(spark):
+    import datetime as dt
+
+    # Made-up timestamps around interval edges, compared with F.window's startTime.
+    base = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
+    times = [base + dt.timedelta(seconds=s, microseconds=u)
+             for s in (0, 2, 3, 9, 10, 12, 13, 29, 33) for u in (0, 999_999)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    got = df.select(
+        F.unix_micros(interval_end("ts", 10, offset=3)).alias("mine"),
+        F.unix_micros(F.window("ts", "10 seconds", startTime="3 seconds").end).alias("spark"),
+        F.transform(window_ends("ts", 30, 10, offset=3), lambda x: F.unix_micros(x)).alias("ends"),
+    ).collect()
+    slides = df.select(F.unix_micros(F.window("ts", "30 seconds", "10 seconds", "3 seconds").end)
+                       .alias("e"), F.unix_micros("ts").alias("t")).collect()
+    by_ts = {}
+    for r in slides:
+        by_ts.setdefault(r.t, set()).add(r.e)
+    for r, t in zip(got, df.select(F.unix_micros("ts").alias("t")).collect()):
+        assert r.mine == r.spark
+        assert set(r.ends) == by_ts[t.t]
