@@ -127,8 +127,8 @@ def distinct_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_counts(tokenize(lines, "line", keep=("ts",)), INTERVAL)
 
 
-def approx_distinct_words_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of the distinct words of each ten-second interval."""
+def approx_distinct_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct words of each ten-second interval (table form)."""
     tokens = feed_tokens(spark, data_dir).select(
         interval_end(F.col("ts"), INTERVAL).alias("batch_end"), "word")
     return approx_distinct(tokens, ["batch_end"])
@@ -297,3 +297,31 @@ def socket_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> Da
     folders = job_folders(spark, "socket_dedup_word_counts", work_dir)
     stream = feed_stream(spark, data_dir).select("ts", "line", "line_id")
     return dedup_counting_job(stream, folders, INTERVAL, ["line_id"], [], trigger=trigger)
+
+
+def approx_distinct_words_per_interval(spark, data_dir, work_dir=None, trigger=None,
+                                       lateness: str = "10 minutes") -> DataFrame:
+    """Streaming HyperLogLog estimate of the distinct words per ten-second interval.
+
+    State is one fixed-size sketch per interval still open: the watermark
+    (``lateness`` behind the newest arrival) evicts an interval's sketch once
+    it has passed, so state does not grow with the feed.  Update mode writes
+    every changed estimate at once, and the latest estimate per interval is
+    the result; rows later than the watermark are dropped.
+    """
+    folders = job_folders(spark, "approx_distinct_words_per_interval", work_dir)
+    tokens = tokenize(feed_stream(spark, data_dir), "line", keep=("ts",))
+    estimates = (tokens.withWatermark("ts", lateness)
+                 .groupBy(F.window("ts", INTERVAL))
+                 .agg(F.approx_count_distinct("word", 0.02).cast("long").alias("approx_distinct"))
+                 .select(F.col("window.end").alias("batch_end"), "approx_distinct"))
+
+    def handle(batch, batch_id):
+        write_batch(batch, batch_id, folders.output)
+
+    run_foreach_batch(estimates, handle, folders.checkpoint, trigger, output_mode="update")
+    schema = T.StructType([T.StructField("batch_end", T.TimestampType()),
+                           T.StructField("approx_distinct", T.LongType())])
+    parts = read_batches(spark, folders.output, schema, with_batch_id=True)
+    return parts.groupBy("batch_end").agg(
+        F.max_by("approx_distinct", "batch_id").alias("approx_distinct"))
