@@ -102,3 +102,20 @@ def test_event_time_counts_skip_missing_or_bad_stamps(spark):
     counts = envelopes.event_time_word_counts(spark, data_dir)
     assert counts.count() > 0
     assert stamped <= env.count()
+
+
+def test_streaming_distinct_estimates_merge_across_runs(spark, scratch_dir):
+    from golden import write_feed
+
+    # Made-up feed: a late file adds a new word to the first interval.
+    files = [[(1, "Hello Spark"), (4, "Hello World")], [(10, "World World")],
+             [(35, "Spark hello")], [(5, "Spark zzz")]]
+    data_dir = os.path.join(scratch_dir, "data")
+    feed = os.path.join(data_dir, "line_feed.parquet")
+    os.makedirs(feed)
+    work = os.path.join(scratch_dir, "job")
+    for n in range(len(files)):
+        write_feed(spark, feed, files=files[: n + 1], start=n)
+        out = socket.approx_distinct_words_per_interval(spark, data_dir, work_dir=work)
+    got = {int(r.batch_end.timestamp()) - 1704067200: r.approx_distinct for r in out.collect()}
+    assert got == {10: 4, 20: 1, 40: 2}
