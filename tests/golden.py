@@ -31,7 +31,7 @@ def write_feed(spark, folder, files=FILES, start=0):
     """Land each group as its own Parquet file in ``folder``, in order."""
     from tallyflow.sources.tables import LINE_FEED_SCHEMA
 
-    line_id = sum(len(g) for g in FILES[:start])
+    line_id = sum(len(g) for g in files[:start])
     for n, group in enumerate(files[start:], start=start):
         rows = []
         for sec, line in group:
