@@ -33,9 +33,11 @@ from tallyflow.operators.running import running_totals
 from tallyflow.operators.tokens import tokenize
 from tallyflow.session import path_exists
 from tallyflow.streaming.sinks import (
+    CompactedLog,
     VersionedState,
     print_preview,
     read_batches,
+    union_all,
     write_batch,
 )
 
@@ -366,15 +368,14 @@ def dedup_counting_job(
     which collapses copies inside each task before the shuffle.
 
     Keys seen by an earlier micro-batch are dropped by an anti-join against
-    the seen-keys folder in the checkpoint, which the batch then extends with
-    its own keys (one folder per ``batch_id``, so a replay rewrites only its
-    own).  Rows with a null key are all counted and never remembered.
+    the seen-keys log in the checkpoint (a :class:`CompactedLog`), which the
+    batch then extends with its own keys; a replay rewrites only its own.  Rows with a null key are all counted and never remembered.
     ``remember`` bounds how far back (before the batch's earliest ``ts``) seen
     keys are looked up; ``None`` keeps them all.
     """
-    seen_root = os.path.join(folders.checkpoint, "seen_keys")
     key_schema = T.StructType([*(rows.schema[c] for c in key_cols),
                                T.StructField("ts", T.TimestampType())])
+    seen_log = CompactedLog(os.path.join(folders.checkpoint, "seen_keys"), key_schema, union_all)
 
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
     extra = [c for c in order_cols if c != "ts"]
@@ -386,8 +387,7 @@ def dedup_counting_job(
             firsts = first_per_key(rows_b.where(~any_null), key_cols, order_cols)
         else:
             firsts = rows_b.where(~any_null).dropDuplicates(key_cols)
-        seen = read_batches(spark, seen_root, key_schema, with_batch_id=True) \
-            .where(F.col("batch_id") < F.lit(int(batch_id)))
+        seen = seen_log.read(spark, int(batch_id) - 1)
         if remember is not None:
             # one value to the driver, so the filter is a literal that the
             # Parquet reader can use to skip old files
@@ -396,7 +396,7 @@ def dedup_counting_job(
                 horizon = earliest - seconds_of(remember) * 1_000_000
                 seen = seen.where(F.col("ts") >= F.timestamp_micros(F.lit(horizon)))
         fresh = _cached(firsts.join(seen.select(*key_cols), key_cols, "left_anti"))
-        write_batch(fresh.select(*key_cols, "ts"), batch_id, seen_root)
+        seen_log.write(fresh.select(*key_cols, "ts"), batch_id)
         kept = fresh.select("ts", "line").unionByName(rows_b.where(any_null).select("ts", "line"))
         counts = _cached(interval_counts(tokenize(kept, "line", keep=("ts",)), interval))
         write_batch(counts, batch_id, folders.output)

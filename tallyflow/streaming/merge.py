@@ -6,10 +6,10 @@ keys appear, so late lines correct intervals written long ago.
 
 Layout under the table folder:
 
-* ``deltas/batch_id=<b>``: the counts that micro-batch ``b`` merged;
-* ``files/batch_id=<b>``: the landed files merged by micro-batch ``b``;
-* ``bases/v=<b>``: the whole table as of batch ``b``, written every
-  ``compact_every`` batches.
+* ``counts/``: the counts table as a :class:`~tallyflow.streaming.sinks.CompactedLog`
+  of per-batch deltas, summed per key, with a full base every ``compact_every``
+  batches;
+* ``files/``: the landed files merged so far, kept the same way.
 
 Merging is additive and written per ``batch_id``: a replayed micro-batch
 overwrites its own delta and file list, and a file found in the list of an
@@ -31,7 +31,7 @@ from tallyflow.operators.counts import interval_counts
 from tallyflow.operators.tokens import tokenize
 from tallyflow.session import list_names, path_exists
 from tallyflow.streaming.jobs import COUNT_SCHEMA, JobFolders, run_foreach_batch
-from tallyflow.streaming.sinks import read_batches, write_batch
+from tallyflow.streaming.sinks import CompactedLog, summed, union_all
 
 FILE_SCHEMA = T.StructType([
     T.StructField("landed_file", T.StringType()),
@@ -42,48 +42,43 @@ FILE_SCHEMA = T.StructType([
 COMPACT_EVERY = 20
 
 
-def _paths(root: str) -> tuple[str, str, str]:
-    return (os.path.join(root, "deltas"), os.path.join(root, "files"), os.path.join(root, "bases"))
+def _counts_log(root: str, compact_every: int) -> CompactedLog:
+    return CompactedLog(os.path.join(root, "counts"), COUNT_SCHEMA,
+                        summed(["batch_end", "word"], "total"), compact_every)
 
 
-def _latest_base(spark: SparkSession, root: str, upto: int | None,
-                 compact_every: int) -> int | None:
-    """Newest base at or below ``upto`` (any when None); bases fall on multiples
-    of ``compact_every``, found by listing the bases folder."""
-    bases = _paths(root)[2]
-    if not path_exists(spark, bases):
-        return None
-    versions = []
-    for name in list_names(spark, bases):
-        if name.startswith("v=") and path_exists(spark, os.path.join(bases, name, "_SUCCESS")):
-            v = int(name[2:])
-            if upto is None or v <= upto:
-                versions.append(v)
-    return max(versions) if versions else None
+def _files_log(root: str, compact_every: int) -> CompactedLog:
+    return CompactedLog(os.path.join(root, "files"), FILE_SCHEMA, union_all, compact_every)
 
 
-def merged_files(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Landed files already merged into the table (optionally by batches before one)."""
-    files = read_batches(spark, _paths(root)[1], FILE_SCHEMA, with_batch_id=True)
-    if before_batch is not None:
-        files = files.where(F.col("batch_id") < F.lit(int(before_batch)))
-    return files.select("landed_file", "landed_at")
+def _last_batch(spark: SparkSession, root: str) -> int:
+    """Largest batch id with merged counts (-1 when none)."""
+    deltas = os.path.join(root, "counts", "deltas")
+    if not path_exists(spark, deltas):
+        return -1
+    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, deltas) if n.startswith("batch_id=")]
+    return max(ids) if ids else -1
+
+
+def merged_files(spark: SparkSession, root: str, before_batch: int,
+                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Landed files merged by the batches before ``before_batch``."""
+    return _files_log(root, compact_every).read(spark, int(before_batch) - 1)
 
 
 def merge_batch(lines: DataFrame, batch_id: int, root: str, interval: int | str,
                 compact_every: int = COMPACT_EVERY) -> None:
-    """Merge the counts of the landed files in ``lines`` into the table at ``root``."""
+    """Merge the counts of the landed files in ``lines`` into the table at ``root``.
+
+    Files recorded by an earlier batch are skipped, so none is merged twice.
+    """
     spark = lines.sparkSession
-    deltas, files, bases = _paths(root)
-    done = merged_files(spark, root, before_batch=batch_id).select("landed_file")
+    done = merged_files(spark, root, batch_id, compact_every).select("landed_file")
     fresh = lines.join(done, "landed_file", "left_anti")
     counts = interval_counts(tokenize(fresh, "line", keep=("ts",)), interval)
-    write_batch(counts, batch_id, deltas)
-    write_batch(fresh.groupBy("landed_file").agg(F.max("landed_at").alias("landed_at")),
-                batch_id, files)
-    if batch_id > 0 and batch_id % compact_every == 0:
-        table = counts_table(spark, root, upto=batch_id, compact_every=compact_every)
-        table.write.mode("overwrite").parquet(os.path.join(bases, f"v={int(batch_id)}"))
+    _counts_log(root, compact_every).write(counts, batch_id)
+    _files_log(root, compact_every).write(
+        fresh.groupBy("landed_file").agg(F.max("landed_at").alias("landed_at")), batch_id)
 
 
 def merge_job(lines: DataFrame, folders: JobFolders, interval: int | str = "10 seconds",
@@ -104,22 +99,11 @@ def merge_job(lines: DataFrame, folders: JobFolders, interval: int | str = "10 s
 def counts_table(spark: SparkSession, root: str, upto: int | None = None,
                  compact_every: int = COMPACT_EVERY) -> DataFrame:
     """The counts table ``(batch_end, word, total)`` after batch ``upto`` (default:
-    all merged batches): the latest base plus the deltas after it."""
-    deltas, _, bases = _paths(root)
-    base_v = _latest_base(spark, root, None if upto is None else upto - 1, compact_every)
-    parts = read_batches(spark, deltas, COUNT_SCHEMA, with_batch_id=True)
-    if base_v is not None:
-        parts = parts.where(F.col("batch_id") > F.lit(base_v))
-    if upto is not None:
-        parts = parts.where(F.col("batch_id") <= F.lit(int(upto)))
-    parts = parts.drop("batch_id")
-    if base_v is not None:
-        parts = parts.unionByName(
-            spark.read.schema(COUNT_SCHEMA).parquet(os.path.join(bases, f"v={base_v}")))
-    return parts.groupBy("batch_end", "word").agg(F.sum("total").cast("long").alias("total"))
+    the last merged batch): the latest base plus the deltas after it, summed."""
+    last = _last_batch(spark, root) if upto is None else int(upto)
+    return _counts_log(root, compact_every).read(spark, last)
 
 
 def compact(spark: SparkSession, root: str, target: str) -> None:
     """Write the current counts table to ``target`` as a single table."""
     counts_table(spark, root).write.mode("overwrite").parquet(target)
-

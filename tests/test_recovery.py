@@ -134,5 +134,5 @@ def test_merge_with_compaction_after_every_batch(spark, scratch_dir):
     a, b = _restart_twice(spark, scratch_dir,
                           lambda s, f: merge_job(s, f, 10, compact_every=1), "batch_end")
     assert a == PER_BATCH and b == PER_BATCH
-    bases = os.path.join(scratch_dir, "job", "output", "bases")
-    assert sorted(os.listdir(bases)) == ["v=1", "v=2"]
+    bases = os.path.join(scratch_dir, "job", "output", "counts", "bases")
+    assert sorted(os.listdir(bases)) == ["v=0", "v=1", "v=2"]
