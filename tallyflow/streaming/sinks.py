@@ -90,8 +90,8 @@ class CompactedLog:
     """A table kept as per-batch deltas plus a full base every ``compact_every`` batches.
 
     Batch ``b`` writes its rows to ``deltas/batch_id=<b>``; when ``b`` is a
-    multiple of ``compact_every`` it also writes ``bases/v=<b>``, the whole
-    table after ``b``.  ``combine`` turns rows (with a ``batch_id`` column that
+    positive multiple of ``compact_every`` it also writes ``bases/v=<b>``, the
+    whole table after ``b``.  ``combine`` turns rows (with a ``batch_id`` column that
     orders them) into the table, e.g. the newest value per key, or sums.
 
     Reads name their folders explicitly, the latest base and at most
@@ -159,7 +159,7 @@ class CompactedLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Record batch ``batch_id``'s rows; write a new base when one is due."""
         df.select(*self._names()).write.mode("overwrite").parquet(self._delta(batch_id))
-        if int(batch_id) % self.compact_every == 0:
+        if int(batch_id) > 0 and int(batch_id) % self.compact_every == 0:
             # built from the base below this batch, never from this batch's own
             # base, which a replay is about to overwrite
             spark = df.sparkSession
