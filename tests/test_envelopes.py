@@ -143,3 +143,35 @@ def test_all_sources_sum_to_single_sources(spark, data_dir):
         part = by_source.where(F.col("source") == name).drop("source")
         assert part.exceptAll(single).count() == 0
         assert single.exceptAll(part).count() == 0
+
+
+def test_watermark_drops_late_envelopes_and_emits_final_windows(spark, scratch_dir):
+    import datetime as dt
+
+    from tallyflow.sources.tables import ENVELOPE_SCHEMA
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    base_ms = 1704067200000
+    data_dir = os.path.join(scratch_dir, "data")
+    folder = os.path.join(data_dir, "flume_events.parquet")
+    os.makedirs(folder)
+
+    def land(n, events):
+        # Made-up envelopes: (seq, arrival second, event-time second, body)
+        rows = [(seq, base + dt.timedelta(seconds=arr),
+                 {"host": "agent-1", "event_id": f"e{seq}", "timestamp": str(base_ms + ev * 1000)},
+                 body.encode()) for seq, arr, ev, body in events]
+        tmp = os.path.join(folder, f"_tmp_{n}")
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(tmp, part), os.path.join(folder, f"env-{n}.parquet"))
+
+    work = os.path.join(scratch_dir, "job")
+    land(0, [(1, 1, 1, "a"), (2, 3, 3, "a b")])
+    envelopes.event_time_counts_with_watermark(spark, data_dir, work_dir=work)
+    land(1, [(3, 300, 300, "c")])          # moves the watermark to 240 s
+    envelopes.event_time_counts_with_watermark(spark, data_dir, work_dir=work)
+    land(2, [(4, 301, 5, "late"), (5, 302, 302, "d")])   # event time 5 s is past the watermark
+    out = envelopes.event_time_counts_with_watermark(spark, data_dir, work_dir=work)
+    got = sorted((int(r.window_end.timestamp()) - 1704067200, r.word, r.total) for r in out.collect())
+    assert got == [(10, "a", 2), (10, "b", 1)]
