@@ -13,6 +13,7 @@ documents pick their words' ids by number.  Nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import sys
 from collections.abc import Iterator
@@ -46,18 +47,40 @@ def merge_word(ranks: dict[bytes, int], word: bytes) -> list[int]:
     """Token ids of one word."""
     if word in ranks:
         return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    unknown = len(ranks)
-    pairs = [ranks.get(a + b, unknown) for a, b in zip(parts, parts[1:])]
+    if len(word) > 300:
+        return _merge_long_word(ranks, word)
+    rank_of, unknown = ranks.get, len(ranks)
+    cuts = list(range(len(word) + 1))
+    pairs = [rank_of(word[i:i + 2], unknown) for i in range(len(word) - 1)]
     while pairs and (low := min(pairs)) < unknown:
         at = pairs.index(low)
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        del pairs[at]
+        del cuts[at + 1], pairs[at]
         if at:
-            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], unknown)
+            pairs[at - 1] = rank_of(word[cuts[at - 1]:cuts[at + 1]], unknown)
         if at < len(pairs):
-            pairs[at] = ranks.get(parts[at] + parts[at + 1], unknown)
-    return [ranks[p] for p in parts]
+            pairs[at] = rank_of(word[cuts[at]:cuts[at + 2]], unknown)
+    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merge_long_word(ranks: dict[bytes, int], word: bytes) -> list[int]:
+    """The same merges with a heap of pairs, in n log n steps."""
+    size = len(word)
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    heap = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapq.heapify(heap)
+    gone = bytearray(size + 1)
+    while heap:
+        _, start, end = heapq.heappop(heap)
+        middle = after[start]
+        if gone[start] or middle >= size or after[middle] != end:
+            continue
+        gone[middle] = 1
+        after[start], before[end] = end, start
+        for a, b in ((before[start], end), (start, after[end] if end < size else -1)):
+            if a >= 0 and b > 0 and word[a:b] in ranks:
+                heapq.heappush(heap, (ranks[word[a:b]], a, b))
+    cuts = [i for i in range(size) if not gone[i]] + [size]
+    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
 
 
 def _cuts(texts: Texts) -> np.ndarray:

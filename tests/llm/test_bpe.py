@@ -13,7 +13,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 TEXTS = [
     None, "", " ", "   ", "a", " a", "it's  we'll\n\n x", "tab\t\tend ", "a b c　 d e",
     "Ünïcode é è à la carte", "日本語 テキスト", "emoji 👩‍👩‍👧 ok", "<|endoftext|> 123 4567,89",
-    "x" * 5000, "the " * 3000, "\r\n\x00\x85 z", "same text", "same text",
+    "x" * 5000, "abcthe" * 400 + "ing" * 50, "the " * 3000, "\r\n\x00\x85 z", "same text", "same text",
 ]
 
 
