@@ -168,6 +168,13 @@ def hide_spans(text: Column) -> Column:
         F.transform(F.split(text, "\n", -1), hidden), "\n")).otherwise(text)
 
 
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data hidden in ``text``, and ``n_chars`` (if there) to match."""
+    hidden = docs.withColumn("text", hide_spans(F.col("text")))
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+        if "n_chars" in docs.columns else hidden
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

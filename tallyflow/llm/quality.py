@@ -131,26 +131,27 @@ def _core(rows: DataFrame) -> DataFrame:
     return rows.join(limits, "group").filter(F.col("distance") <= F.col("limit"))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Counts and verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
+def _counted(docs: DataFrame, keep: Column) -> DataFrame:
+    """``keep`` as it is, beside the counts and the language and source of each row."""
+    return docs.select(keep, F.to_json(F.struct("lang", "source")).alias("own_group"),
+                       text_counts(F.col("text")).alias("c")).select("own_group", "c.*", docs.select(keep).columns[0])
 
-    Returns ``doc_id``, the counts, ``base_failed``, ``kept`` and ``distance``.  Null and
-    empty texts fail the plain limits.  Null languages and sources form groups of their own.
-    Repeated rows are judged alike; other columns are ignored.
-    """
-    counted = written(docs.select(
-        "doc_id", F.to_json(F.struct("lang", "source")).alias("own_group"),
-        text_counts(F.col("text")).alias("c")).select("doc_id", "own_group", "c.*"), "quality-counts")
+
+def _prepared(counted: DataFrame, large: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    counted = counted.withColumn("base_failed", failed)
-    large = (counted.filter(~F.col("base_failed")).groupBy("own_group").count()
-             .filter(F.col("count") >= MIN_GROUP_ROWS).select("own_group", F.col("own_group").alias("group")))
-    rows = (counted.join(large, "own_group", "left")
+    return (counted.withColumn("base_failed", failed).join(large, "own_group", "left")
             .withColumn("group", F.coalesce("group", F.lit("others")))
             .withColumns(_statistics()).drop("own_group"))
 
-    usable = rows.filter(~F.col("base_failed"))
+
+def _fit(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups that are large enough to stand alone, and the shape of every group."""
+    long = F.col("n_words") >= MIN_WORDS
+    large = written(counted.filter(long).groupBy("own_group").count()
+                    .filter(F.col("count") >= MIN_GROUP_ROWS)
+                    .select("own_group", F.col("own_group").alias("group")), "quality-groups")
+    usable = _prepared(counted, large).filter(~F.col("base_failed"))
     medians = usable.groupBy("group").agg(
         *(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(STATISTICS)))
     shape = medians.select("*", *(
@@ -158,10 +159,34 @@ def judge(docs: DataFrame) -> DataFrame:
         for i, n in enumerate(STATISTICS) for j in range(i + 1)))
     for _ in range(REFINEMENTS):
         shape = written(_shape(_core(_distance(shape, usable))), "quality-shape")
+    return large, shape
+
+
+def _judged(counted: DataFrame, large: DataFrame, shape: DataFrame) -> DataFrame:
     ordinary = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return _distance(shape, rows).select(
+    return _distance(shape, _prepared(counted, large)).withColumn(
+        "kept", ~F.col("base_failed") & ordinary)
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Counts and verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
+
+    Returns ``doc_id``, the counts, ``base_failed``, ``kept`` and ``distance``.  Null and
+    empty texts fail the plain limits.  Null languages and sources form groups of their own.
+    Repeated rows are judged alike; other columns are ignored.
+    """
+    counted = written(_counted(docs, F.col("doc_id")), "quality-counts")
+    return _judged(counted, *_fit(counted)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & ordinary).alias("kept"), "distance")
+        "base_failed", "kept", "distance")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns.  Counts are worked out anew for
+    the verdict, which costs less than moving the texts to a join."""
+    fitted = _fit(written(_counted(docs, F.col("doc_id")), "quality-counts"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    return _judged(_counted(docs, whole), *fitted).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
