@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +57,6 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-@lru_cache(maxsize=None)
 def bands(size: int) -> tuple[tuple[int, int, int], ...]:
     """Bands that a set of this size belongs to: ``(first size, parts, parts to offer)``.
 
@@ -72,7 +70,7 @@ def bands(size: int) -> tuple[tuple[int, int, int], ...]:
         larger = smaller * 100 // MIN_PERCENT
         if size <= larger:
             most = (100 - MIN_PERCENT) * (smaller + larger) // (100 + MIN_PERCENT)
-            out.append((start, most + 1 + most // 6, most + 1))
+            out.append((start, 2 * most + 1, most + 1))
         start = following
     return tuple(out)
 
@@ -196,20 +194,23 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _candidates(offers: DataFrame, labels: DataFrame | None, tested: DataFrame | None, turn: int) -> DataFrame:
     """Pairs of sets that share a part, lie in different components and aren't yet compared.
-    In the first rounds every set is paired with one of those it shares a part with."""
+    In the first rounds every set is paired with one of those it shares a part with: first the
+    one with most company, which in a group of edited copies is the text they stem from."""
     if labels is not None:
         offers = offers.join(labels, F.col("set_id") == F.col("node"), "left").select(
-            "key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+            "key", "set_id", "size", "weight", F.coalesce("component", "set_id").alias("component"))
     else:
         offers = offers.withColumn("component", F.col("set_id"))
     apart = offers.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by(F.struct("set_id", "size", "component"), F.xxhash64("set_id", F.lit(turn))).alias("hub"))
+        F.max_by(F.struct("set_id", "size", "component"),
+                 F.struct("weight", F.xxhash64("set_id")) if turn == 0
+                 else F.xxhash64("set_id", F.lit(turn))).alias("hub"))
     apart = apart.filter("low < high").select("key", "hub")
     if turn < STAR_ROUNDS:
         other = apart.select("key", "hub.*")
     else:
-        other = offers.join(apart, "key", "left_semi")
+        other = offers.join(apart, "key", "left_semi").drop("weight")
     other = other.toDF("key", *(f"{c}2" for c in other.columns[1:]))
     pairs = (
         offers.join(other, "key").filter("component != component2")
@@ -223,8 +224,10 @@ def linked_sets(docs: DataFrame) -> DataFrame | None:
     levels = _levels(docs)
     repeated = repeated_filter(_offers(docs, levels))
     offers = written(_offers(docs, levels, repeated), "shared-parts")
-    several = offers.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a < b")
-    offers = written(offers.join(several.select("key"), "key", "left_semi"), "shared-parts")
+    several = offers.groupBy("key").agg(F.count_distinct("set_id").alias("n")).filter("n > 1")
+    offers = offers.distinct().join(several, "key")
+    weight = offers.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    offers = written(offers.drop("n").join(weight, "set_id"), "shared-parts")
     wanted = offers.select("set_id").distinct()
     sets = written(_sets_of(docs, repeated_filter(wanted.union(wanted))), "shingle-sets")
     labels = links = tested = None

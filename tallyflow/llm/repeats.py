@@ -45,9 +45,10 @@ def _pages(rows: DataFrame, size: int, make: Callable, merge: Callable) -> dict[
 
 def repeated_filter(hashes: DataFrame) -> np.ndarray:
     """A bit for every hash (the one BIGINT column) that occurs in two or more rows."""
-    name = hashes.columns[0]
-    bit = F.pmod(name, F.lit(FILTER_BITS))
-    bits = (hashes.groupBy(name).count().filter("count > 1")
+    # a few bits beyond the filter's own are enough to tell repeats, and fewer bytes to move
+    short = hashes.select(F.col(hashes.columns[0]).bitwiseAND((1 << 40) - 1).alias("hash"))
+    bit = F.col("hash") % FILTER_BITS
+    bits = (short.groupBy("hash").count().filter("count > 1")
             .select(F.floor(bit / _PAGE_BITS).cast("int").alias("page"),
                     (bit % _PAGE_BITS).cast("int").alias("content")))
 
