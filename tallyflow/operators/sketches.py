@@ -2,7 +2,7 @@
 
 * distinct words per group: HyperLogLog++ (``approx_count_distinct``), a fixed
   few kilobytes per group;
-* heavy hitters: Misra-Gries summaries built per task and merged by summing;
+* heavy hitters: a frequent-items sketch (``approx_top_k``);
 * running totals for huge vocabularies: a count-min sketch kept as a small
   table of ``(row, column, count)`` cells, which is exactly the bounded state a
   streaming aggregation can hold.
@@ -10,20 +10,12 @@
 
 from __future__ import annotations
 
-import sys
-
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.python import ship_by_value
-
-ship_by_value(sys.modules[__name__])
-
-
 
 def approx_distinct(
     tokens: DataFrame,
@@ -43,20 +35,6 @@ def approx_distinct(
         F.approx_count_distinct(word_col, rsd).cast("long").alias(out_col))
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Reduce a count table to at most ``capacity`` counters (Misra-Gries step).
-
-    Subtracting the (capacity+1)-th largest count from all counters and dropping
-    those that reach zero keeps every estimate within ``n / (capacity + 1)``
-    below the true count, where ``n`` is the number of tokens summarized.
-    """
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(
     tokens: DataFrame,
     support: float = 0.001,
@@ -65,38 +43,22 @@ def heavy_hitters(
 ) -> DataFrame:
     """Words holding at least ``support`` of all tokens, with estimated counts.
 
-    Each task folds its tokens, one Arrow batch at a time, into a Misra-Gries
-    summary of ``ceil(1 / error)`` counters, so its memory does not depend on
-    the vocabulary.  Summaries are merged by summing per word; the sum
-    under-counts any word by at most ``error * N`` (N = all tokens).  A word is
-    reported when its estimate reaches ``(support - error) * N``, so:
-
-    * every word with a count of at least ``support * N`` is reported;
-    * no reported word has a count below ``(support - error) * N``;
-    * every estimate lies in ``[count - error * N, count]``.
+    The tokens are summed up in a frequent-items sketch whose size depends on ``error`` alone,
+    in one pass beside their number N.  An estimate is off by at most ``error * N``, and a word
+    is reported when its estimate reaches ``(support - error) * N``, so every word with a count
+    of at least ``support * N`` is reported.
 
     The result is ``(word, est_total)``.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    capacity = int(math.ceil(1.0 / error))
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch_counts = pdf[word_col].value_counts(dropna=False)
-            summary = summary.add(batch_counts, fill_value=0).astype("int64")
-            summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame({word_col: summary.index.astype(object),
-                            "est": summary.values.astype("int64")})
-
-    # N is counted on the JVM side in its own scalar subquery, so the Python
-    # summaries run once, inside the main plan.
-    total = tokens.select(F.count(F.lit(1))).scalar()
-    partial = tokens.select(word_col).mapInPandas(summarize, f"{word_col} string, est long")
-    merged = partial.groupBy(word_col).agg(F.sum("est").alias("est"))
-    return merged.where(F.col("est") >= F.lit(support - error) * total) \
-        .select(word_col, F.col("est").alias("est_total"))
+    most = int(math.ceil(1.0 / (support - error)))
+    tracked = max(most, int(math.ceil(3.0 / error)))
+    summary = tokens.agg(F.expr(f"approx_top_k({word_col}, {most}, {tracked})").alias("top"),
+                         F.count(F.lit(1)).alias("n"))
+    return (summary.select("n", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(support - error) * F.col("n"))
+            .select(F.col("t.item").alias(word_col), F.col("t.count").cast("long").alias("est_total")))
 
 
 def count_min_cells(

@@ -75,12 +75,16 @@ def envelope_retry_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return interval_counts(tokenize(lines, "line", keep=("ts",)), ENVELOPE_INTERVAL)
 
 
+#: 0001-01-01 and 9999-12-31 23:59:59.999 UTC in epoch milliseconds.
+FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999
+
+
 def event_time(headers: str = "headers"):
     """Event time from the ``timestamp`` header (epoch milliseconds, base 10);
-    null when missing or not an integer."""
+    null when missing, not an integer or outside the years 1 to 9999."""
     raw = F.col(headers)["timestamp"]
     millis = F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast("bigint"))
-    return F.timestamp_millis(millis)
+    return F.timestamp_millis(F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis))
 
 
 def event_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

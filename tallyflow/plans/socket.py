@@ -245,8 +245,8 @@ def approx_running_counts(spark, data_dir, work_dir=None, trigger=None,
     """
     folders = job_folders(spark, "approx_running_counts", work_dir)
     width, depth = count_min_shape(error, failure)
-    cells_root = folders.output + "/cells"
-    words_root = folders.output + "/words"
+    cells_root = folders.of_run(spark) + "/cells"
+    words_root = folders.of_run(spark) + "/words"
 
     def handle(batch, batch_id):
         tokens = tokenize(batch, "line", keep=())
@@ -291,37 +291,31 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def socket_dedup_word_counts(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
     """Streaming ten-second word counts in which a re-sent line counts once.
 
-    Line ids already counted are kept in the checkpoint folder, so copies that
-    land after a restart are still recognized.
+    The stream's own state remembers the line ids, so copies that land after a restart are
+    still recognized.
     """
     folders = job_folders(spark, "socket_dedup_word_counts", work_dir)
     stream = feed_stream(spark, data_dir).select("ts", "line", "line_id")
     return dedup_counting_job(stream, folders, INTERVAL, ["line_id"], [], trigger=trigger)
 
 
-def approx_distinct_words_per_interval(spark, data_dir, work_dir=None, trigger=None,
-                                       lateness: str = "10 minutes") -> DataFrame:
+def approx_distinct_words_per_interval(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
     """Streaming HyperLogLog estimate of the distinct words per ten-second interval.
 
-    State is one fixed-size sketch per interval still open: the watermark
-    (``lateness`` behind the newest arrival) evicts an interval's sketch once
-    it has passed, so state does not grow with the feed.  Update mode writes
-    every changed estimate at once, and the latest estimate per interval is
-    the result; rows later than the watermark are dropped.
+    Each micro-batch stores one fixed-size sketch per interval it touches; sketches of an
+    interval are merged when read, so lines count however late they land.
     """
     folders = job_folders(spark, "approx_distinct_words_per_interval", work_dir)
-    tokens = tokenize(feed_stream(spark, data_dir), "line", keep=("ts",))
-    estimates = (tokens.withWatermark("ts", lateness)
-                 .groupBy(F.window("ts", INTERVAL))
-                 .agg(F.approx_count_distinct("word", 0.02).cast("long").alias("approx_distinct"))
-                 .select(F.col("window.end").alias("batch_end"), "approx_distinct"))
+    output = folders.of_run(spark)
 
     def handle(batch, batch_id):
-        write_batch(batch, batch_id, folders.output)
+        tokens = tokenize(batch, "line", keep=("ts",)).select(
+            interval_end(F.col("ts"), INTERVAL).alias("batch_end"), "word")
+        write_batch(tokens.groupBy("batch_end").agg(F.hll_sketch_agg("word", 13).alias("sketch")),
+                    batch_id, output)
 
-    run_foreach_batch(estimates, handle, folders.checkpoint, trigger, output_mode="update")
+    run_foreach_batch(feed_stream(spark, data_dir), handle, folders.checkpoint, trigger)
     schema = T.StructType([T.StructField("batch_end", T.TimestampType()),
-                           T.StructField("approx_distinct", T.LongType())])
-    parts = read_batches(spark, folders.output, schema, with_batch_id=True)
-    return parts.groupBy("batch_end").agg(
-        F.max_by("approx_distinct", "batch_id").alias("approx_distinct"))
+                           T.StructField("sketch", T.BinaryType())])
+    return read_batches(spark, output, schema).groupBy("batch_end").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))

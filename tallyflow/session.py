@@ -64,3 +64,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside folder ``path``."""
     hpath, fs = _hadoop_path(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def run_of(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the run that ``checkpoint`` belongs to, made at its first start.
+
+    Output kept under this name is never mixed with that of an earlier run whose
+    checkpoint was removed.
+    """
+    names = os.path.join(checkpoint, "run")
+    if path_exists(spark, names) and (found := list_names(spark, names)):
+        return found[0]
+    name = uuid.uuid4().hex
+    hpath, fs = _hadoop_path(spark, os.path.join(names, name))
+    fs.mkdirs(hpath)
+    return name

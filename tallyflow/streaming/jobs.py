@@ -7,7 +7,7 @@ checkpoint folder, so a restart with the same folder resumes after the last
 committed micro-batch; a new folder starts from scratch.
 
 Results are kept as per-micro-batch partial rows and combined when read back
-(counts are summed, running totals take their latest value), so an interval
+(counts are summed, and running totals are sums over them), so an interval
 whose rows arrive in several micro-batches still gets one exact row.
 
 ``trigger`` is passed straight to ``DataStreamWriter.trigger``: ``{"availableNow":
@@ -26,18 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.time import interval_end, seconds_of
+from tallyflow.functions.time import interval_end
 from tallyflow.operators.counts import combined_counts, interval_counts, sliding_counts
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.running import running_totals
 from tallyflow.operators.tokens import tokenize
-from tallyflow.session import path_exists
+from tallyflow.session import path_exists, run_of
 from tallyflow.streaming.sinks import (
-    CompactedLog,
-    VersionedState,
     print_preview,
     read_batches,
-    union_all,
     write_batch,
 )
 
@@ -76,9 +73,9 @@ class JobFolders:
     def under(cls, root: str) -> JobFolders:
         return cls(os.path.join(root, "output"), os.path.join(root, "checkpoint"))
 
-    @property
-    def state(self) -> str:
-        return os.path.join(self.checkpoint, "keyed_state")
+    def of_run(self, spark: SparkSession) -> str:
+        """Where the run of this checkpoint keeps its output; a new checkpoint starts afresh."""
+        return os.path.join(self.output, f"run={run_of(spark, self.checkpoint)}")
 
 
 def run_foreach_batch(
@@ -123,18 +120,20 @@ def counting_job(
     """Count words per interval of a stream of ``(ts, line)`` rows.
 
     Each micro-batch's counts are written to its own folder and a preview of
-    the ``preview_rows`` largest counts of its latest interval is printed.
+    the ``preview_rows`` largest counts of each of its intervals is printed.
     Returns the combined counts ``(batch_end, word, total)``.
     """
+    output = folders.of_run(lines.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = _cached(interval_counts(tokenize(batch, line_col, keep=("ts",)), interval))
-        write_batch(counts, batch_id, folders.output)
+        write_batch(counts, batch_id, output)
         if preview_rows:
             print_preview(counts, "batch_end", preview_rows, label=label)
         counts.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    return read_interval_counts(lines.sparkSession, folders.output)
+    return read_interval_counts(lines.sparkSession, output)
 
 
 def read_interval_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -161,21 +160,23 @@ def sql_counting_job(
 
     The view holds ``word`` and the ``batch_end`` of its interval; the view is
     registered on the micro-batch's own session, replaced every batch.  At
-    most ``show_rows`` result rows of the latest interval are shown, cells cut
+    most ``show_rows`` result rows of each interval are shown, cells cut
     to twenty characters.
     """
+    output = folders.of_run(lines.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = tokenize(batch, "line", keep=("ts",)).select(
             interval_end(F.col("ts"), interval).alias("batch_end"), "word")
         tokens.createOrReplaceTempView(view)
         result = _cached(batch.sparkSession.sql(query))
-        write_batch(result, batch_id, folders.output)
+        write_batch(result, batch_id, output)
         if show_rows:
             print_preview(result, "batch_end", show_rows, truncate=20, label="words")
         result.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    return read_interval_counts(lines.sparkSession, folders.output)
+    return read_interval_counts(lines.sparkSession, output)
 
 
 # ---------------------------------------------------------------- sliding windows
@@ -194,15 +195,17 @@ def sliding_job(
     per batch, summed when read back; a replayed batch overwrites its folder,
     so no window is lost or doubled across stops and restarts.
     """
+    output = folders.of_run(lines.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = _cached(sliding_counts(tokenize(batch, "line", keep=("ts",)), length, slide))
-        write_batch(counts, batch_id, folders.output)
+        write_batch(counts, batch_id, output)
         if preview_rows:
             print_preview(counts, "window_end", preview_rows, label="window")
         counts.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    return read_window_counts(lines.sparkSession, folders.output)
+    return read_window_counts(lines.sparkSession, output)
 
 
 def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -229,16 +232,18 @@ def joined_counting_job(
     """
     static = static_counts.persist()
 
+    output = folders.of_run(lines.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = interval_counts(tokenize(batch, "line", keep=("ts",)), interval)
         joined = _cached(combined_counts(counts, static, keep_parts=True))
-        write_batch(joined.drop("total"), batch_id, folders.output)
+        write_batch(joined.drop("total"), batch_id, output)
         if preview_rows:
             print_preview(joined, "batch_end", preview_rows, label="joined")
         joined.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    parts = read_batches(lines.sparkSession, folders.output, JOINED_SCHEMA)
+    parts = read_batches(lines.sparkSession, output, JOINED_SCHEMA)
     return (parts.groupBy("batch_end", "word")
             .agg(F.sum("stream_total").alias("c"), F.max("static_total").alias("s"))
             .select("batch_end", "word", (F.col("c") + F.col("s")).cast("long").alias("total")))
@@ -254,36 +259,37 @@ def running_job(
     preview_rows: int = 10,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Running total per word, emitted for every interval in which the word occurs.
-
-    State (``word, total``) is a :class:`VersionedState` in the checkpoint
-    folder: batch ``b`` reads the totals of its own words as of batch
-    ``b - 1``, adds its interval counts and writes the changed totals.  ``initial`` optionally loads saved totals as the state
-    before the first batch.  A new checkpoint folder starts from ``initial``
-    (or zero); the same folder resumes the totals.  Rows of an interval split
-    over micro-batches are read back as their latest (largest) total.
+    """Running total per word, given for every interval in which the word occurs.
+
+    Each micro-batch stores its interval counts, which add up in any order; totals are sums
+    over them, so a late line raises its own interval and all later ones.  ``initial``
+    optionally loads saved totals, which are copied beside the counts by the first micro-batch
+    and never loaded again.  A new checkpoint folder starts from ``initial`` (or zero).
     """
-    state = VersionedState(folders.state, STATE_SCHEMA, ["word"], initial)
+    spark = lines.sparkSession
+    output = folders.of_run(spark)
+    counts_folder, saved_folder = os.path.join(output, "counts"), os.path.join(output, "saved")
+
+    def totals(words: DataFrame | None = None) -> DataFrame:
+        counts = read_interval_counts(spark, counts_folder)
+        saved = read_batches(spark, saved_folder, STATE_SCHEMA)
+        if words is not None:
+            counts, saved = (d.join(words, "word", "left_semi") for d in (counts, saved))
+        return running_totals(counts, initial=saved if initial is not None else None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        if batch_id == 0 and initial is not None:
+            write_batch(initial(spark).select("word", "total"), batch_id, saved_folder)
         counts = _cached(interval_counts(tokenize(batch, "line", keep=("ts",)), interval))
-        words = counts.select("word").distinct()
-        # only the state of words present in this batch is needed
-        before = state.read(spark, batch_id).join(words, "word", "left_semi")
-        rows = _cached(running_totals(counts, initial=before))
-        write_batch(rows, batch_id, folders.output)
-        changed = (before.unionByName(counts.select("word", "total"))
-                   .groupBy("word").agg(F.sum("total").cast("long").alias("total")))
-        state.write(changed, batch_id)
+        write_batch(counts, batch_id, counts_folder)
         if preview_rows:
-            print_preview(rows, "batch_end", preview_rows, label="running")
-        rows.unpersist()
+            current = totals(counts.select("word").distinct())
+            print_preview(current.join(counts.select("batch_end", "word"), ["batch_end", "word"], "left_semi"),
+                          "batch_end", preview_rows, label="running")
         counts.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    parts = read_batches(lines.sparkSession, folders.output, COUNT_SCHEMA)
-    return parts.groupBy("batch_end", "word").agg(F.max("total").cast("long").alias("total"))
+    return totals()
 
 
 # ---------------------------------------------------------------- token sink
@@ -299,14 +305,14 @@ def token_folders_job(
     Folders are ``batch_id=<b>/interval=<epoch seconds of batch_end>``: a
     replayed micro-batch overwrites its whole ``batch_id`` folder and so
     replaces exactly the interval folders it wrote before.  Rows are
-    partitioned by interval before the write so each interval folder gets one
-    file.  Returns all tokens read back from every folder.
+    brought together by interval before the write, so that an interval folder gets one file
+    unless a surge is worth splitting.  Returns all tokens read back from every folder.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = tokenize(batch, "line", keep=("ts",)).select(
             interval_end(F.col("ts"), interval).alias("batch_end"), "word")
         (tokens.withColumn("interval", F.unix_seconds("batch_end"))
-         .repartition("interval")
+         .hint("rebalance", "interval")
          .write.mode("overwrite").partitionBy("interval")
          .parquet(os.path.join(folders.output, f"batch_id={int(batch_id)}")))
 
@@ -355,55 +361,40 @@ def dedup_counting_job(
     interval: int | str,
     key_cols: list[str],
     order_cols: list[str],
-    remember: int | str | None = None,
     preview_rows: int = 10,
     trigger: dict | None = None,
 ) -> DataFrame:
     """Count words per interval, each key counted only at its first row.
 
-    ``rows`` is a stream with ``ts``, ``line``, the ``key_cols`` and the
-    ``order_cols``.  Within a micro-batch the first row per key (by
-    ``order_cols``) is kept.  With no ``order_cols`` the rows of a key are
-    taken to be exact copies and any one is kept through ``dropDuplicates``,
-    which collapses copies inside each task before the shuffle.
-
-    Keys seen by an earlier micro-batch are dropped by an anti-join against
-    the seen-keys log in the checkpoint (a :class:`CompactedLog`), which the
-    batch then extends with its own keys; a replay rewrites only its own.  Rows with a null key are all counted and never remembered.
-    ``remember`` bounds how far back (before the batch's earliest ``ts``) seen
-    keys are looked up; ``None`` keeps them all.
-    """
-    key_schema = T.StructType([*(rows.schema[c] for c in key_cols),
-                               T.StructField("ts", T.TimestampType())])
-    seen_log = CompactedLog(os.path.join(folders.checkpoint, "seen_keys"), key_schema, union_all)
+    ``rows`` is a stream with ``ts``, ``line``, the ``key_cols`` and the ``order_cols``.  Rows
+    with a null key are all counted.
 
+    With no ``order_cols`` the rows of a key are exact copies, and the stream's own state drops
+    all but one.  Otherwise each micro-batch stores its first row per key, and the first of
+    those, in whatever order they landed, is settled when the counts are read.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols])
-    extra = [c for c in order_cols if c != "ts"]
+    if not order_cols:
+        once = rows.where(~any_null).dropDuplicates(key_cols)
+        return counting_job(once.select("ts", "line").unionByName(rows.where(any_null).select("ts", "line")),
+                            folders, interval, preview_rows=preview_rows,
+                            label="first deliveries", trigger=trigger)
+    output = folders.of_run(rows.sparkSession)
+    columns = list(dict.fromkeys(["ts", "line", *key_cols, *order_cols]))
+
+    def firsts(table: DataFrame) -> DataFrame:
+        return first_per_key(table.where(~any_null), key_cols, order_cols).select(*columns).unionByName(
+            table.where(any_null).select(*columns))
+
+    def counts(table: DataFrame) -> DataFrame:
+        return interval_counts(tokenize(table.select("ts", "line"), "line", keep=("ts",)), interval)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows_b = batch.select("ts", "line", *key_cols, *extra)
-        if order_cols:
-            firsts = first_per_key(rows_b.where(~any_null), key_cols, order_cols)
-        else:
-            firsts = rows_b.where(~any_null).dropDuplicates(key_cols)
-        seen = seen_log.read(spark, int(batch_id) - 1)
-        if remember is not None:
-            # one value to the driver, so the filter is a literal that the
-            # Parquet reader can use to skip old files
-            earliest = rows_b.agg(F.min(F.unix_micros("ts"))).first()[0]
-            if earliest is not None:
-                horizon = earliest - seconds_of(remember) * 1_000_000
-                seen = seen.where(F.col("ts") >= F.timestamp_micros(F.lit(horizon)))
-        fresh = _cached(firsts.join(seen.select(*key_cols), key_cols, "left_anti"))
-        seen_log.write(fresh.select(*key_cols, "ts"), batch_id)
-        kept = fresh.select("ts", "line").unionByName(rows_b.where(any_null).select("ts", "line"))
-        counts = _cached(interval_counts(tokenize(kept, "line", keep=("ts",)), interval))
-        write_batch(counts, batch_id, folders.output)
+        first = _cached(firsts(batch.select(*columns)))
+        write_batch(first, batch_id, output)
         if preview_rows:
-            print_preview(counts, "batch_end", preview_rows, label="first deliveries")
-        counts.unpersist()
-        fresh.unpersist()
+            print_preview(counts(first), "batch_end", preview_rows, label="first deliveries")
+        first.unpersist()
 
     run_foreach_batch(rows, handle, folders.checkpoint, trigger)
-    return read_interval_counts(rows.sparkSession, folders.output)
+    return counts(firsts(read_batches(rows.sparkSession, output, rows.select(*columns).schema)))

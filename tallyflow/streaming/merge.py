@@ -1,109 +1,19 @@
 """Keeping a table of interval word counts up to date as landed files arrive.
 
-Each micro-batch brings one or more newly landed files.  Their counts per
-(batch_end, word) are merged into the counts table: existing keys grow and new
-keys appear, so late lines correct intervals written long ago.
-
-Layout under the table folder:
-
-* ``counts/``: the counts table as a :class:`~tallyflow.streaming.sinks.CompactedLog`
-  of per-batch deltas, summed per key, with a full base every ``compact_every``
-  batches;
-* ``files/``: the landed files merged so far, kept the same way.
-
-Merging is additive and written per ``batch_id``: a replayed micro-batch
-overwrites its own delta and file list, and a file found in the list of an
-earlier batch is skipped, so no file is ever merged twice.  The table itself
-is the latest base plus the deltas after it, summed by key with one partial
-aggregate and one shuffle; the periodic compaction keeps that to at most
-``compact_every`` deltas however long the job runs.
+Counts add up, so merging a newly landed file means storing its counts beside the others and
+summing when the table is read: late lines correct intervals written long ago.  Which files
+are merged already is known to the stream's checkpoint, and a replayed micro-batch overwrites
+its own counts, so nothing is merged twice or left out, however files are cut or grouped.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tallyflow.operators.counts import interval_counts
-from tallyflow.operators.tokens import tokenize
-from tallyflow.session import list_names, path_exists
-from tallyflow.streaming.jobs import COUNT_SCHEMA, JobFolders, run_foreach_batch
-from tallyflow.streaming.sinks import CompactedLog, summed, union_all
-
-FILE_SCHEMA = T.StructType([
-    T.StructField("landed_file", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
-])
-
-
-COMPACT_EVERY = 20
-
-
-def _counts_log(root: str, compact_every: int) -> CompactedLog:
-    return CompactedLog(os.path.join(root, "counts"), COUNT_SCHEMA,
-                        summed(["batch_end", "word"], "total"), compact_every)
-
-
-def _files_log(root: str, compact_every: int) -> CompactedLog:
-    return CompactedLog(os.path.join(root, "files"), FILE_SCHEMA, union_all, compact_every)
+from pyspark.sql import DataFrame
 
-
-def _last_batch(spark: SparkSession, root: str) -> int:
-    """Largest batch id with merged counts (-1 when none)."""
-    deltas = os.path.join(root, "counts", "deltas")
-    if not path_exists(spark, deltas):
-        return -1
-    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, deltas) if n.startswith("batch_id=")]
-    return max(ids) if ids else -1
-
-
-def merged_files(spark: SparkSession, root: str, before_batch: int,
-                 compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Landed files merged by the batches before ``before_batch``."""
-    return _files_log(root, compact_every).read(spark, int(before_batch) - 1)
-
-
-def merge_batch(lines: DataFrame, batch_id: int, root: str, interval: int | str,
-                compact_every: int = COMPACT_EVERY) -> None:
-    """Merge the counts of the landed files in ``lines`` into the table at ``root``.
-
-    Files recorded by an earlier batch are skipped, so none is merged twice.
-    """
-    spark = lines.sparkSession
-    done = merged_files(spark, root, batch_id, compact_every).select("landed_file")
-    fresh = lines.join(done, "landed_file", "left_anti")
-    counts = interval_counts(tokenize(fresh, "line", keep=("ts",)), interval)
-    _counts_log(root, compact_every).write(counts, batch_id)
-    _files_log(root, compact_every).write(
-        fresh.groupBy("landed_file").agg(F.max("landed_at").alias("landed_at")), batch_id)
+from tallyflow.streaming.jobs import JobFolders, counting_job
 
 
 def merge_job(lines: DataFrame, folders: JobFolders, interval: int | str = "10 seconds",
-              trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Run the merge over a stream of landed lines and return the counts table.
-
-    ``lines`` needs ``landed_file``, ``landed_at``, ``ts`` and ``line``.  With
-    a landed folder read ``maxFilesPerTrigger=1``, files are merged one at a
-    time in landing order; any grouping of files gives the same table.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, folders.output, interval, compact_every)
-
-    run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    return counts_table(lines.sparkSession, folders.output, compact_every=compact_every)
-
-
-def counts_table(spark: SparkSession, root: str, upto: int | None = None,
-                 compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """The counts table ``(batch_end, word, total)`` after batch ``upto`` (default:
-    the last merged batch): the latest base plus the deltas after it, summed."""
-    last = _last_batch(spark, root) if upto is None else int(upto)
-    return _counts_log(root, compact_every).read(spark, last)
-
-
-def compact(spark: SparkSession, root: str, target: str) -> None:
-    """Write the current counts table to ``target`` as a single table."""
-    counts_table(spark, root).write.mode("overwrite").parquet(target)
+              trigger: dict | None = None) -> DataFrame:
+    """Merge a stream of landed ``(ts, line)`` rows into the counts table and return it."""
+    return counting_job(lines, folders, interval, preview_rows=0, trigger=trigger)

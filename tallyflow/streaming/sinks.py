@@ -1,4 +1,4 @@
-"""Idempotent micro-batch sinks, console previews and versioned keyed state.
+"""Idempotent micro-batch sinks, and console previews.
 
 A Structured Streaming sink is at-least-once: after a failure the last
 micro-batch runs again with the same ``batch_id``.  Every writer here therefore
@@ -9,8 +9,6 @@ overwrites exactly the folder of its ``batch_id`` (or of its interval and
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,128 +82,3 @@ def _cut(text, width: int):
         return F.substring(text, 1, width)
     return F.when(F.length(text) > width,
                   F.concat(F.substring(text, 1, width - 3), F.lit("..."))).otherwise(text)
-
-
-class CompactedLog:
-    """A table kept as per-batch deltas plus a full base every ``compact_every`` batches.
-
-    Batch ``b`` writes its rows to ``deltas/batch_id=<b>``; when ``b`` is a
-    positive multiple of ``compact_every`` it also writes ``bases/v=<b>``, the
-    whole table after ``b``.  ``combine`` turns rows (with a ``batch_id`` column that
-    orders them) into the table, e.g. the newest value per key, or sums.
-
-    Reads name their folders explicitly, the latest base and at most
-    ``compact_every`` deltas after it, so the cost of a read does not grow
-    with the number of batches and no folder listing is needed.  A replay of
-    ``b`` reads the same folders and overwrites only its own.
-    """
-
-    def __init__(self, root: str, schema: T.StructType,
-                 combine: Callable[[DataFrame], DataFrame],
-                 compact_every: int = 20,
-                 initial: Callable[[SparkSession], DataFrame] | None = None):
-        self.root = root
-        self.schema = schema
-        self.combine = combine
-        self.compact_every = max(1, int(compact_every))
-        self.initial = initial
-
-    def _delta(self, batch_id: int) -> str:
-        return batch_folder(os.path.join(self.root, "deltas"), batch_id)
-
-    def _base(self, version: int) -> str:
-        return os.path.join(self.root, "bases", f"v={int(version)}")
-
-    def _names(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
-
-    def latest_base(self, spark: SparkSession, upto: int) -> int | None:
-        """Newest base at or below ``upto``; bases fall on multiples of ``compact_every``."""
-        if upto < 0:
-            return None
-        for version in range(upto // self.compact_every * self.compact_every, -1,
-                             -self.compact_every):
-            if path_exists(spark, os.path.join(self._base(version), "_SUCCESS")):
-                return version
-        return None
-
-    def rows(self, spark: SparkSession, upto: int, base_upto: int | None = None) -> DataFrame:
-        """Base and delta rows covering batches up to ``upto``, with ``batch_id``.
-
-        The base is the newest one at or below ``base_upto`` (default ``upto``).
-        """
-        names = self._names()
-        base_v = self.latest_base(spark, upto if base_upto is None else base_upto)
-        if base_v is not None:
-            parts = [spark.read.schema(self.schema).parquet(self._base(base_v))
-                     .withColumn(BATCH_COL, F.lit(base_v).cast("long"))]
-            since = base_v
-        else:
-            start = self.initial(spark).select(*names) if self.initial is not None \
-                else spark.createDataFrame([], self.schema)
-            parts = [start.withColumn(BATCH_COL, F.lit(-1).cast("long"))]
-            since = -1
-        for b in range(since + 1, int(upto) + 1):
-            path = self._delta(b)
-            if path_exists(spark, os.path.join(path, "_SUCCESS")):
-                parts.append(spark.read.schema(self.schema).parquet(path)
-                             .withColumn(BATCH_COL, F.lit(b).cast("long")))
-        return reduce(lambda a, b: a.unionByName(b), parts)
-
-    def read(self, spark: SparkSession, upto: int) -> DataFrame:
-        """The table after batch ``upto`` (``upto = b - 1`` gives the state before ``b``)."""
-        return self.combine(self.rows(spark, upto)).select(*self._names())
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Record batch ``batch_id``'s rows; write a new base when one is due."""
-        df.select(*self._names()).write.mode("overwrite").parquet(self._delta(batch_id))
-        if int(batch_id) > 0 and int(batch_id) % self.compact_every == 0:
-            # built from the base below this batch, never from this batch's own
-            # base, which a replay is about to overwrite
-            spark = df.sparkSession
-            rows = self.rows(spark, int(batch_id), base_upto=int(batch_id) - 1)
-            full = self.combine(rows).select(*self._names())
-            full.write.mode("overwrite").parquet(self._base(batch_id))
-
-
-def latest_per_key(key_cols: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """``combine`` for keyed state: the value of the newest batch per key."""
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in key_cols and c != BATCH_COL]
-        return rows.groupBy(*key_cols).agg(*[F.max_by(c, BATCH_COL).alias(c) for c in values])
-    return combine
-
-
-def summed(key_cols: list[str], value_col: str) -> Callable[[DataFrame], DataFrame]:
-    """``combine`` for additive tables: the sum per key."""
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key_cols).agg(F.sum(value_col).cast("long").alias(value_col))
-    return combine
-
-
-def union_all(rows: DataFrame) -> DataFrame:
-    """``combine`` for append-only logs whose batches never repeat a row."""
-    return rows.drop(BATCH_COL)
-
-
-class VersionedState:
-    """Keyed state in the checkpoint folder, one value per key.
-
-    A :class:`CompactedLog` whose batches write only the keys they changed and
-    whose reads take the newest value per key.  ``initial`` optionally gives
-    the state before the first batch.
-    """
-
-    def __init__(self, root: str, schema: T.StructType, key_cols: list[str] | None = None,
-                 initial: Callable[[SparkSession], DataFrame] | None = None,
-                 compact_every: int = 20):
-        keys = key_cols or [schema.fields[0].name]
-        self.log = CompactedLog(root, schema, latest_per_key(keys), compact_every, initial)
-
-    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """State as of the end of batch ``batch_id - 1``."""
-        return self.log.read(spark, int(batch_id) - 1)
-
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        """Record the keys changed by batch ``batch_id``; compact when due."""
-        self.log.write(changed, batch_id)

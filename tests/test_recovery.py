@@ -3,10 +3,13 @@ was lost, give the same results as one unbroken run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from tallyflow.sources.streams import stream_table
-from tallyflow.streaming.jobs import JobFolders, counting_job, running_job, sliding_job
+from tallyflow.sources.tables import LINE_FEED_SCHEMA
+from tallyflow.streaming.jobs import (
+    JobFolders, counting_job, dedup_counting_job, running_job, sliding_job)
 from tallyflow.streaming.merge import merge_job
 
 from golden import FILES, as_seconds, write_feed
@@ -130,9 +133,58 @@ def test_interval_folders_replace_on_replay(spark, scratch_dir):
     assert intervals == {f"interval={1704067200 + t}" for t in (10, 20, 40)}
 
 
-def test_merge_with_compaction_after_every_batch(spark, scratch_dir):
-    a, b = _restart_twice(spark, scratch_dir,
-                          lambda s, f: merge_job(s, f, 10, compact_every=1), "batch_end")
-    assert a == PER_BATCH and b == PER_BATCH
-    bases = os.path.join(scratch_dir, "job", "output", "counts", "bases")
-    assert sorted(os.listdir(bases)) == ["v=1", "v=2"]
+def _land(spark, landed, n, rows):
+    """Land made-up feed rows ``(line_id, seconds, line)`` as file ``n``."""
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    data = [(i, base + dt.timedelta(seconds=s), "peer:1", line, "same-file", base) for i, s, line in rows]
+    tmp = os.path.join(landed, f"_tmp_{n}")
+    spark.createDataFrame(data, LINE_FEED_SCHEMA).coalesce(1).write.parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(tmp, part), os.path.join(landed, f"feed-{n}.parquet"))
+
+
+def test_late_lines_raise_later_totals_and_merge_into_counts(spark, scratch_dir):
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    jobs = {name: JobFolders.under(os.path.join(scratch_dir, name)) for name in ("running", "merge")}
+    steps = [[(1, 1, "a"), (2, 11, "a")], [(3, 3601, "a")], [(4, 21, "a")]]
+    for n, rows in enumerate(steps):
+        _land(spark, landed, n, rows)
+        running = running_job(_stream(spark, landed), jobs["running"], 10, preview_rows=3)
+        merged = merge_job(_stream(spark, landed), jobs["merge"], 10)
+    assert as_seconds(running.collect(), "batch_end") == [
+        (10, "a", 1), (20, "a", 2), (30, "a", 3), (3610, "a", 4)]
+    # all steps name the same landed file
+    assert as_seconds(merged.collect(), "batch_end") == [(t, "a", 1) for t in (10, 20, 30, 3610)]
+
+
+def test_a_new_checkpoint_over_old_output_starts_from_zero(spark, scratch_dir):
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    write_feed(spark, landed)
+    output = os.path.join(scratch_dir, "output")
+    for run in ("first", "second"):
+        for job, expected in ((counting_job, PER_BATCH), (running_job, RUNNING)):
+            folders = JobFolders(f"{output}-{job.__name__}", os.path.join(scratch_dir, run, job.__name__))
+            got = job(_stream(spark, landed), folders, 10, preview_rows=0)
+            assert as_seconds(got.collect(), "batch_end") == expected
+
+
+def test_an_earlier_delivery_that_lands_later_wins(spark, scratch_dir):
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    folders = JobFolders.under(os.path.join(scratch_dir, "job"))
+    for n, rows in enumerate([[(7, 15, "a b"), (None, 15, "n")], [(7, 2, "a b"), (None, 15, "n")]]):
+        _land(spark, landed, n, rows)
+        out = dedup_counting_job(_stream(spark, landed).select("ts", "line", "line_id"), folders, 10,
+                                 ["line_id"], ["ts"], preview_rows=0)
+    assert as_seconds(out.collect(), "batch_end") == [(10, "a", 1), (10, "b", 1), (20, "n", 2)]
+
+
+def test_previews_list_the_largest_counts_of_each_interval(spark, scratch_dir, capsys):
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    _land(spark, landed, 0, [(1, 1, "c a b a"), (2, 12, "x" * 30)])
+    counting_job(_stream(spark, landed), JobFolders.under(os.path.join(scratch_dir, "job")), 10, preview_rows=2)
+    rows = [x for x in capsys.readouterr().out.splitlines() if x.startswith("(")]
+    assert rows == ["(a,2)", "(b,1)", f"({'x' * 17}...,1)"]

@@ -51,28 +51,3 @@ def test_stream_fold_matches_running_totals(spark, scratch_dir):
                            T.StructField("total", T.LongType())])
     got = as_seconds(read_batches(spark, folders.output, schema).collect(), "batch_end")
     assert got == RUNNING
-
-
-def test_versioned_state_overlays_deltas_on_compacted_bases(spark, scratch_dir):
-    from tallyflow.streaming.sinks import VersionedState
-
-    schema = T.StructType([T.StructField("word", T.StringType()),
-                           T.StructField("total", T.LongType())])
-
-    def initial(session):
-        return session.createDataFrame([("a", 5), ("z", 1)], schema)
-
-    state = VersionedState(os.path.join(scratch_dir, "state"), schema, ["word"], initial,
-                           compact_every=2)
-    changes = [[("a", 6), ("b", 1)], [("b", 2)], [("c", 1)], [("a", 7)], [("d", 4)]]
-    seen = {"a": 5, "z": 1}
-    for b, rows in enumerate(changes):
-        got = {r.word: r.total for r in state.read(spark, b).collect()}
-        assert got == seen, b
-        state.write(spark.createDataFrame(rows, schema), b)
-        seen.update(dict(rows))
-    # a replay of batch 3 reads the state left by batch 2 and rewrites its own delta
-    assert {r.word: r.total for r in state.read(spark, 3).collect()} == {
-        "a": 6, "b": 2, "c": 1, "z": 1}
-    state.write(spark.createDataFrame([("a", 7)], schema), 3)
-    assert {r.word: r.total for r in state.read(spark, 5).collect()} == seen
