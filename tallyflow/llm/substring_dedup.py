@@ -15,8 +15,9 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.python import ship_by_value
@@ -92,7 +93,7 @@ def _windows(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) ->
                         ["hash", "doc_id", "text_key", "at"])
 
     return docs.mapInArrow(found, "hash bigint" + (
-        f", doc_id {id_type}, text_key bigint, at int" if last else ""))
+        f", doc_id {id_type}, text_key int, at int" if last else ""))
 
 
 def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -103,9 +104,17 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     while len(filters) < len(lengths) - 1:
         filters.append(repeated_filter(_windows(docs, lengths, filters)))
     windows = written(_windows(docs, lengths, filters), "repeated-windows")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return (windows.join(first.filter("first < last").drop("last"), "hash").filter("doc_id > first")
-            .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("starts")))
+    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"))
+    # one number for both keeps the rows that move to the join short
+    place = F.shiftleft(F.col("text_key").cast("bigint"), 32) + F.col("at")
+    return (windows.select("hash", "doc_id", place.alias("place")).join(first, "hash")
+            .filter("doc_id > first")
+            .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"))
+            .agg(F.collect_set(F.col("place").bitwiseAND(2**32 - 1).cast("int")).alias("starts")))
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text_key")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -115,7 +124,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     space.  Null texts have no words.  Rows with the same id don't count as earlier than each
     other; rows without an id lose nothing.  Other columns are ignored.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    keyed = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +145,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return keyed.join(repeated_starts(keyed, window), ["doc_id", "text_key"], "left").select(
-        "doc_id", "text", "starts").mapInArrow(
+    # only the texts that lose something have to move to a join
+    starts = written(repeated_starts(keyed, window), "repeated-starts")
+    keys = starts.select(_row_key().alias("key"))
+    marked = repeated_filter(keys.unionAll(keys))
+
+    def loses(key: pd.Series) -> pd.Series:
+        return pd.Series(passes(marked, key.to_numpy().view(np.uint64)))
+
+    told = keyed.withColumn("loses", F.pandas_udf(loses, "boolean")(_row_key()))
+    joined = told.filter("loses").join(starts, ["doc_id", "text_key"], "left")
+    whole = told.filter("not loses").withColumn("starts", F.lit(None).cast("array<int>"))
+    return joined.select("doc_id", "text", "starts").unionAll(
+        whole.select("doc_id", "text", "starts")).mapInArrow(
         kept, f"doc_id {id_type}, n_words bigint, n_removed bigint, kept string")
 
 
