@@ -12,7 +12,9 @@ therefore have some parts to spare, and a document offers only its rarest parts,
 that is the same for all documents, so that similar pairs still meet.
 
 Documents with equal sets count as one.  Sets that share a part are first compared with one of
-their number; only sets that this leaves in different components are compared with each other.
+their number; only sets that this leaves in different components are compared with each other,
+by short bit sketches first.  Every shingle flips one bit, so sketches that differ in more bits
+than similar sets differ in shingles rule a pair out where it arises.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +43,9 @@ SHINGLE_WORDS = 5
 #: Sets are linked when 100 * common >= MIN_PERCENT * all shingles of both.
 MIN_PERCENT = 80
 #: Rounds in which sets with a common part are compared with one of their number.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+#: 64-bit columns of a set's bit sketch.
+BITS = [f"bits{i:02}" for i in range(16)]
 
 
 def shingle_sets(text: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -57,6 +63,13 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the shingles dealt to each of 64 * len(BITS) bits."""
+    at = (mix(shingles) >> np.uint64(20)) % np.uint64(64 * len(BITS))
+    odd = np.bincount(at.astype(np.int64), minlength=64 * len(BITS)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def bands(size: int) -> tuple[tuple[int, int, int], ...]:
     """Bands that a set of this size belongs to: ``(first size, parts, parts to offer)``.
 
@@ -159,7 +172,7 @@ def _offers(docs: DataFrame, levels: np.ndarray, repeated: np.ndarray | None = N
 
 
 def _sets_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``(set_id, shingles)`` of the sets that pass the filter ``wanted``, once each."""
+    """``(set_id, shingles)`` and the bit sketch of the sets that pass ``wanted``, once each."""
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
         for batch in batches:
@@ -171,12 +184,14 @@ def _sets_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                     names.append(name)
                     sets.append(shingles)
             first = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            bits = np.array([bit_sketch(s) for s in sets], np.int64).reshape(-1, len(BITS))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(first), _ids(sets))],
-                ["set_id", "shingles"])
+                [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(first), _ids(sets)),
+                 *(pa.array(column) for column in bits.T.copy())],
+                ["set_id", "shingles", *BITS])
 
-    return docs.select("text").mapInArrow(
-        picked, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"])
+    columns = ["set_id bigint", "shingles array<bigint>", *(f"{b} bigint" for b in BITS)]
+    return docs.select("text").mapInArrow(picked, ", ".join(columns)).dropDuplicates(["set_id"])
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -192,7 +207,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .filter(_similar(F.col("sa"), F.col("sb"))).select("a", "b"))
 
 
-def _candidates(offers: DataFrame, labels: DataFrame | None, tested: DataFrame | None, turn: int) -> DataFrame:
+def _maybe_similar() -> Column:
+    """Whether the sizes and bit sketches of two sets (the second's columns end in 2) let them
+    be similar."""
+    differing = reduce(add, [F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}2"))) for b in BITS])
+    return (100 + MIN_PERCENT) * differing <= (100 - MIN_PERCENT) * (F.col("size") + F.col("size2"))
+
+
+def _candidates(offers: DataFrame, sets: DataFrame, labels: DataFrame | None,
+                tested: DataFrame | None, turn: int) -> DataFrame:
     """Pairs of sets that share a part, lie in different components and aren't yet compared.
     In the first rounds every set is paired with one of those it shares a part with: first the
     one with most company, which in a group of edited copies is the text they stem from."""
@@ -207,14 +230,17 @@ def _candidates(offers: DataFrame, labels: DataFrame | None, tested: DataFrame |
                  F.struct("weight", F.xxhash64("set_id")) if turn == 0
                  else F.xxhash64("set_id", F.lit(turn))).alias("hub"))
     apart = apart.filter("low < high").select("key", "hub")
+    fits = 100 * F.least("size", "size2") >= MIN_PERCENT * F.greatest("size", "size2")
     if turn < STAR_ROUNDS:
         other = apart.select("key", "hub.*")
     else:
-        other = offers.join(apart, "key", "left_semi").drop("weight")
-    other = other.toDF("key", *(f"{c}2" for c in other.columns[1:]))
+        offers = offers.drop("weight").join(apart, "key", "left_semi").join(
+            sets.select("set_id", *BITS), "set_id")
+        other = offers
+        fits = fits & (F.col("set_id") < F.col("set_id2")) & _maybe_similar()
+    other = other.select("key", *(F.col(c).alias(f"{c}2") for c in other.columns if c != "key"))
     pairs = (
-        offers.join(other, "key").filter("component != component2")
-        .filter(100 * F.least("size", "size2") >= MIN_PERCENT * F.greatest("size", "size2"))
+        offers.join(other, "key").filter("component != component2").filter(fits)
         .select(F.least("set_id", "set_id2").alias("a"), F.greatest("set_id", "set_id2").alias("b")).distinct())
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
@@ -232,7 +258,7 @@ def linked_sets(docs: DataFrame) -> DataFrame | None:
     sets = written(_sets_of(docs, repeated_filter(wanted.union(wanted))), "shingle-sets")
     labels = links = tested = None
     for turn in range(STAR_ROUNDS + 1):
-        pairs = written(_candidates(offers, labels, tested, turn), "candidate-pairs")
+        pairs = written(_candidates(offers, sets, labels, tested, turn), "candidate-pairs")
         if pairs.isEmpty():
             if turn < STAR_ROUNDS:
                 continue

@@ -67,3 +67,11 @@ def test_similar_sets_always_share_a_part():
         cut = int(rng.integers(0, len(extra) + 1))
         a, b = (np.unique(np.concatenate([common, x])) for x in (extra[:cut], extra[cut:]))
         assert len(np.intersect1d(jaccard_join.part_keys(a, levels), jaccard_join.part_keys(b, levels)))
+
+
+def test_bit_sketches_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 90, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * size, size, dtype=np.uint64)) for _ in "ab")
+        bits = jaccard_join.bit_sketch(a) ^ jaccard_join.bit_sketch(b)
+        assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= len(np.setxor1d(a, b))
