@@ -41,6 +41,7 @@ def running_top_k(
     time_col: str = "batch_end",
     word_col: str = "word",
     radix: int = 8,
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` words by running total at every step from the first to the last.
 
@@ -48,6 +49,8 @@ def running_top_k(
     :func:`tallyflow.operators.counts.interval_counts` with the same step.  The
     result has one row per kept ``(time_col, word)`` with the running total and
     its rank, for every step end from the first to the last, idle steps included.
+    ``times`` optionally holds the step ends in ``time_col`` where they are cheaper to read
+    than from ``counts``, which would otherwise be computed twice.
 
     The full snapshot (every word at every step) is never built.  Running totals
     only grow, so a word's best row is its latest, and "top-k distinct words by
@@ -68,8 +71,8 @@ def running_top_k(
     summary = top_k_per_group(changes, ["t"], k, value_col="v", tie_col=word_col, rank_col="r")
 
     # Span of the steps: one row, so bounded whatever the data size.
-    span = counts.agg(F.min(F.unix_micros(time_col)).alias("lo"),
-                      F.max(F.unix_micros(time_col)).alias("hi")).first()
+    span = (counts if times is None else times).agg(F.min(F.unix_micros(time_col)).alias("lo"),
+                                                    F.max(F.unix_micros(time_col)).alias("hi")).first()
     if span is None or span["lo"] is None:
         return counts.sparkSession.createDataFrame(
             [], f"{time_col} timestamp, {word_col} string, total bigint, rank int")

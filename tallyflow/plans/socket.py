@@ -117,8 +117,9 @@ def running_counts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """After every minute, the ``k`` words with the highest running totals."""
-    counts = interval_counts(feed_tokens(spark, data_dir), 60)
-    return running_top_k(counts, 60, k)
+    tokens = feed_tokens(spark, data_dir)
+    times = tokens.select(interval_end(F.col("ts"), 60).alias("batch_end"))
+    return running_top_k(interval_counts(tokens, 60), 60, k, times=times)
 
 
 def distinct_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

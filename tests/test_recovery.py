@@ -188,3 +188,17 @@ def test_previews_list_the_largest_counts_of_each_interval(spark, scratch_dir, c
     counting_job(_stream(spark, landed), JobFolders.under(os.path.join(scratch_dir, "job")), 10, preview_rows=2)
     rows = [x for x in capsys.readouterr().out.splitlines() if x.startswith("(")]
     assert rows == ["(a,2)", "(b,1)", f"({'x' * 17}...,1)"]
+
+
+def test_backlog_is_read_in_steps_of_bounded_size(spark, scratch_dir):
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    write_feed(spark, landed)
+    results = []
+    for name, limit in (("one", {}), ("steps", {"max_bytes_per_trigger": 1})):
+        folders = JobFolders.under(os.path.join(scratch_dir, name))
+        stream = stream_table(spark, landed, "line_feed", **limit)
+        results.append(as_seconds(counting_job(stream, folders, 10, preview_rows=0).collect(), "batch_end"))
+        batches = [d for d in os.listdir(folders.of_run(spark)) if d.startswith("batch_id=")]
+        assert len(batches) == (1 if name == "one" else len(FILES))
+    assert results[0] == results[1]
