@@ -128,6 +128,16 @@ class _Encoder:
         return pa.ListArray.from_arrays(pa.array(first - first[0], pa.int32()), picked.flatten())
 
 
+def encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, ids)`` of Arrow batches with ``doc_id`` and ``text``."""
+    encoder = _Encoder(ranks)
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            ids = encoder.encode(texts)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(texts.first_row, len(ids)), ids], ["doc_id", "ids"])
+
+
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``(doc_id, ids ARRAY<INT>)`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -137,15 +147,8 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     ranks = read_ranks(ranks_file)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(ranks)
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                ids = encoder.encode(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first_row, len(ids)), ids], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {id_type}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encoded(batches, ranks), f"doc_id {id_type}, ids array<int>")
 
 
 def decode(tokens: DataFrame, ranks_file: str) -> DataFrame:
