@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 WINDOW = 13
 #: A document is contaminated when at least this share of its words is hit.
 MIN_HIT_PERCENT = 5
+#: Stands where a passage was cut out.  It counts as a word, so that the words on both sides
+#: don't form a new passage.
+GAP = "…"
 #: Characters of test items in one automaton.
 BLOCK_CHARS = 20_000_000
 
@@ -228,11 +232,39 @@ def contaminated(hits: str = "hits"):
         100 * F.col(f"{hits}.n_hit") >= MIN_HIT_PERCENT * F.col(f"{hits}.n_words"))
 
 
+def _without_spans(hasher: WordHasher, text: str, spans: list[dict]) -> str:
+    """``text`` with a gap in place of each span of words."""
+    (texts,) = slices(pa.array([text]))
+    words, data = hasher.index(texts), texts.data.tobytes()
+    kept, at = [], 0
+    for span in spans:
+        kept.append(data[at:words.starts[span["start"]]].decode())
+        at = int(words.ends[span["stop"] - 1])
+    return GAP.join([*kept, data[at:].decode()])
+
+
+def _cut_hits(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher(PUNCTUATION, fold_case=True)
+    for batch in batches:
+        text = batch["text"]
+        hit = pc.greater(pc.struct_field(batch[column], "n_hit"), 0)
+        cut = [_without_spans(hasher, t, h["spans"]) for t, h in zip(
+            text.filter(hit).to_pylist(), batch[column].filter(hit).to_pylist())]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text",
+                               pc.replace_with_mask(text, hit, pa.array(cut, text.type)))
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without documents that repeat too much of the test items."""
-    marked = mark_hits(docs, items, column="benchmark hits")
-    return marked.filter(~contaminated("`benchmark hits`")).select(
-        *(F.col(f"`{c}`") for c in docs.columns))
+    """``docs`` without documents that repeat too much of the test items, and without the
+    passages of test items in all others; ``n_chars`` (if there) follows the cut texts."""
+    column = "benchmark hits"
+    marked = mark_hits(docs, items, column=column).filter(~contaminated(f"`{column}`"))
+    cut = marked.mapInArrow(lambda batches: _cut_hits(batches, column), marked.schema)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(
+            F.col(f"`{column}`.n_hit") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
+            .otherwise(F.col("n_chars")))
+    return cut.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -42,6 +42,28 @@ def test_hits_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i, e in expected.items() if not e[4]}
 
 
+def test_passages_are_cut_from_long_documents(spark, monkeypatch):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    first, rest = item[:item.index(" seven")], item[item.index("seven"):]
+    long = "filler words " * 300
+    texts = [
+        (1, f"{long}é.\n({item.upper()})\nAfter é"), (2, f"{item}! {long}end"), (3, f"{long}{item}"),
+        # cutting the whole passage must not join the halves around it to another one
+        (4, f"{long}{first} {item} {rest}"), (5, f"x {item}"), (6, f" {long}\n"), (7, None),
+    ]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts], "doc_id int, text string, n_chars int")
+    items = spark.createDataFrame([(1, item), (2, "short passage")], "item_id int, text string")
+    for block in (decontamination.BLOCK_CHARS, 20):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+        kept = decontamination.drop_contaminated(docs, items)
+        got = {r.doc_id: r.text for r in kept.collect()}
+        assert got == {
+            1: f"{long}é.\n(…)\nAfter é", 2: f"…! {long}end", 3: f"{long}…",
+            4: f"{long}{first} … {rest}", 6: f" {long}\n", 7: None}
+        assert {r.doc_id: r.n_chars for r in kept.collect()} == {i: len(t or "") for i, t in got.items()}
+        assert {r.n_hit for r in decontamination.contamination_report(kept, items).collect()} == {0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     none = spark.createDataFrame([], "item_id int, text string")
