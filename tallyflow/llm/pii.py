@@ -143,29 +143,26 @@ def find_spans(text: Column) -> Column:
 def hide_spans(text: Column) -> Column:
     """The text with every span of personal data replaced by its kind in angle brackets.
 
-    Spans that overlap are hidden together under the kind that starts first.  No span
-    crosses a line end, so lines are worked on one by one.
+    Spans that overlap are hidden together under the kind that starts first.  They are those
+    that ``find_spans`` gives for the whole text, so words on neighbouring lines count.
     """
-    def hidden(line: Column) -> Column:
-        def cut(spans: Column) -> Column:
-            ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
-                s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-            start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-            def step(acc: Column, s: Column) -> Column:
-                fresh = F.concat(acc["out"], F.array(
-                    F.substr(line, acc["at"] + 1, s["start"] - acc["at"]),
-                    F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
-                return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                                F.when(s["start"] >= acc["at"], fresh).otherwise(acc["out"]).alias("out"))
-
-            return F.aggregate(ordered, start, step, lambda acc: F.concat(
-                F.array_join(acc["out"], ""), F.substr(line, acc["at"] + 1)))
-
-        return let(find_spans(line), lambda s: F.when(F.size(s) > 0, cut(s)).otherwise(line))
-
-    return F.when(text.rlike(r"[@+]|[0-9][\x20.-]?[0-9]"), F.array_join(
-        F.transform(F.split(text, "\n", -1), hidden), "\n")).otherwise(text)
+    def cut(spans: Column) -> Column:
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+        def step(acc: Column, s: Column) -> Column:
+            fresh = F.concat(acc["out"], F.array(
+                F.substr(text, acc["at"] + 1, s["start"] - acc["at"]),
+                F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
+                            F.when(s["start"] >= acc["at"], fresh).otherwise(acc["out"]).alias("out"))
+
+        return F.aggregate(ordered, start, step, lambda acc: F.concat(
+            F.array_join(acc["out"], ""), F.substr(text, acc["at"] + 1)))
+
+    return F.when(text.rlike(r"[@+]|[0-9][\x20.-]?[0-9]"), let(
+        find_spans(text), lambda s: F.when(F.size(s) > 0, cut(s)).otherwise(text))).otherwise(text)
 
 
 def redact(docs: DataFrame) -> DataFrame:

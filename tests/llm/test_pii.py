@@ -72,3 +72,11 @@ def test_hidden_text_keeps_everything_else(spark):
     assert out[14] == "<EMAIL> " * 300
     assert out[15] == "<PHONE>"
     assert all(not base_spans(t[:3000]) for t in out.values() if t and "999" not in t)
+
+
+def test_context_on_neighbouring_lines_counts_when_hiding(spark):
+    # made-up numbers
+    texts = ["SSN:\n123-45-6789\nend", "ssn\n\n123-45-6789", "123-45-6789\n(social security)", "ref\n123-45-6789"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = {r.doc_id: r.text for r in pii.redact(df).collect()}
+    assert out == {0: "SSN:\n<US_SSN>\nend", 1: "ssn\n\n<US_SSN>", 2: "<US_SSN>\n(social security)", 3: texts[3]}
