@@ -1,9 +1,12 @@
 """Licence notices as their licences word them, by SPDX name.
 
 One-line notices stand beside the longer permission texts and file headers; a name may have
-several texts.  Placeholders for holders and years are left out.
+several texts.  Placeholders for holders and years are left out.  The full texts lie in
+``license_files``, one file per name.
 """
 
+from pathlib import Path
+
 NOTICES: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
@@ -52,4 +55,6 @@ http://mozilla.org/MPL/2.0/."""),
     ("CC-BY-SA-4.0", """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
 International License."""),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f.stem, f.read_text(encoding="utf-8"))
+      for f in sorted((Path(__file__).parent / "license_files").glob("*.txt"))),
 ]

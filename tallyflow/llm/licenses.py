@@ -1,10 +1,13 @@
 """Licence notices in documents.
 
 Normalised passages are compared with licence texts by the Dice coefficient over word
-bigrams.  A passage is a line, a paragraph (lines between blank ones) or the whole document.
-Two texts can only be similar enough when their sizes are close, so each passage is compared
-with the texts within its size bounds, and only when enough of its bigrams occur in any
-licence text at all.
+bigrams.  A passage is a line, a paragraph (lines between blank ones), the whole document, or
+a window of words anywhere in it, across line and paragraph ends.  Two texts can only be similar
+enough when their sizes are close, so each passage is compared with the texts within its size
+bounds, and only when enough of its bigrams occur in any licence text at all.
+
+A window is at least as long as the licence text, unless the document ends before: a shorter one
+could leave out just the words that differ, such as the version.
 """
 
 from __future__ import annotations
@@ -36,6 +39,15 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / (a.total() + b.total())
 
 
+def _nth(values: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each value."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    out = np.empty(len(values), dtype=np.int64)
+    out[order] = np.arange(len(values)) - np.searchsorted(ranked, ranked)
+    return out
+
+
 class _Matcher:
     def __init__(self, notices: list[tuple[str, str]], min_dice: float):
         self.hasher = WordHasher(PUNCTUATION, fold_case=True)
@@ -46,6 +58,9 @@ class _Matcher:
                 self.notices.append((name, Counter(
                     window_hashes(self.hasher.index(texts).hashes, 2).tolist())))
         self.known = np.unique(np.array([g for _, n in self.notices for g in n], dtype=np.uint64))
+        #: Per notice: its size, and how often it has each known bigram.
+        self.sizes = np.array([n.total() for _, n in self.notices])
+        self.counts = np.array([[n[g] for g in self.known.tolist()] for _, n in self.notices], dtype=np.uint16)
 
     def best(self, bigrams: np.ndarray) -> tuple[float, str] | None:
         """The most similar licence text among those within the size bounds."""
@@ -56,12 +71,61 @@ class _Matcher:
         score, name = max(found, default=(0.0, ""))
         return (score, name) if score >= self.min_dice else None
 
+    def windows(self, at: np.ndarray, known: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, str]]:
+        """Matching windows of words: start, stop, Dice coefficient and licence.
+
+        ``at`` has the number of each bigram that is ``known``; rows start at ``first``.  A window
+        of w bigrams matches a text of n when it shares at least min_dice / 2 * (w + n) of them.
+        So known bigrams less min_dice / 2 for each bigram sum up to min_dice / 2 * n there, and
+        the sum stays positive from the start of the window on.
+        """
+        half = self.min_dice / 2
+        gain = known - half
+        ends = first[1:-1] - 1
+        gain[ends[(ends >= 0) & (ends < len(gain))]] = -len(gain)  # bigrams across two rows
+        total = np.concatenate([[0.0], np.cumsum(gain)])
+        above = total - np.minimum.accumulate(total)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], above > 1e-6, [False]]).astype(np.int8)))
+        if not len(edges):
+            return
+        high = np.maximum.reduceat(np.append(above, 0), edges)[::2] >= half * self.sizes.min() - 1e-6
+        for start, stop in (edges.reshape(-1, 2)[high] - 1).tolist():
+            inside = at[start:stop][known[start:stop]]
+            enough = (self.counts[:, inside] > 0).sum(axis=1) >= self.min_dice / (2 - self.min_dice) * self.sizes
+            row_end = int(first[np.searchsorted(first, start, side="right")]) - 1
+            for t in np.flatnonzero(enough).tolist():
+                yield from self._windows_of(t, at, known, start, stop, row_end)
+
+    def _windows_of(self, t: int, at: np.ndarray, known: np.ndarray, start: int, stop: int,
+                    row_end: int) -> Iterator[tuple[int, int, float, str]]:
+        """The best window of one notice from each place between ``start`` and ``stop`` where a
+        run of its bigrams begins."""
+        size, counts = int(self.sizes[t]), self.counts[t]
+        own = known[start:stop] & (counts[at[start:stop]] > 0)
+        begins = np.flatnonzero(own & ~np.concatenate([[False], own[:-1]])) + start
+        longest = int(size * (2 - self.min_dice) / self.min_dice)
+        sums = np.concatenate([[0], np.cumsum(own)])
+        for begin in begins.tolist():
+            end = min(begin + longest, row_end)
+            if sums[min(end, stop) - start] - sums[begin - start] < self.min_dice / (2 - self.min_dice) * size:
+                continue
+            grams, is_known = at[begin:end], known[begin:end]
+            counted = is_known.copy()
+            counted[is_known] = _nth(grams[is_known]) < counts[grams[is_known]]
+            common = np.cumsum(counted)
+            scores = 2 * common / (np.arange(1, len(grams) + 1) + size)
+            least = min(size, len(grams)) - 1
+            best = least + int(np.argmax(scores[least:]))
+            if scores[best] >= self.min_dice:
+                yield begin, begin + best + 2, float(scores[best]), self.notices[t][0]
+
     def matches(self, texts: Texts) -> list[list[dict]]:
         """Per row: matching passages as word ranges that don't overlap."""
         words = self.hasher.index(texts)
         bigrams = window_hashes(words.hashes, 2)
         at = np.minimum(np.searchsorted(self.known, bigrams), len(self.known) - 1)
-        hits = np.concatenate([[0], np.cumsum(self.known[at] == bigrams)])
+        known = self.known[at] == bigrams
+        hits = np.concatenate([[0], np.cumsum(known)])
         least = self.min_dice / (2 - self.min_dice)
         breaks = np.flatnonzero(texts.data == 0x0A)
         lines = np.union1d(np.searchsorted(words.starts, breaks), words.first)
@@ -81,13 +145,19 @@ class _Matcher:
                 if best := self.best(bigrams[start:stop - 1]):
                     out[row].append({"license": best[1], "dice": best[0],
                                      "start": start - first, "stop": stop - first})
+        for start, stop, score, name in self.windows(at, known, words.first):
+            row = int(np.searchsorted(words.first, start, side="right")) - 1
+            first = int(words.first[row])
+            out[row].append({"license": name, "dice": score, "start": start - first, "stop": stop - first})
         return [_apart(found) for found in out]
 
 
 def _apart(found: list[dict]) -> list[dict]:
-    """The most similar passages among those that overlap, in order."""
+    """The best passages among those that overlap, in order.  Similarity and length both count,
+    so that a full text goes before a notice that is part of it."""
     kept: list[dict] = []
-    for m in sorted(found, key=lambda m: (-m["dice"], m["start"] - m["stop"], m["start"])):
+    found = sorted(found, key=lambda m: m["license"], reverse=True)
+    for m in sorted(found, key=lambda m: (-m["dice"] ** 2 * (m["stop"] - m["start"]), m["start"])):
         if all(m["stop"] <= k["start"] or k["stop"] <= m["start"] for k in kept):
             kept.append(m)
     return sorted(kept, key=lambda m: m["start"])

@@ -21,3 +21,22 @@ def test_notices_are_found_where_they_stand(spark):
         (7, ["MIT"], [(0, 5)]), (8, ["CC-BY-NC-4.0", "GPL-3.0"], [(2, 9), (9, 21)]), (8, [], []), (None, [], []),
     ], key=str)
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_notices_inside_lines_and_across_paragraphs(spark):
+    full = {n: t for n, t in NOTICES if len(t) > 600}
+    prose = "Some words about the weather and the sea.\n\n" * 5
+    bsd = full["BSD-3-Clause"].replace("\n2.", "\n\n2.").replace("\n3.", "\n\n3.")
+    apache = "Licensed under the Apache License, Version 2.0."
+    rows = [
+        (1, f"Copyright 2020 The Foo Project Authors. {apache}", ["Apache-2.0"]),
+        (2, f"Copyright (c) 2001, Foo\nAll rights reserved.\n\n{bsd}\n{prose}", ["BSD-3-Clause"]),
+        (3, f"{prose}{full['BSD-2-Clause']}{prose}", ["BSD-2-Clause"]),
+        (4, f"See here: {apache} {apache} Parts are released under the\nMIT License, others not.", ["Apache-2.0", "MIT"]),
+        (5, "This old tool was licensed under the Apache License, version 1.1 back then.", []),
+        (6, f"{prose}{full['GPL-3.0']}{prose}", ["GPL-3.0"]), (7, prose * 20, []),
+    ]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id int, text string")
+    got = {r.doc_id: r for r in licenses.scan(docs).collect()}
+    assert {i: r.licenses for i, r in got.items()} == {i: names for i, _, names in rows}
+    assert [(m.start, m.stop) for m in got[1].matches] == [(6, 14)] and len(got[4].matches) == 3
