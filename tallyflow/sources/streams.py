@@ -17,7 +17,7 @@ from tallyflow.session import path_is_dir
 from tallyflow.sources.tables import SCHEMAS
 
 #: Landed bytes that one micro-batch takes, unless a number of files is given.
-MAX_BATCH_BYTES = 1 << 40
+MAX_BATCH_BYTES = 4 << 30
 
 
 def stream_table(

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tallyflow.sources.streams import stream_table
+from tallyflow.sources.streams import MAX_BATCH_BYTES, stream_table
 from tallyflow.sources.tables import LINE_FEED_SCHEMA
 from tallyflow.streaming.jobs import (
     JobFolders, counting_job, dedup_counting_job, running_job, sliding_job)
@@ -190,6 +190,10 @@ def test_previews_list_the_largest_counts_of_each_interval(spark, scratch_dir, c
     assert rows == ["(a,2)", "(b,1)", f"({'x' * 17}...,1)"]
 
 
+def test_a_backlog_of_some_gigabytes_takes_several_steps_by_default():
+    assert MAX_BATCH_BYTES <= 4 << 30
+
+
 def test_backlog_is_read_in_steps_of_bounded_size(spark, scratch_dir):
     landed = os.path.join(scratch_dir, "landed")
     os.makedirs(landed)
