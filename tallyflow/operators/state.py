@@ -18,6 +18,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -80,52 +81,76 @@ def fold_keyed_state(
     return ordered.mapInPandas(apply, schema)
 
 
-def fold_stream_state(
-    counts: DataFrame,
-    fold: Fold = sum_fold,
-    key_col: str = "word",
-    time_col: str = "batch_end",
-    value_col: str = "total",
-) -> DataFrame:
-    """Streaming form: ``applyInPandasWithState`` over per-interval values.
-
-    ``counts`` is a stream of ``(time_col, key_col, value_col)`` rows (tokens
-    with a unit value, or partial counts).  Only keys with new rows in a
-    micro-batch are called, so cost follows the input, not the state; each
-    call sums its rows per interval chunk by chunk before folding.  The state
-    (one BIGINT per key) lives in Spark's state store inside the query's
-    checkpoint.  Output mode is ``update``.
+#: fold(count of one interval, previous state or None, end of the interval in epoch seconds)
+#: -> new state as a tuple of its fields, or None
+StreamFold = Callable[[int, object, int], object]
+
+
+def running_total(value: int, state: object, end: int) -> object:
+    """Running count as a streaming fold."""
+    return ((state[0] if state else 0) + value,)
+
+
+def partial_counts(tokens: DataFrame, key_col: str = "word", end_col: str = "interval") -> DataFrame:
+    """Count a stream's tokens per key and interval inside each Arrow batch, before any shuffle.
+
+    Returns ``(key_col, end_col, n)``; a very frequent key moves as one row per interval and
+    batch instead of one per token.
     """
-    def apply(key, pdfs: Iterator[pd.DataFrame], group_state):
-        state = group_state.get[0] if group_state.exists else None
-        # Sum each Arrow chunk per interval as it arrives: memory follows the
-        # number of intervals this key has in the micro-batch, not its rows.
-        per_interval: pd.Series | None = None
-        for pdf in pdfs:
-            if not len(pdf):
-                continue
-            part = pdf.groupby(time_col, sort=False)[value_col].sum()
-            per_interval = part if per_interval is None else per_interval.add(part, fill_value=0)
-        if per_interval is None:
-            return
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch]).group_by([key_col, end_col]).aggregate([([], "count_all")])
+            yield from table.rename_columns([key_col, end_col, "n"]).to_batches()
+
+    key_type = tokens.schema[key_col].dataType.simpleString()
+    return tokens.select(key_col, end_col).mapInArrow(counted, f"{key_col} {key_type}, {end_col} bigint, n bigint")
+
+
+def fold_stream_state(counts: DataFrame, fold: StreamFold = running_total, state_type: str = "total bigint",
+                      key_col: str = "word", end_col: str = "interval") -> DataFrame:
+    """Fold a stream's interval counts into a state per key, of any type, right for late rows.
+
+    ``counts`` is a stream of ``(key_col, end_col, n)`` rows that add up, with ``end_col`` in epoch
+    seconds (see :func:`partial_counts`).  ``state_type`` lists the fields of the state.  Emits
+    ``(key_col, end_col, n, <state fields>)`` for each interval whose state is new or changed, in
+    output mode ``update``: the latest row of a key and interval is the valid one.  Intervals after
+    which ``fold`` returns None have null state fields, and the next one starts afresh.
+
+    Spark's state store keeps the state of each key and its count per interval (16 bytes each).
+    New intervals continue from the state; rows that arrive for an earlier interval, however late,
+    make the key's counts be folded again, and all states from there on are emitted anew.
+    """
+    names = [field.split()[0] for field in state_type.split(",")]
+    key_type = counts.schema[key_col].dataType.simpleString()
+
+    def apply(key, frames: Iterator[pd.DataFrame], kept):
+        ends, values, state = kept.get if kept.exists else ([], [], None)
+        new: dict[int, int] = {}
+        for frame in frames:
+            for end, n in zip(frame[end_col].tolist(), frame["n"].tolist()):
+                new[end] = new.get(end, 0) + n
+        first = min(new)
+        if ends and first <= ends[-1]:
+            for end, n in zip(ends, values):
+                new[end] = new.get(end, 0) + n
+            ends, values, state = [], [], None
         rows = []
-        for t, v in per_interval.sort_index().items():
-            state = fold(v, state)
-            if state is not None:
-                rows.append((t, key[0], state))
-        if state is None:
-            group_state.remove()
-        else:
-            group_state.update((int(state),))
-        if rows:
-            yield pd.DataFrame(rows, columns=[time_col, key_col, "total"])
+        for end in sorted(new):
+            state = fold(new[end], state, end)
+            if end >= first:
+                rows.append((key[0], end, new[end], *(state or [None] * len(names))))
+        ordered = sorted(new)
+        kept.update((list(ends) + ordered, list(values) + [new[end] for end in ordered], state))
+        yield pd.DataFrame(rows, columns=[key_col, end_col, "n", *names])
 
     return counts.groupBy(key_col).applyInPandasWithState(
         apply,
-        outputStructType=f"{time_col} timestamp, {key_col} string, total bigint",
-        stateStructType="total bigint",
+        outputStructType=f"{key_col} {key_type}, {end_col} bigint, n bigint, {state_type}",
+        stateStructType=f"ends array<bigint>, counts array<bigint>, state struct<{_struct_fields(state_type)}>",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
+def _struct_fields(fields: str) -> str:
+    return ", ".join(":".join(field.split(None, 1)) for field in fields.split(","))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import body_is_valid, decode_body
 from tallyflow.operators.counts import interval_counts
 from tallyflow.operators.dedup import first_per_key
+from tallyflow.operators.ordered import largest_before
 from tallyflow.operators.tokens import tokenize
 from tallyflow.plans.common import (
     decoded_envelopes,
@@ -19,7 +20,7 @@ from tallyflow.plans.common import (
 )
 from tallyflow.sources.streams import stream_table
 from tallyflow.sources.tables import read_envelopes, table_path
-from tallyflow.streaming.jobs import counting_job, sliding_job
+from tallyflow.streaming.jobs import append_table, counting_job, sliding_job
 
 ENVELOPE_INTERVAL = "2 seconds"
 
@@ -96,6 +97,25 @@ def event_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_counts(tokens, "10 seconds", ts_col="event_ts", out_col="window_end")
 
 
+def watermark_loss_report(spark: SparkSession, data_dir: str,
+                          allowances: tuple[int, ...] = (1, 10, 60, 180)) -> DataFrame:
+    """How many envelopes of each agent a lateness allowance of so many minutes would drop.
+
+    An envelope is dropped when its event time lies further than that behind the largest event
+    time that arrived before it.  Envelopes without a proper event time are left out.
+    """
+    raw = F.col("headers")["timestamp"]
+    events = read_envelopes(spark, data_dir).where(raw.rlike(r"\A[0-9]{1,15}\z")).select(
+        "ts", "event_seq", F.col("headers")["host"].alias("host"), raw.cast("bigint").alias("event_ms"))
+    behind = F.col("largest_before") - F.col("event_ms")
+    per_host = largest_before(events, "event_ms", ["ts", "event_seq"]).groupBy("host").agg(
+        F.count("*").alias("envelopes"),
+        *(F.count_if(behind > m * 60_000).alias(f"over_{m}") for m in allowances))
+    rows = F.array(*(F.struct(F.lit(m).alias("allowance_minutes"), F.col("envelopes"), F.col(f"over_{m}").alias("dropped"))
+                     for m in allowances))
+    return per_host.select("host", F.explode(rows).alias("r")).select("host", "r.*")
+
+
 def event_time_counts_with_watermark(spark, data_dir, work_dir=None, trigger=None,
                                      lateness: str = "1 minute") -> DataFrame:
     """Event-time ten-second counts of a stream, each window emitted once final.
@@ -116,13 +136,7 @@ def event_time_counts_with_watermark(spark, data_dir, work_dir=None, trigger=Non
               .groupBy(F.window("event_ts", "10 seconds"), "word")
               .agg(F.count(F.lit(1)).alias("total"))
               .select(F.col("window.end").alias("window_end"), "word", "total"))
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("path", folders.output)
-             .option("checkpointLocation", folders.checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start())
-    query.awaitTermination()
-    return spark.read.schema("window_end timestamp, word string, total bigint") \
-        .parquet(folders.output)
+    return append_table(counts, folders, trigger)
 
 
 def envelope_word_counts_job(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:

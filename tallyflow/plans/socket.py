@@ -21,7 +21,7 @@ from tallyflow.operators.counts import (
 )
 from tallyflow.operators.dedup import distinct_by_key
 from tallyflow.operators.ranking import running_top_k, top_k_per_group
-from tallyflow.operators.running import running_snapshots
+from tallyflow.operators.running import running_snapshots, running_totals
 from tallyflow.operators.sketches import (
     approx_distinct,
     count_min_cells,
@@ -148,7 +148,7 @@ def keyed_state_update(spark: SparkSession, data_dir: str, fold=sum_fold) -> Dat
     word changed.
     """
     counts = interval_counts(feed_tokens(spark, data_dir), INTERVAL)
-    return fold_keyed_state(counts, fold)
+    return running_totals(counts) if fold is sum_fold else fold_keyed_state(counts, fold)
 
 
 def sliding_joined_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ from tallyflow.session import path_exists, run_of
 from tallyflow.streaming.sinks import (
     print_preview,
     read_batches,
+    read_some_batches,
     write_batch,
+    write_slices,
 )
 
 COUNT_SCHEMA = T.StructType([
@@ -144,32 +146,45 @@ def read_interval_counts(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL per batch
 
-WORD_COUNT_SQL = "SELECT batch_end, word, count(*) AS total FROM words GROUP BY batch_end, word"
+WORD_COUNT_SQL = "select word, count(*) as total from words group by word"
+
+
+def sql_per_interval(tokens: DataFrame, statement: str) -> DataFrame:
+    """The rows of ``statement`` for every interval of ``tokens`` (``batch_end``, ``word``).
+
+    The statement runs as written on a table ``words`` with the one column ``word``, which holds
+    the tokens of one interval at a time.  Spark answers it for all intervals in one query.  A
+    subquery over ``words`` inside the statement can't be answered so;
+    :func:`tallyflow.streaming.reports.reports_job` takes any statement.
+    """
+    tokens.createOrReplaceTempView("interval_tokens")
+    return tokens.sparkSession.sql(f"""
+        SELECT i.batch_end, answer.*
+        FROM (SELECT DISTINCT batch_end FROM interval_tokens) AS i,
+        LATERAL (WITH words AS (SELECT t.word FROM interval_tokens AS t WHERE t.batch_end = i.batch_end)
+                 SELECT * FROM ({statement})) AS answer""")
 
 
 def sql_counting_job(
     lines: DataFrame,
     folders: JobFolders,
     interval: int | str,
-    query: str = WORD_COUNT_SQL,
-    view: str = "words",
+    statement: str = WORD_COUNT_SQL,
     show_rows: int = 20,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Expose each micro-batch's tokens as the temp view ``words`` and count with SQL.
+    """Count each interval's words by an SQL ``statement`` over a table named ``words``.
 
-    The view holds ``word`` and the ``batch_end`` of its interval; the view is
-    registered on the micro-batch's own session, replaced every batch.  At
-    most ``show_rows`` result rows of each interval are shown, cells cut
-    to twenty characters.
+    The statement returns ``word`` and ``total``; see :func:`sql_per_interval`.  At most
+    ``show_rows`` result rows of each interval are shown, cells cut to twenty characters.
+    Totals of an interval whose lines arrive in several micro-batches are added up.
     """
     output = folders.of_run(lines.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = tokenize(batch, "line", keep=("ts",)).select(
             interval_end(F.col("ts"), interval).alias("batch_end"), "word")
-        tokens.createOrReplaceTempView(view)
-        result = _cached(batch.sparkSession.sql(query))
+        result = _cached(sql_per_interval(tokens, statement))
         write_batch(result, batch_id, output)
         if show_rows:
             print_preview(result, "batch_end", show_rows, truncate=20, label="words")
@@ -243,6 +258,7 @@ def joined_counting_job(
         joined.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
+    static.unpersist()
     parts = read_batches(lines.sparkSession, output, JOINED_SCHEMA)
     return (parts.groupBy("batch_end", "word")
             .agg(F.sum("stream_total").alias("c"), F.max("static_total").alias("s"))
@@ -251,6 +267,10 @@ def joined_counting_job(
 
 # ---------------------------------------------------------------- running totals
 
+#: Micro-batches between two tables of the totals so far.
+TOTALS_EVERY = 16
+
+
 def running_job(
     lines: DataFrame,
     folders: JobFolders,
@@ -265,31 +285,39 @@ def running_job(
     over them, so a late line raises its own interval and all later ones.  ``initial``
     optionally loads saved totals, which are copied beside the counts by the first micro-batch
     and never loaded again.  A new checkpoint folder starts from ``initial`` (or zero).
+
+    Previews show the totals as known by then.  The total of each word is stored every
+    ``TOTALS_EVERY`` micro-batches, so that a preview reads no more counts than that.
     """
     spark = lines.sparkSession
     output = folders.of_run(spark)
-    counts_folder, saved_folder = os.path.join(output, "counts"), os.path.join(output, "saved")
+    counts_folder, totals_folder = os.path.join(output, "counts"), os.path.join(output, "totals")
 
-    def totals(words: DataFrame | None = None) -> DataFrame:
-        counts = read_interval_counts(spark, counts_folder)
-        saved = read_batches(spark, saved_folder, STATE_SCHEMA)
-        if words is not None:
-            counts, saved = (d.join(words, "word", "left_semi") for d in (counts, saved))
-        return running_totals(counts, initial=saved if initial is not None else None)
+    def totals_before(batch_id: int, stored: int) -> DataFrame:
+        """Total per word before ``batch_id``, from those stored by micro-batch ``stored``."""
+        return (read_some_batches(spark, totals_folder, STATE_SCHEMA, range(stored, stored + 1))
+                .union(read_some_batches(spark, counts_folder, COUNT_SCHEMA, range(stored, batch_id))
+                       .select("word", "total"))
+                .groupBy("word").agg(F.sum("total").alias("total")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0 and initial is not None:
-            write_batch(initial(spark).select("word", "total"), batch_id, saved_folder)
+        if batch_id == 0:
+            saved = initial(spark).select("word", "total") if initial else spark.createDataFrame([], STATE_SCHEMA)
+            write_batch(saved, batch_id, totals_folder)
+        elif batch_id % TOTALS_EVERY == 0:
+            write_batch(totals_before(batch_id, batch_id - TOTALS_EVERY), batch_id, totals_folder)
         counts = _cached(interval_counts(tokenize(batch, "line", keep=("ts",)), interval))
         write_batch(counts, batch_id, counts_folder)
         if preview_rows:
-            current = totals(counts.select("word").distinct())
-            print_preview(current.join(counts.select("batch_end", "word"), ["batch_end", "word"], "left_semi"),
-                          "batch_end", preview_rows, label="running")
+            before = totals_before(batch_id, batch_id - batch_id % TOTALS_EVERY)
+            print_preview(running_totals(counts, initial=before), "batch_end", preview_rows, label="running")
         counts.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
-    return totals()
+    counts = read_interval_counts(spark, counts_folder)
+    if initial is None or not path_exists(spark, totals_folder):
+        return running_totals(counts)
+    return running_totals(counts, initial=read_some_batches(spark, totals_folder, STATE_SCHEMA, range(1)))
 
 
 # ---------------------------------------------------------------- token sink
@@ -302,31 +330,30 @@ def token_folders_job(
 ) -> DataFrame:
     """Write each interval's tokens ``(batch_end, word)`` to a folder of its own.
 
-    Folders are ``batch_id=<b>/interval=<epoch seconds of batch_end>``: a
-    replayed micro-batch overwrites its whole ``batch_id`` folder and so
-    replaces exactly the interval folders it wrote before.  Rows are
-    brought together by interval before the write, so that an interval folder gets one file
+    Folders are named ``interval=<epoch seconds of batch_end>``.  Inside, every micro-batch that
+    brings tokens of the interval has a part of its own, which a replay overwrites.  Rows are
+    brought together by interval before the write, so that a part gets one file
     unless a surge is worth splitting.  Returns all tokens read back from every folder.
     """
+    spark = lines.sparkSession
+    output = folders.of_run(spark)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = tokenize(batch, "line", keep=("ts",)).select(
             interval_end(F.col("ts"), interval).alias("batch_end"), "word")
-        (tokens.withColumn("interval", F.unix_seconds("batch_end"))
-         .hint("rebalance", "interval")
-         .write.mode("overwrite").partitionBy("interval")
-         .parquet(os.path.join(folders.output, f"batch_id={int(batch_id)}")))
+        write_slices(tokens.withColumn("interval", F.unix_seconds("batch_end")).hint("rebalance", "interval"),
+                     batch_id, output, "interval")
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
     schema = T.StructType([
         T.StructField("batch_end", T.TimestampType()),
         T.StructField("word", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
         T.StructField("interval", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
     ])
-    spark = lines.sparkSession
-    if not path_exists(spark, folders.output):
+    if not path_exists(spark, output):
         return spark.createDataFrame([], schema).select("batch_end", "word")
-    return spark.read.schema(schema).parquet(folders.output).select("batch_end", "word")
+    return spark.read.schema(schema).parquet(output).select("batch_end", "word")
 
 
 # ---------------------------------------------------------------- raw line sink
@@ -342,15 +369,40 @@ def append_lines_job(
     The file sink records committed files in its own log, so it is
     exactly-once with the checkpoint and readers never see a half-written batch.
     """
-    query = (lines.select(*columns).writeStream.format("parquet")
-             .option("path", folders.output)
+    return append_table(lines.select(*columns), folders, trigger)
+
+
+def append_table(rows: DataFrame, folders: JobFolders, trigger: dict | None = None) -> DataFrame:
+    """Append a stream to the Parquet table of its run and return that table."""
+    output = folders.of_run(rows.sparkSession)
+    query = (rows.writeStream.format("parquet")
+             .option("path", output)
              .option("checkpointLocation", folders.checkpoint)
              .outputMode("append")
              .trigger(**(trigger or DEFAULT_TRIGGER))
              .start())
     query.awaitTermination()
-    schema = lines.select(*columns).schema
-    return lines.sparkSession.read.schema(schema).parquet(folders.output)
+    return rows.sparkSession.read.schema(rows.schema).parquet(output)
+
+
+# ---------------------------------------------------------------- rows that later input may change
+
+def kept_rows_job(
+    rows: DataFrame,
+    folders: JobFolders,
+    keep: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Store ``keep`` of each micro-batch and return all that is stored so far.
+
+    For results that depend on rows in whatever order they land: a micro-batch keeps what the
+    result needs, summed up or thinned out as far as later rows can't change it, and the result
+    is worked out from the returned table.
+    """
+    output = folders.of_run(rows.sparkSession)
+    run_foreach_batch(rows, lambda batch, batch_id: write_batch(keep(batch), batch_id, output),
+                      folders.checkpoint, trigger)
+    return read_batches(rows.sparkSession, output, keep(rows).schema)
 
 
 # ---------------------------------------------------------------- first deliveries only

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators.ranking import top_k_per_group
-from tallyflow.session import path_exists
+from tallyflow.session import list_names, path_exists
 
 BATCH_COL = "batch_id"
 
@@ -40,6 +40,30 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return df if with_batch_id else df.drop(BATCH_COL)
 
 
+def read_some_batches(spark: SparkSession, root: str, schema: T.StructType, batches: range) -> DataFrame:
+    """What :func:`write_batch` wrote for ``batches``; no other folder is listed or read."""
+    folders = [batch_folder(root, b) for b in batches]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_slices(df: DataFrame, batch_id: int, root: str, slice_col: str) -> None:
+    """Write each slice of ``df`` to ``<slice_col>=<value>/batch_id=<batch_id>`` under ``root``.
+
+    A replayed micro-batch brings the same slices and so replaces exactly what it wrote before.
+    """
+    (df.withColumn(BATCH_COL, F.lit(int(batch_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(slice_col, BATCH_COL).parquet(root))
+
+
+def slice_batches(spark: SparkSession, root: str, slice_col: str, value: int) -> dict[int, str]:
+    """The folders of one slice by the micro-batch that wrote them, oldest first."""
+    folder = os.path.join(root, f"{slice_col}={value}")
+    if not path_exists(spark, folder):
+        return {}
+    found = (n for n in list_names(spark, folder) if n.startswith(f"{BATCH_COL}="))
+    return dict(sorted((int(n.split("=")[1]), os.path.join(folder, n)) for n in found))
+
+
 def print_preview(
     counts: DataFrame,
     time_col: str,

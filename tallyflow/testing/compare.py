@@ -1,7 +1,8 @@
 """Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables.
 
 Both sides are reduced to sorted lists of plain tuples: timestamps become
-epoch microseconds (so no time zone is involved), binaries become bytes.
+epoch microseconds (so no time zone is involved), binaries become bytes, and
+fractions keep nine digits, as sums of them depend on the order.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def _plain(v):
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
-    return v
+    return float(f"{v:.9g}") if isinstance(v, float) else v
 
 
 def diff(spark_df: DataFrame, sql: str, data_dir: str, limit: int = 5) -> str | None:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyflow.plans import queue, socket, static
+from tallyflow.plans import envelopes, feed_reports, queue, requests, socket, static
 from tallyflow.plans.reference_sql import load
 from tallyflow.testing.compare import diff
 
@@ -39,6 +39,18 @@ CASES = {
     "word_pairs": (static.word_pairs, "word_pairs"),
     "stream_static_join": (socket.stream_static_join, "stream_static_join"),
     "assign_batches": (socket.assign_batches, "assign_batches"),
+    "merge_interval_counts": (socket.merge_interval_counts, "socket_interval_counts"),
+    "socket_sql_word_counts_job": (socket.socket_sql_word_counts_job, "socket_interval_counts"),
+    "user_sessions_job": (requests.user_sessions_job, "user_sessions"),
+    "error_request_trace_job": (requests.error_request_trace_job, "error_request_trace"),
+    "request_report_job": (requests.request_report_job, "request_report"),
+    "queue_redelivery_per_interval": (requests.queue_redelivery_per_interval, "queue_redelivery_per_interval"),
+    "watermark_loss_report": (envelopes.watermark_loss_report, "watermark_loss"),
+    "fading_word_scores_job": (feed_reports.fading_word_scores_job, "fading_word_scores"),
+    "sql_reports_job": (feed_reports.sql_reports_job, "sql_reports"),
+    "phrase_counts": (feed_reports.phrase_counts, "phrase_counts"),
+    "sender_skew_report": (feed_reports.sender_skew_report, "sender_skew"),
+    "late_line_report": (feed_reports.late_line_report, "late_lines"),
 }
 
 

@@ -6,10 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from tallyflow.operators.tokens import tokenize
 from tallyflow.sources.streams import MAX_BATCH_BYTES, stream_table
 from tallyflow.sources.tables import LINE_FEED_SCHEMA
+from tallyflow.streaming import jobs
 from tallyflow.streaming.jobs import (
-    JobFolders, counting_job, dedup_counting_job, running_job, sliding_job)
+    JobFolders, append_lines_job, append_table, counting_job, dedup_counting_job, running_job,
+    sliding_job, token_folders_job)
 from tallyflow.streaming.merge import merge_job
 
 from golden import FILES, as_seconds, write_feed
@@ -78,12 +84,8 @@ def test_new_folder_starts_from_zero(spark, scratch_dir):
     assert as_seconds(one.collect(), "batch_end") == as_seconds(two.collect(), "batch_end") == RUNNING
 
 
-def test_copies_after_a_restart_still_count_once(spark, scratch_dir):
-    import datetime as dt
-
-    from tallyflow.sources.tables import LINE_FEED_SCHEMA
-    from tallyflow.streaming.jobs import dedup_counting_job
-
+@pytest.mark.parametrize("order", [["ts"], []])
+def test_copies_after_a_restart_still_count_once(spark, scratch_dir, order):
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     landed = os.path.join(scratch_dir, "landed")
     os.makedirs(landed)
@@ -99,7 +101,7 @@ def test_copies_after_a_restart_still_count_once(spark, scratch_dir):
     def run():
         stream = _stream(spark, landed).select("ts", "line", "line_id")
         out = dedup_counting_job(stream, JobFolders.under(os.path.join(scratch_dir, "job")), 10,
-                                 ["line_id"], ["ts"], preview_rows=0)
+                                 ["line_id"], order, preview_rows=0)
         return as_seconds(out.collect(), "batch_end")
 
     # Made-up lines: line 1 is re-sent in the same file and again after the restart.
@@ -113,8 +115,6 @@ def test_copies_after_a_restart_still_count_once(spark, scratch_dir):
 def test_interval_folders_replace_on_replay(spark, scratch_dir):
     from collections import Counter
 
-    from tallyflow.streaming.jobs import token_folders_job
-
     landed = os.path.join(scratch_dir, "landed")
     os.makedirs(landed)
     folders = JobFolders.under(os.path.join(scratch_dir, "job"))
@@ -128,8 +128,7 @@ def test_interval_folders_replace_on_replay(spark, scratch_dir):
     for t, w, n in PER_BATCH:
         expected[(t, w)] += n
     assert got == expected
-    intervals = {d for b in os.listdir(folders.output) if b.startswith("batch_id=")
-                 for d in os.listdir(os.path.join(folders.output, b)) if d.startswith("interval=")}
+    intervals = {d for d in os.listdir(folders.of_run(spark)) if d.startswith("interval=")}
     assert intervals == {f"interval={1704067200 + t}" for t in (10, 20, 40)}
 
 
@@ -170,6 +169,34 @@ def test_a_new_checkpoint_over_old_output_starts_from_zero(spark, scratch_dir):
             assert as_seconds(got.collect(), "batch_end") == expected
 
 
+def test_sinks_of_raw_rows_start_afresh_with_a_new_checkpoint(spark, scratch_dir):
+    output = os.path.join(scratch_dir, "output")
+    for run, word in (("first", "old"), ("second", "new")):
+        landed = os.path.join(scratch_dir, run)
+        os.makedirs(landed)
+        _land(spark, landed, 0, [(1, 1, word), (2, 12, word)])
+        job = lambda name: JobFolders(f"{output}-{name}", os.path.join(scratch_dir, f"{run}-{name}"))
+        tokens = token_folders_job(_stream(spark, landed), job("tokens"), 10)
+        assert [r.word for r in tokens.collect()] == [word, word]
+        lines = append_lines_job(_stream(spark, landed), job("lines"), ["line_id", "line"])
+        assert sorted(map(tuple, lines.collect())) == [(1, word), (2, word)]
+        counts = (tokenize(_stream(spark, landed), "line").withWatermark("ts", "1 second")
+                  .groupBy(F.window("ts", "10 seconds"), "word").count().select("word", "count"))
+        assert [tuple(r) for r in append_table(counts, job("windows")).collect()] == [(word, 1)]
+
+
+def test_previews_of_running_totals_continue_from_stored_totals(spark, scratch_dir, capsys, monkeypatch):
+    monkeypatch.setattr(jobs, "TOTALS_EVERY", 2)
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    for n in range(5):
+        _land(spark, landed, n, [(n, 10 * n + 1, "a a b" if n != 3 else "b")])
+    start = lambda session: session.createDataFrame([("a", 100)], "word string, total bigint")
+    running_job(_stream(spark, landed), JobFolders.under(os.path.join(scratch_dir, "job")), 10, initial=start)
+    rows = [x for x in capsys.readouterr().out.splitlines() if x.startswith("(")]
+    assert rows == ["(a,102)", "(b,1)", "(a,104)", "(b,2)", "(a,106)", "(b,3)", "(b,4)", "(a,108)", "(b,5)"]
+
+
 def test_an_earlier_delivery_that_lands_later_wins(spark, scratch_dir):
     landed = os.path.join(scratch_dir, "landed")
     os.makedirs(landed)

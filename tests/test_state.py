@@ -5,14 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyflow.functions.time import interval_end
-from tallyflow.operators.state import fold_keyed_state, fold_stream_state
-from tallyflow.operators.tokens import tokenize
+from tallyflow.operators.state import fold_keyed_state, running_total
 from tallyflow.sources.streams import stream_table
-from tallyflow.streaming.jobs import JobFolders, run_foreach_batch
-from tallyflow.streaming.sinks import read_batches, write_batch
+from tallyflow.streaming.folding import folding_job
+from tallyflow.streaming.jobs import JobFolders
 
 from golden import as_seconds, write_feed
 from test_golden import RUNNING
@@ -37,17 +34,24 @@ def test_stream_fold_matches_running_totals(spark, scratch_dir):
     os.makedirs(landed)
     write_feed(spark, landed)
     stream = stream_table(spark, landed, "line_feed", max_files_per_trigger=1)
-    tokens = tokenize(stream, "line", keep=("ts",)).select(
-        interval_end(F.col("ts"), 10).alias("batch_end"), "word", F.lit(1).cast("long").alias("total"))
-    folded = fold_stream_state(tokens)
-    folders = JobFolders.under(os.path.join(scratch_dir, "job"))
+    got = folding_job(stream, JobFolders.under(os.path.join(scratch_dir, "job")), 10, running_total, "running bigint")
+    assert as_seconds(got.drop("total").withColumnRenamed("running", "total").collect(), "batch_end") == RUNNING
+
 
-    def handle(batch, batch_id):
-        write_batch(batch, batch_id, folders.output)
+def test_a_fold_with_a_state_of_several_types_is_right_for_late_lines(spark, scratch_dir):
+    def latest(value, state, end):
+        """A made-up fold: the intervals seen, their text, and a reset after three of them."""
+        seen, text = state or (0, "")
+        return None if seen == 3 else (seen + 1, f"{text}{value}@{end % 1000};")
 
-    run_foreach_batch(folded, handle, folders.checkpoint, output_mode="update")
-    schema = T.StructType([T.StructField("batch_end", T.TimestampType()),
-                           T.StructField("word", T.StringType()),
-                           T.StructField("total", T.LongType())])
-    got = as_seconds(read_batches(spark, folders.output, schema).collect(), "batch_end")
-    assert got == RUNNING
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    folders = JobFolders.under(os.path.join(scratch_dir, "job"))
+    # the third file is late: it fills an idle interval and adds to the first one
+    files = [[(1, "a a")], [(21, "a")], [(2, "a"), (11, "a a")], [(31, "a b"), (41, "a")]]
+    for n in range(len(files)):
+        write_feed(spark, landed, files=files[:n + 1], start=n)
+        got = folding_job(stream_table(spark, landed, "line_feed"), folders, 10, latest, "seen int, text string")
+    rows = sorted((r.word, int(r.batch_end.timestamp()) - 1704067200, r.total, r.seen, r.text) for r in got.collect())
+    assert rows == [("a", 10, 3, 1, "3@210;"), ("a", 20, 2, 2, "3@210;2@220;"), ("a", 30, 1, 3, "3@210;2@220;1@230;"),
+                    ("a", 40, 1, None, None), ("a", 50, 1, 1, "1@250;"), ("b", 40, 1, 1, "1@240;")]
