@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.columns import written
+from tallyflow.llm.columns import Scratch
 
 
 def _large_stars(links: DataFrame) -> DataFrame:
@@ -27,9 +27,11 @@ def components(links: DataFrame) -> DataFrame:
     """``(a, b)`` links between BIGINT nodes as ``(node, component)``; a component is named by
     its smallest node.  Nodes without a link to another have no row."""
     links = links.toDF("a", "b")
-    before = None
+    before, scratch = None, Scratch()
     while True:
-        links = written(_small_stars(_large_stars(links)).filter("a != b").distinct(), "components")
+        last, links = links, scratch.written(
+            _small_stars(_large_stars(links)).filter("a != b").distinct(), "components")
+        scratch.drop(last)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

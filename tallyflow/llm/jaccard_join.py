@@ -26,12 +26,13 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.python import ship_by_value
-from tallyflow.llm.columns import written
+from tallyflow.llm.columns import Scratch, written
 from tallyflow.llm.components import components
 from tallyflow.llm.repeats import (
     LEVEL_CELLS, cells, count_pages, frequency_levels, passes, repeated_filter)
@@ -48,13 +49,14 @@ STAR_ROUNDS = 2
 BITS = [f"bits{i:02}" for i in range(16)]
 
 
-def shingle_sets(text: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each row."""
+def shingle_sets(text: pa.Array, hasher: WordHasher) -> Iterator[list[np.ndarray]]:
+    """The sorted distinct shingle hashes of each row, for one run of rows after the other."""
     for texts in slices(text):
-        words = hasher.index(texts)
+        words, sets = hasher.index(texts), []
         for a, b in zip(words.first, words.first[1:]):
             own = words.hashes[a:b]
-            yield np.unique(window_hashes(own, min(SHINGLE_WORDS, len(own)))) if len(own) else own
+            sets.append(np.unique(window_hashes(own, min(SHINGLE_WORDS, len(own)))) if len(own) else own)
+        yield sets
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -122,7 +124,7 @@ def _members(docs: DataFrame) -> DataFrame:
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
         for batch in batches:
-            sets = [(len(s), set_id(s)) for s in shingle_sets(batch["text"], hasher)]
+            sets = [(len(s), set_id(s)) for run in shingle_sets(batch["text"], hasher) for s in run]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()),
                  pa.array([i for _, i in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
@@ -136,8 +138,7 @@ def _levels(docs: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(fold_case=True), np.zeros(LEVEL_CELLS, dtype=np.int64)
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], hasher))
-            if sets:
+            for sets in shingle_sets(batch["text"], hasher):
                 np.add.at(counts, cells(np.concatenate(sets)), 1)
         yield count_pages(counts)
 
@@ -149,9 +150,9 @@ def _offers(docs: DataFrame, levels: np.ndarray, repeated: np.ndarray | None = N
     other sets may offer too, as ``(key, set_id, size)``."""
     def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
-        for batch in batches:
+        for sets in (run for batch in batches for run in shingle_sets(batch["text"], hasher)):
             keys, names, sizes = [], [], []
-            for shingles in shingle_sets(batch["text"], hasher):
+            for shingles in sets:
                 name = set_id(shingles)
                 if not len(shingles) or name in seen:
                     continue
@@ -175,9 +176,9 @@ def _sets_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     """``(set_id, shingles)`` and the bit sketch of the sets that pass ``wanted``, once each."""
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
-        for batch in batches:
+        for run in (run for batch in batches for run in shingle_sets(batch["text"], hasher)):
             names, sets = [], []
-            for shingles in shingle_sets(batch["text"], hasher):
+            for shingles in run:
                 name = set_id(shingles)
                 if name not in seen and passes(wanted, np.array([name], np.int64).view(np.uint64))[0]:
                     seen.add(name)
@@ -245,15 +246,31 @@ def _candidates(offers: DataFrame, sets: DataFrame, labels: DataFrame | None,
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
+def _one_of_each(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose set another row has too; of every set a row stays."""
+    first = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    name = F.xxhash64("doc_id")
+    named = first.select(name.alias("name"))
+    wanted = repeated_filter(named.unionAll(named))
+
+    def stays(names: pd.Series) -> pd.Series:
+        return pd.Series(passes(wanted, names.to_numpy().view(np.uint64)))
+
+    return docs.filter(F.pandas_udf(stays, "boolean")(name))
+
+
 def linked_sets(docs: DataFrame) -> DataFrame | None:
     """``(node, component)`` of all sets that are linked to another set."""
+    scratch = Scratch()
     levels = _levels(docs)
     repeated = repeated_filter(_offers(docs, levels))
-    offers = written(_offers(docs, levels, repeated), "shared-parts")
-    several = offers.groupBy("key").agg(F.count_distinct("set_id").alias("n")).filter("n > 1")
-    offers = offers.distinct().join(several, "key")
-    weight = offers.groupBy("set_id").agg(F.sum("n").alias("weight"))
-    offers = written(offers.drop("n").join(weight, "set_id"), "shared-parts")
+    offered = scratch.written(_offers(docs, levels, repeated), "shared-parts")
+    several = offered.groupBy("key").agg(F.count_distinct("set_id").alias("n")).filter("n > 1")
+    shared = scratch.written(offered.distinct().join(several, "key"), "shared-parts")
+    scratch.drop(offered)
+    weight = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    offers = written(shared.drop("n").join(weight, "set_id"), "shared-parts")
+    scratch.drop(shared)
     wanted = offers.select("set_id").distinct()
     sets = written(_sets_of(docs, repeated_filter(wanted.union(wanted))), "shingle-sets")
     labels = links = tested = None
@@ -279,7 +296,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     members = written(_members(docs), "shingle-counts")
-    labels = linked_sets(docs)
+    labels = linked_sets(_one_of_each(docs, members))
     sets = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     if labels is None:
         named = sets.select("set_id", F.col("first").alias("component_id"))
