@@ -68,6 +68,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made with :func:`new_job_dir` in this run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside folder ``path``."""
     hpath, fs = _hadoop_path(spark, path)
