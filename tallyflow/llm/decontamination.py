@@ -6,8 +6,9 @@ in some item.  Once that length reaches a full window, the words of the window a
 the state names the items that contain it.
 
 The test items are the only data sent to all tasks.  They are split into blocks of a bounded
-number of words, each with an automaton of its own, and the documents pass through one block
-after another, so the memory of a task does not depend on the size of the benchmark.
+number of characters, each with an automaton of its own.  The documents pass through one block
+after another and are stored in between, so a task never holds more than one automaton, however
+large the benchmark is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.python import ship_by_value
+from tallyflow.llm.columns import written
 from tallyflow.llm.text_batches import WordHasher, slices
 
 ship_by_value(sys.modules[__name__])
@@ -35,8 +37,8 @@ MIN_HIT_PERCENT = 5
 #: Stands where a passage was cut out.  It counts as a word, so that the words on both sides
 #: don't form a new passage.
 GAP = "…"
-#: Characters of test items in one automaton.
-BLOCK_CHARS = 20_000_000
+#: Characters of test items in one automaton, which takes about 90 bytes for each.
+BLOCK_CHARS = 2_000_000
 
 HITS = "struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,spans:array<struct<start:int,stop:int>>>"
 
@@ -147,7 +149,7 @@ def _known_runs(known: np.ndarray, first: np.ndarray, shortest: int) -> Iterator
 
 def _item_blocks(items: DataFrame) -> list[list[tuple[str, str]]]:
     """Item texts in blocks of about BLOCK_CHARS characters, each fetched when needed."""
-    sized = items.select(F.col("item_id").cast("string").alias("name"),
+    sized = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
                          F.coalesce("text", F.lit("")).alias("text")).distinct()
     block = F.floor(F.sum(F.length("text")).over(
         Window.orderBy("name", "text").rowsBetween(Window.unboundedPreceding, -1)) / BLOCK_CHARS)
@@ -166,11 +168,14 @@ def mark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: s
 
     ``docs`` needs ``text``; its other columns pass through, except one named ``column``,
     which is replaced.  ``items`` needs ``item_id`` and ``text``.  An item shorter than
-    ``window`` words counts as one window; null and empty texts have no words.
+    ``window`` words counts as one window; null and empty texts have no words.  Items without an
+    id, and items that share one, count as one item; the id of the former is empty.  Repeated
+    documents are marked alike.
     """
     docs = docs.drop(column)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     for number, block in enumerate(_item_blocks(items)):
+        docs = docs if number == 0 else written(docs, "partly-marked")
         docs = docs.mapInArrow(_marker(block, window, column, number > 0), f"{schema}, `{column}` {HITS}")
     return docs
 

@@ -4,13 +4,17 @@ Each text is reduced to a few counts.  Texts that are too short or repeat themse
 once.  The others are compared with their own language and source: a minimum-covariance-
 determinant estimate finds the centre and spread of the most ordinary three quarters of the
 group, and a document is rejected when its Mahalanobis distance from that centre is beyond
-what ordinary documents reach.  Everything is built from SQL functions and grouped sums; the
+what ordinary documents reach.  The estimate starts from several centres and spreads and keeps
+the end with the least determinant.  The fewer documents a group has, the more its estimate
+leans on that of all documents.  Everything is built from SQL functions and grouped sums; the
 texts are read once.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +34,8 @@ WINDOW = 8
 CORE_SHARE = 0.75
 CORE_FACTOR = 1.5
 REFINEMENTS = 3
-#: Groups with fewer usable rows are judged together.
-MIN_GROUP_ROWS = 100
+#: The estimate of all rows weighs as much as this many rows of a group.
+COMMON_ROWS = 100
 #: One in a million of normally distributed rows is further out (chi-square, four statistics).
 MAX_DISTANCE = 33.4
 #: Least standard deviation of each statistic, so that constant ones don't reject at a touch.
@@ -93,42 +97,55 @@ def _statistics() -> dict[str, Column]:
             "repeated_lines": share("n_dup_lines")}
 
 
-def _shape(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of each group."""
-    names = list(STATISTICS)
-    moments = [F.avg(a).alias(f"m{i}") for i, a in enumerate(names)]
-    moments += [F.covar_pop(names[i], names[j]).alias(f"c{i}{j}")
-                for i in range(len(names)) for j in range(i + 1)]
-    shape = rows.groupBy("group").agg(*moments)
-    for i, name in enumerate(names):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") * CORE_FACTOR
-            for k in range(j):
-                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            shape = shape.withColumn(f"l{i}{j}", rest / F.col(f"l{j}{j}") if i > j else F.sqrt(
-                F.greatest(rest, F.lit(0.0)) + STATISTICS[name] ** 2))
-    return shape.select("group", *(c for c in shape.columns if c[0] in "ml"))
-
-
-def _distance(shape: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` with their squared Mahalanobis distance from the centre of their group."""
+NAMES = list(STATISTICS)
+PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+#: Columns of an estimate: the centre and the covariance.
+CENTRE, SPREAD = [f"m{i}" for i in range(len(NAMES))], [f"c{i}{j}" for i, j in PAIRS]
+#: The group of all rows.
+EVERYONE = "everyone"
+
+
+def _moments() -> list[Column]:
+    return [F.avg(n).alias(m) for n, m in zip(NAMES, CENTRE)] + [
+        (F.covar_pop(NAMES[i], NAMES[j]) * CORE_FACTOR).alias(f"c{i}{j}") for i, j in PAIRS]
+
+
+def _factored(shape: DataFrame) -> DataFrame:
+    """``shape`` with the Cholesky factor ``l..`` of its covariance, no statistic being narrower
+    than its least deviation."""
+    for i, j in PAIRS:
+        rest = F.col(f"c{i}{j}")
+        for k in range(j):
+            rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+        shape = shape.withColumn(f"l{i}{j}", rest / F.col(f"l{j}{j}") if i > j else F.sqrt(
+            F.greatest(rest, F.lit(0.0)) + STATISTICS[NAMES[i]] ** 2))
+    return shape
+
+
+def _distance() -> Column:
+    """The squared Mahalanobis distance of a row from the centre joined to it."""
     scaled: list[Column] = []
-    for i, name in enumerate(STATISTICS):
+    for i, name in enumerate(NAMES):
         rest = F.col(name) - F.col(f"m{i}")
         for k, y in enumerate(scaled):
             rest = rest - F.col(f"l{i}{k}") * y
         scaled.append(rest / F.col(f"l{i}{i}"))
-    total = scaled[0] * scaled[0]
-    for y in scaled[1:]:
-        total = total + y * y
-    return rows.join(shape, "group", "left").select(*rows.columns, total.alias("distance"))
+    return reduce(add, (y * y for y in scaled))
 
 
-def _core(rows: DataFrame) -> DataFrame:
-    """The share of each group with the least distance."""
-    limits = rows.groupBy("group").agg(
-        F.percentile_approx("distance", CORE_SHARE, 10000).alias("limit"))
-    return rows.join(limits, "group").filter(F.col("distance") <= F.col("limit"))
+def _starts(rows: DataFrame) -> DataFrame:
+    """Where the estimate of each group starts: the medians with the least deviations, the medians
+    with the spread of the middle half, and the plain moments."""
+    medians = [F.percentile_approx(n, 0.5, 10000).alias(f"q{i}") for i, n in enumerate(NAMES)]
+    halves = [((F.percentile_approx(n, 0.75, 10000) - F.percentile_approx(n, 0.25, 10000)) / 1.349).alias(f"h{i}")
+              for i, n in enumerate(NAMES)]
+    known = rows.groupBy("group").agg(*medians, *halves, *_moments())
+    middle = [F.col(f"q{i}").alias(m) for i, m in enumerate(CENTRE)]
+    diagonal = lambda value: [(value(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS]
+    shapes = [middle + diagonal(lambda i: F.lit(0.0)), middle + diagonal(lambda i: F.col(f"h{i}") ** 2),
+              [F.col(c) for c in CENTRE + SPREAD]]
+    return known.select("group", F.posexplode(F.array(*(F.struct(*s) for s in shapes))).alias("start", "s")).select(
+        "group", "start", "s.*")
 
 
 def _counted(docs: DataFrame, keep: Column) -> DataFrame:
@@ -137,34 +154,43 @@ def _counted(docs: DataFrame, keep: Column) -> DataFrame:
                        text_counts(F.col("text")).alias("c")).select("own_group", "c.*", docs.select(keep).columns[0])
 
 
-def _prepared(counted: DataFrame, large: DataFrame) -> DataFrame:
+def _prepared(counted: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (counted.withColumn("base_failed", failed).join(large, "own_group", "left")
-            .withColumn("group", F.coalesce("group", F.lit("others")))
-            .withColumns(_statistics()).drop("own_group"))
-
-
-def _fit(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The groups that are large enough to stand alone, and the shape of every group."""
-    long = F.col("n_words") >= MIN_WORDS
-    large = written(counted.filter(long).groupBy("own_group").count()
-                    .filter(F.col("count") >= MIN_GROUP_ROWS)
-                    .select("own_group", F.col("own_group").alias("group")), "quality-groups")
-    usable = _prepared(counted, large).filter(~F.col("base_failed"))
-    medians = usable.groupBy("group").agg(
-        *(F.percentile_approx(n, 0.5).alias(f"m{i}") for i, n in enumerate(STATISTICS)))
-    shape = medians.select("*", *(
-        F.lit(STATISTICS[n] if i == j else 0.0).alias(f"l{i}{j}")
-        for i, n in enumerate(STATISTICS) for j in range(i + 1)))
-    for _ in range(REFINEMENTS):
-        shape = written(_shape(_core(_distance(shape, usable))), "quality-shape")
-    return large, shape
+    return counted.withColumn("base_failed", failed).withColumnRenamed("own_group", "group").withColumns(_statistics())
+
 
+def _fit(counted: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor for every group.
 
-def _judged(counted: DataFrame, large: DataFrame, shape: DataFrame) -> DataFrame:
+    The estimates of all starts are refined together.  They are written after each step: tables
+    of one row per group and start, which Spark broadcasts by their size, so that a large group
+    never has to come together in one task.
+    """
+    usable = _prepared(counted).filter(~F.col("base_failed")).select("group", *NAMES)
+    rows = usable.withColumn("group", F.explode(F.array("group", F.lit(EVERYONE))))
+    shape = written(_factored(_starts(rows)), "quality-shape")
+    for _ in range(REFINEMENTS):
+        placed = rows.join(shape, "group").select("group", "start", *NAMES, _distance().alias("distance"))
+        limits = written(placed.groupBy("group", "start").agg(
+            F.percentile_approx("distance", CORE_SHARE, 10000).alias("limit"), F.count("*").alias("n")), "quality-limits")
+        core = placed.join(limits, ["group", "start"]).filter(F.col("distance") <= F.col("limit"))
+        shape = written(_factored(core.groupBy("group", "start").agg(F.first("n").alias("n"), *_moments())), "quality-shape")
+    size = reduce(add, (F.log(f"l{i}{i}") for i in range(len(NAMES))))
+    best = shape.groupBy("group").agg(F.min_by(F.struct("n", *CENTRE, *SPREAD), F.struct(size, "start")).alias("s"))
+    best = written(best.select("group", "s.*"), "quality-shape")
+    common = best.filter(F.col("group") == EVERYONE).first()
+    if common is None:
+        return _factored(best)
+    leaning = [((F.col("n") * F.col(c) + COMMON_ROWS * common[c]) / (F.col("n") + COMMON_ROWS)).alias(c)
+               for c in CENTRE + SPREAD]
+    return written(_factored(best.select("group", *leaning)), "quality-shape")
+
+
+def _judged(counted: DataFrame, shape: DataFrame) -> DataFrame:
+    rows = _prepared(counted)
     ordinary = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return _distance(shape, _prepared(counted, large)).withColumn(
+    return rows.join(shape, "group", "left").select(*rows.columns, _distance().alias("distance")).withColumn(
         "kept", ~F.col("base_failed") & ordinary)
 
 
@@ -176,17 +202,20 @@ def judge(docs: DataFrame) -> DataFrame:
     Repeated rows are judged alike; other columns are ignored.
     """
     counted = written(_counted(docs, F.col("doc_id")), "quality-counts")
-    return _judged(counted, *_fit(counted)).select(
+    return _judged(counted, _fit(counted)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "distance")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns.  Counts are worked out anew for
-    the verdict, which costs less than moving the texts to a join."""
+    """The rows of ``docs`` that pass, with all their columns.
+
+    Null and empty texts don't pass; repeated rows pass or go together.  Counts are worked out
+    anew for the verdict, which costs less than moving the texts to a join.
+    """
     fitted = _fit(written(_counted(docs, F.col("doc_id")), "quality-counts"))
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    return _judged(_counted(docs, whole), *fitted).filter("kept").select("row.*")
+    return _judged(_counted(docs, whole), fitted).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

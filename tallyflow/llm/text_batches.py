@@ -7,6 +7,7 @@ one Python object per word.  Null texts have no words.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -91,6 +92,9 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 20
+#: Words of more bytes get a cryptographic hash: powers modulo 2^64 confuse some that are long
+#: and made of two alternating patterns.
+_LONG_WORD = 256
 
 
 class WordHasher:
@@ -99,7 +103,8 @@ class WordHasher:
     def __init__(self, separator_chars: bytes = WHITE_SPACE, fold_case: bool = False):
         self.ends_word = separators(separator_chars)
         codes = mix(np.arange(1, 257, dtype=np.uint64))
-        self.codes = codes[_upper_to_lower()] if fold_case else codes
+        self.folded = _upper_to_lower() if fold_case else np.arange(256, dtype=np.uint8)
+        self.codes = codes[self.folded]
         self.power = _powers(_BASE, _BLOCK + 1)
         self.inverse = _powers(pow(_BASE, -1, 1 << 64), _BLOCK + 1)
 
@@ -120,33 +125,26 @@ class WordHasher:
         while at < len(starts):
             origin = starts[at]
             stop = max(int(np.searchsorted(ends, origin + _BLOCK, side="right")), at + 1)
-            if ends[stop - 1] - origin > _BLOCK:
-                out[at] = self._long_word(data[origin:ends[at]])
-            else:
+            if ends[stop - 1] - origin <= _BLOCK:
                 codes = self.codes[data[origin:ends[stop - 1]]]
                 sums = np.zeros(len(codes) + 1, dtype=np.uint64)
                 np.cumsum(codes * self.power[:len(codes)], out=sums[1:])
                 s, e = starts[at:stop] - origin, ends[at:stop] - origin
                 out[at:stop] = (sums[e] - sums[s]) * self.inverse[s]
             at = stop
+        for at in np.flatnonzero(ends - starts > _LONG_WORD):
+            word = self.folded[data[starts[at]:ends[at]]].tobytes()
+            out[at] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return mix(out + (ends - starts).astype(np.uint64))
 
-    def _long_word(self, data: np.ndarray) -> np.uint64:
-        total, scale = 0, 1
-        for at in range(0, len(data), _BLOCK):
-            codes = self.codes[data[at:at + _BLOCK]]
-            part = int((codes * self.power[:len(codes)]).sum(dtype=np.uint64))
-            total = (total + part * scale) % (1 << 64)
-            scale = scale * int(self.power[_BLOCK]) % (1 << 64)
-        return np.uint64(total)
 
-
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive words, by its first word."""
+def window_hashes(words: np.ndarray, length: int, factor: int = 0xD1342543DE82EF95) -> np.ndarray:
+    """Hash of every run of ``length`` consecutive words, by its first word.  Another odd
+    ``factor`` gives an independent hash."""
     count = len(words) - length + 1
     if count <= 0:
         return np.zeros(0, dtype=np.uint64)
-    factors = _powers(0xD1342543DE82EF95, length)
+    factors = _powers(factor, length)
     out = np.zeros(count, dtype=np.uint64)
     for i in range(length):
         out += words[i:i + count] * factors[i]

@@ -17,7 +17,7 @@ def plain(text, items, window=13):
             for i in range(len(words) - n + 1):
                 if words[i:i + n] == w[k:k + n]:
                     hit.update(range(i, i + n))
-                    names.add(str(name))
+                    names.add("" if name is None else str(name))
     digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
     return len(words), len(hit), len(names), digest, bool(hit) and 20 * len(hit) >= len(words)
 
@@ -26,7 +26,8 @@ def test_hits_equal_brute_force(spark, monkeypatch):
     rng = random.Random(5)
     some = lambda n, k=4: " ".join(rng.choices(["Ab", "cé", "d4", "e", "f", "g"][:k], k=n))
     items = [(i, some(rng.randint(11, 30), 6)) for i in range(12)]
-    items += [(20, None), (21, ""), (22, "rare word"), (23, items[0][1]), (24, "e, F; g-ab rare"), (25, some(20, 2))]
+    items += [(20, None), (21, ""), (22, "rare word"), (23, items[0][1]), (24, "e, F; g-ab rare"), (25, some(20, 2)),
+              (None, "rare word"), (None, items[1][1]), (3, items[4][1]), items[5]]
     texts = [None, "", "...", "x rare, WORD x", "rare word", items[0][1].upper() + " end"]
     texts += [some(5, 6) + " zz " + items[i % 12][1][9:] + "\n" + some(40, 6) for i in range(20)]
     texts += [some(200, 2), "word " * 500 + items[3][1]]
