@@ -26,7 +26,6 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,24 +132,38 @@ def _members(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(named, f"doc_id {id_type}, n_shingles bigint, set_id bigint")
 
 
-def _levels(docs: DataFrame) -> np.ndarray:
+class _OneOfEach:
+    """Passes over most rows whose set another row has too; of every set a row stays."""
+
+    def __init__(self, members: DataFrame):
+        first = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        name = first.select(F.xxhash64("doc_id"))
+        self.wanted = repeated_filter(name.unionAll(name))
+
+    def sets(self, batches: Iterator[pa.RecordBatch], hasher: WordHasher) -> Iterator[list[np.ndarray]]:
+        """The shingles of the rows that stay, from ``text`` and the hash ``name`` of each id."""
+        for batch in batches:
+            stays = passes(self.wanted, batch["name"].to_numpy().view(np.uint64))
+            yield from shingle_sets(batch["text"].filter(pa.array(stays)), hasher)
+
+
+def _levels(docs: DataFrame, one: _OneOfEach) -> np.ndarray:
     """How frequent shingles are, over all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(fold_case=True), np.zeros(LEVEL_CELLS, dtype=np.int64)
-        for batch in batches:
-            for sets in shingle_sets(batch["text"], hasher):
-                np.add.at(counts, cells(np.concatenate(sets)), 1)
+        for sets in one.sets(batches, hasher):
+            np.add.at(counts, cells(np.concatenate(sets)), 1)
         yield count_pages(counts)
 
-    return frequency_levels(docs.select("text").mapInArrow(counted, "page int, content binary"))
+    return frequency_levels(docs.mapInArrow(counted, "page int, content binary"))
 
 
-def _offers(docs: DataFrame, levels: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
+def _offers(docs: DataFrame, one: _OneOfEach, levels: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
     """The parts that the distinct sets of each task offer; with ``repeated``, only those that
     other sets may offer too, as ``(key, set_id, size)``."""
     def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
-        for sets in (run for batch in batches for run in shingle_sets(batch["text"], hasher)):
+        for sets in one.sets(batches, hasher):
             keys, names, sizes = [], [], []
             for shingles in sets:
                 name = set_id(shingles)
@@ -168,15 +181,15 @@ def _offers(docs: DataFrame, levels: np.ndarray, repeated: np.ndarray | None = N
                 yield pa.RecordBatch.from_arrays(
                     [_ids(keys), _ids(names), _ids(sizes)], ["key", "set_id", "size"])
 
-    return docs.select("text").mapInArrow(
+    return docs.mapInArrow(
         offered, "key bigint" + ("" if repeated is None else ", set_id bigint, size bigint"))
 
 
-def _sets_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+def _sets_of(docs: DataFrame, one: _OneOfEach, wanted: np.ndarray) -> DataFrame:
     """``(set_id, shingles)`` and the bit sketch of the sets that pass ``wanted``, once each."""
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
-        for run in (run for batch in batches for run in shingle_sets(batch["text"], hasher)):
+        for run in one.sets(batches, hasher):
             names, sets = [], []
             for shingles in run:
                 name = set_id(shingles)
@@ -192,7 +205,7 @@ def _sets_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 ["set_id", "shingles", *BITS])
 
     columns = ["set_id bigint", "shingles array<bigint>", *(f"{b} bigint" for b in BITS)]
-    return docs.select("text").mapInArrow(picked, ", ".join(columns)).dropDuplicates(["set_id"])
+    return docs.mapInArrow(picked, ", ".join(columns)).dropDuplicates(["set_id"])
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -246,25 +259,13 @@ def _candidates(offers: DataFrame, sets: DataFrame, labels: DataFrame | None,
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
-def _one_of_each(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose set another row has too; of every set a row stays."""
-    first = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    name = F.xxhash64("doc_id")
-    named = first.select(name.alias("name"))
-    wanted = repeated_filter(named.unionAll(named))
-
-    def stays(names: pd.Series) -> pd.Series:
-        return pd.Series(passes(wanted, names.to_numpy().view(np.uint64)))
-
-    return docs.filter(F.pandas_udf(stays, "boolean")(name))
-
-
-def linked_sets(docs: DataFrame) -> DataFrame | None:
+def linked_sets(docs: DataFrame, members: DataFrame) -> DataFrame | None:
     """``(node, component)`` of all sets that are linked to another set."""
-    scratch = Scratch()
-    levels = _levels(docs)
-    repeated = repeated_filter(_offers(docs, levels))
-    offered = scratch.written(_offers(docs, levels, repeated), "shared-parts")
+    scratch, one = Scratch(), _OneOfEach(members)
+    docs = docs.select("text", F.xxhash64("doc_id").alias("name"))
+    levels = _levels(docs, one)
+    repeated = repeated_filter(_offers(docs, one, levels))
+    offered = scratch.written(_offers(docs, one, levels, repeated), "shared-parts")
     several = offered.groupBy("key").agg(F.count_distinct("set_id").alias("n")).filter("n > 1")
     shared = scratch.written(offered.distinct().join(several, "key"), "shared-parts")
     scratch.drop(offered)
@@ -272,7 +273,7 @@ def linked_sets(docs: DataFrame) -> DataFrame | None:
     offers = written(shared.drop("n").join(weight, "set_id"), "shared-parts")
     scratch.drop(shared)
     wanted = offers.select("set_id").distinct()
-    sets = written(_sets_of(docs, repeated_filter(wanted.union(wanted))), "shingle-sets")
+    sets = written(_sets_of(docs, one, repeated_filter(wanted.union(wanted))), "shingle-sets")
     labels = links = tested = None
     for turn in range(STAR_ROUNDS + 1):
         pairs = written(_candidates(offers, sets, labels, tested, turn), "candidate-pairs")
@@ -296,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     members = written(_members(docs), "shingle-counts")
-    labels = linked_sets(_one_of_each(docs, members))
+    labels = linked_sets(docs, members)
     sets = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     if labels is None:
         named = sets.select("set_id", F.col("first").alias("component_id"))

@@ -188,10 +188,10 @@ def _fit(counted: DataFrame) -> DataFrame:
 
 
 def _judged(counted: DataFrame, shape: DataFrame) -> DataFrame:
-    rows = _prepared(counted)
+    # joined before anything is worked out from the counts, or Spark would count once for each use
+    rows = _prepared(counted.join(shape.withColumnRenamed("group", "own_group"), "own_group", "left"))
     ordinary = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return rows.join(shape, "group", "left").select(*rows.columns, _distance().alias("distance")).withColumn(
-        "kept", ~F.col("base_failed") & ordinary)
+    return rows.withColumn("distance", _distance()).withColumn("kept", ~F.col("base_failed") & ordinary)
 
 
 def judge(docs: DataFrame) -> DataFrame:

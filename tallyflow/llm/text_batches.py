@@ -19,7 +19,7 @@ from tallyflow.functions.python import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: Characters that end a word: space and U+0009 to U+000D.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
