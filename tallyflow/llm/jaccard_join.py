@@ -103,14 +103,20 @@ def part_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
             seed += 1
             dealt = mix(shingles + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64))
             part = (dealt >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            order = np.argsort(part, kind="stable")
-            at = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
+            # short numbers are sorted fastest
+            order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
+            part = part[order]
+            new = np.ones(len(part), dtype=bool)
+            np.not_equal(part[1:], part[:-1], out=new[1:])
+            at = np.flatnonzero(new)
             parity = np.bitwise_xor.reduceat(mix(dealt[order]), at)
             least = np.minimum.reduceat(rarity[order], at)
             name = np.uint64((start << 20 ^ seed) * 0xD1342543DE82EF95 % 2**64)
-            key = mix(parity ^ mix(part[order][at] + name))
+            key = mix(parity ^ mix(part[at] + name))
             filled = len(key)
-            keys.append(key[np.lexsort((key, least))[:offered]])
+            # by rarity, then by key
+            rank = least.astype(np.uint64) << np.uint64(56) | key >> np.uint64(8)
+            keys.append(key[np.argpartition(rank, offered - 1)[:offered]] if filled > offered else key)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -118,18 +124,30 @@ def _ids(values: list) -> pa.Array:
     return pa.array(np.concatenate(values or [np.zeros(0, np.uint64)]).view(np.int64))
 
 
-def _members(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_id)`` of every row."""
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(fold_case=True)
+def _summaries(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``(doc_id, n_shingles, set_id)`` of every row, and how frequent shingles are."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, counts, id_kind = WordHasher(fold_case=True), np.zeros(LEVEL_CELLS, dtype=np.int64), pa.null()
         for batch in batches:
-            sets = [(len(s), set_id(s)) for run in shingle_sets(batch["text"], hasher) for s in run]
+            sizes, names, id_kind = [], [], batch["doc_id"].type
+            for sets in shingle_sets(batch["text"], hasher):
+                sizes += map(len, sets)
+                names += map(set_id, sets)
+                np.add.at(counts, cells(np.concatenate(sets)), 1)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()),
-                 pa.array([i for _, i in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                 pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], columns)
+        if id_kind != pa.null():
+            pages = count_pages(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(pages), id_kind), *[pa.nulls(len(pages), pa.int64())] * 2, *pages.columns], columns)
 
+    columns = ["doc_id", "n_shingles", "set_id", "page", "content"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(named, f"doc_id {id_type}, n_shingles bigint, set_id bigint")
+    both = written(docs.mapInArrow(
+        summed, f"doc_id {id_type}, n_shingles bigint, set_id bigint, page int, content binary"), "shingle-counts")
+    return (both.filter("page is null").drop("page", "content"),
+            frequency_levels(both.filter("page is not null").select("page", "content")))
 
 
 class _OneOfEach:
@@ -147,42 +165,39 @@ class _OneOfEach:
             yield from shingle_sets(batch["text"].filter(pa.array(stays)), hasher)
 
 
-def _levels(docs: DataFrame, one: _OneOfEach) -> np.ndarray:
-    """How frequent shingles are, over all documents."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = WordHasher(fold_case=True), np.zeros(LEVEL_CELLS, dtype=np.int64)
-        for sets in one.sets(batches, hasher):
-            np.add.at(counts, cells(np.concatenate(sets)), 1)
-        yield count_pages(counts)
-
-    return frequency_levels(docs.mapInArrow(counted, "page int, content binary"))
-
-
-def _offers(docs: DataFrame, one: _OneOfEach, levels: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
-    """The parts that the distinct sets of each task offer; with ``repeated``, only those that
-    other sets may offer too, as ``(key, set_id, size)``."""
+def _offers(docs: DataFrame, one: _OneOfEach, levels: np.ndarray) -> DataFrame:
+    """``(set_id, size, keys)``: the parts that the distinct sets of each task offer."""
     def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
         for sets in one.sets(batches, hasher):
-            keys, names, sizes = [], [], []
+            names, sizes, keys = [], [], []
             for shingles in sets:
                 name = set_id(shingles)
-                if not len(shingles) or name in seen:
-                    continue
-                seen.add(name)
-                own = part_keys(shingles, levels)
-                own = own if repeated is None else own[passes(repeated, own)]
-                keys.append(own)
-                names.append(np.full(len(own), name, np.int64).view(np.uint64))
-                sizes.append(np.full(len(own), len(shingles), np.uint64))
-            if repeated is None:
-                yield pa.RecordBatch.from_arrays([_ids(keys)], ["key"])
-            else:
-                yield pa.RecordBatch.from_arrays(
-                    [_ids(keys), _ids(names), _ids(sizes)], ["key", "set_id", "size"])
-
-    return docs.mapInArrow(
-        offered, "key bigint" + ("" if repeated is None else ", set_id bigint, size bigint"))
+                if len(shingles) and name not in seen:
+                    seen.add(name)
+                    names.append(name)
+                    sizes.append(len(shingles))
+                    keys.append(part_keys(shingles, levels))
+            first = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(first), _ids(keys))], ["set_id", "size", "keys"])
+
+    return docs.mapInArrow(offered, "set_id bigint, size bigint, keys array<bigint>")
+
+
+def _shared(offers: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """``(key, set_id, size)`` of the offered parts that other sets may offer too."""
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"].flatten().to_numpy()
+            of = np.repeat(np.arange(batch.num_rows), np.diff(batch["keys"].offsets.to_numpy()))
+            stays = passes(repeated, keys.view(np.uint64))
+            of = pa.array(of[stays])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[stays]), batch["set_id"].take(of), batch["size"].take(of)], ["key", "set_id", "size"])
+
+    return offers.mapInArrow(shared, "key bigint, set_id bigint, size bigint")
 
 
 def _sets_of(docs: DataFrame, one: _OneOfEach, wanted: np.ndarray) -> DataFrame:
@@ -259,13 +274,13 @@ def _candidates(offers: DataFrame, sets: DataFrame, labels: DataFrame | None,
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
-def linked_sets(docs: DataFrame, members: DataFrame) -> DataFrame | None:
+def linked_sets(docs: DataFrame, members: DataFrame, levels: np.ndarray) -> DataFrame | None:
     """``(node, component)`` of all sets that are linked to another set."""
     scratch, one = Scratch(), _OneOfEach(members)
     docs = docs.select("text", F.xxhash64("doc_id").alias("name"))
-    levels = _levels(docs, one)
-    repeated = repeated_filter(_offers(docs, one, levels))
-    offered = scratch.written(_offers(docs, one, levels, repeated), "shared-parts")
+    every = scratch.written(_offers(docs, one, levels), "offered-parts")
+    offered = scratch.written(_shared(every, repeated_filter(every.select(F.explode("keys")))), "shared-parts")
+    scratch.drop(every)
     several = offered.groupBy("key").agg(F.count_distinct("set_id").alias("n")).filter("n > 1")
     shared = scratch.written(offered.distinct().join(several, "key"), "shared-parts")
     scratch.drop(offered)
@@ -296,8 +311,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     have none and are linked with nothing.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    members = written(_members(docs), "shingle-counts")
-    labels = linked_sets(docs, members)
+    members, levels = _summaries(docs)
+    labels = linked_sets(docs, members, levels)
     sets = members.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     if labels is None:
         named = sets.select("set_id", F.col("first").alias("component_id"))
