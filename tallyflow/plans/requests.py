@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.time import interval_end
+from tallyflow.functions.time import interval_end, seconds_of
 from tallyflow.operators.asof import latest_before
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.percentiles import counted_percentiles
@@ -148,3 +148,58 @@ def queue_redelivery_per_interval(spark: SparkSession, data_dir: str) -> DataFra
         F.sum("deliveries").alias("deliveries"), F.sum("redeliveries").alias("redeliveries"),
         F.count("delay").alias("matched"), seconds(F.avg("delay")).alias("mean_delay_s"),
         seconds(F.max("delay")).alias("max_delay_s"))
+
+
+FUNNEL = ("/login", "/search", "/cart", "/checkout")
+
+
+def checkout_funnel_job(spark, data_dir, work_dir=None, trigger=None, within: str = "60 minutes") -> DataFrame:
+    """How many logins of each hour led to a search, then a cart, then a checkout ``within`` a time.
+
+    Each login takes the earliest way through the steps.  Requests are sorted by user and hour;
+    those that an earlier hour's logins can still reach are copied there, so a busy user is spread
+    over the hours.
+    """
+    requests = first_requests(spark, data_dir, job_folders(spark, "checkout_funnel", work_dir), trigger,
+                              user_id=piece("line", 3), path=piece("line", 2))
+    reach = seconds_of(within) * 1_000_000
+    login, search, cart, checkout = (F.col("path") == path for path in FUNNEL)
+    at, slot = F.unix_micros("ts"), F.floor(F.unix_micros("ts") / reach)
+    rows = requests.where(F.col("user_id").isNotNull() & F.col("path").isin(*FUNNEL)).select(
+        "user_id", "path", "ts", at.alias("at"), F.explode(F.when(login, F.array(slot)).otherwise(F.array(slot, slot - 1))).alias("slot"))
+    later = Window.partitionBy("user_id", "slot").orderBy("at").rangeBetween(1, reach)
+    soonest = lambda kind, when: F.min(F.when(kind, when)).over(later)
+    rows = rows.withColumns({"to_cart": soonest(cart, F.col("at")), "to_checkout": soonest(checkout, F.col("at"))})
+    rows = rows.withColumn("through_cart", soonest(cart, F.col("to_checkout")))
+    rows = rows.select("path", "ts", "at", *(soonest(search, F.col(c)).alias(f"step_{n}") for n, c in (
+        (2, "at"), (3, "to_cart"), (4, "through_cart"))))
+    reached = [F.count("*")] + [F.count_if(F.col(f"step_{n}") <= F.col("at") + reach) for n in (2, 3, 4)]
+    hours = rows.where(login).groupBy(interval_end("ts", "1 hour").alias("batch_end")).agg(F.array(*reached).alias("n"))
+    return hours.select("batch_end", F.posexplode("n").alias("step", "logins")).withColumn("step", F.col("step") + 1)
+
+
+def active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every minute, the users with a request in the last ten minutes, hour and day.
+
+    A user's minute counts from its end until the look-back ends or the user's next minute takes
+    over, so users are counted by adding up arrivals and departures, and none is counted twice.
+    """
+    deliveries = read_deliveries(spark, data_dir).where(
+        (F.col("vhost") == REQUEST_VHOST) & (F.col("queue") == REQUEST_QUEUE)).select(
+        "delivery_id", "ts", "message_id", piece("body", 3).alias("user_id"))
+    minutes = (first_per_key(deliveries, ["message_id"], FIRST_DELIVERY).where(F.col("user_id").rlike(USER))
+               .select("user_id", F.floor(F.unix_seconds("ts") / 60).alias("minute")).distinct())
+    following = F.lead("minute").over(Window.partitionBy("user_id").orderBy("minute"))
+    spans = {"active_10m": 10, "active_1h": 60, "active_1d": 1440}
+    step = lambda minute, value, name: F.struct(
+        minute.alias("minute"), *(F.lit(value if n == name else 0).alias(n) for n in spans))
+    changes = F.array(*(s for name, length in spans.items() for s in (
+        step(F.col("minute") + 1, 1, name), step(F.least(F.col("minute") + length, F.col("following")) + 1, -1, name))))
+    per_minute = (minutes.withColumn("following", following).select(F.explode(changes).alias("c"))
+                  .groupBy("c.minute").agg(*(F.sum(f"c.{n}").alias(n) for n in spans)))
+    # one row per minute at most, so these windows grow with time and not with the requests
+    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = per_minute.select(*(F.sum(n).over(so_far).alias(n) for n in spans), F.sequence(
+        "minute", F.coalesce(F.lead("minute").over(Window.orderBy("minute")) - 1, F.col("minute"))).alias("minutes"))
+    return active.where("active_1d > 0").select(F.explode("minutes").alias("minute"), *spans).select(
+        F.timestamp_seconds(F.col("minute") * 60).alias("batch_end"), *spans)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyflow.plans import envelopes, feed_reports, queue, requests, socket, static
+from tallyflow.plans import combined, envelopes, feed_reports, queue, requests, socket, static
 from tallyflow.plans.reference_sql import load
 from tallyflow.testing.compare import diff
 
@@ -48,6 +48,9 @@ CASES = {
     "watermark_loss_report": (envelopes.watermark_loss_report, "watermark_loss"),
     "fading_word_scores_job": (feed_reports.fading_word_scores_job, "fading_word_scores"),
     "sql_reports_job": (feed_reports.sql_reports_job, "sql_reports"),
+    "checkout_funnel_job": (requests.checkout_funnel_job, "checkout_funnel"),
+    "active_users_report": (requests.active_users_report, "active_users"),
+    "surge_alerts_job": (combined.surge_alerts_job, "surge_alerts"),
     "phrase_counts": (feed_reports.phrase_counts, "phrase_counts"),
     "sender_skew_report": (feed_reports.sender_skew_report, "sender_skew"),
     "late_line_report": (feed_reports.late_line_report, "late_lines"),
@@ -62,3 +65,19 @@ def test_query_matches_reference_sql(spark, name, folder):
     result = fn(spark, data_dir)
     problem = diff(result, load(sql_name), data_dir)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_log_is_complete_and_in_order(spark, folder, scratch_dir):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    log = os.path.join(scratch_dir, "log")
+    rows = sorted(tuple(r) for r in combined.replay_log_job(spark, data_dir, log).collect())
+    assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+    order = [(r[3], r[1], r[2]) for r in rows]
+    assert order == sorted(order)
+    texts = "SELECT line AS text FROM line_feed UNION ALL SELECT body FROM amqp_deliveries"
+    got = spark.read.parquet(log).where("source != 'envelope'").select("text")
+    assert diff(got, texts, data_dir) is None
+    lines = sorted((r.event_seq, r.line) for r in envelopes.decode_bodies(spark, data_dir).collect())
+    assert sorted((r[2], r[5]) for r in rows if r[1] == "envelope") == lines
+    assert [tuple(r) for r in combined.read_log(spark, log, 5, 9).collect()] == rows[4:9]
