@@ -3,7 +3,7 @@
 A passage counts from a given number of words on.  Windows of about half that length are
 looked at first: those that occur only once in the corpus cannot be part of a repeated
 passage.  Only where a half-length window repeats is it extended to the full length, and the
-few windows that survive are compared by 96 bits of two independent hashes.  Long texts share a rule for which half-length
+few windows that survive are compared by 64-bit hashes.  Long texts share a rule for which half-length
 window stands for a full one (the one with the smallest hash), so equal passages choose equal
 windows and a quarter of all windows suffices.
 """
@@ -28,8 +28,6 @@ from tallyflow.llm.text_batches import WordHasher, slices, window_hashes
 ship_by_value(sys.modules[__name__])
 
 WINDOW = 13
-#: Makes the second hash of a window.
-CHECK_FACTOR = 0xA0761D6478BD642F
 
 
 def level_lengths(window: int) -> list[int]:
@@ -70,7 +68,7 @@ def _windows(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) ->
         for batch in batches:
             for texts in slices(batch["text"]):
                 words = hasher.index(texts)
-                rows, starts, hashes, checks = [], [], [], []
+                rows, starts, hashes = [], [], []
                 for r, (a, b) in enumerate(zip(words.first, words.first[1:])):
                     if b - a < lengths[-1]:
                         continue
@@ -83,7 +81,6 @@ def _windows(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) ->
                     hashes.append(h)
                     if last:
                         starts.append(at)
-                        checks.append(window_hashes(own, lengths[level], CHECK_FACTOR)[at] >> np.uint64(32))
                         rows.append(np.full(len(at), r + texts.first_row))
                 hashed = pa.array(np.concatenate(hashes or [np.zeros(0, np.uint64)]).view(np.int64))
                 if not last:
@@ -91,13 +88,12 @@ def _windows(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) ->
                 elif len(hashed):
                     of_row = pa.array(np.concatenate(rows))
                     yield pa.RecordBatch.from_arrays(
-                        [hashed, pa.array(np.concatenate(checks).astype(np.uint32).view(np.int32)),
-                         batch["doc_id"].take(of_row), batch["text_key"].take(of_row),
+                        [hashed, batch["doc_id"].take(of_row), batch["text_key"].take(of_row),
                          pa.array(np.concatenate(starts).astype(np.int32))],
-                        ["hash", "check", "doc_id", "text_key", "at"])
+                        ["hash", "doc_id", "text_key", "at"])
 
     return docs.mapInArrow(found, "hash bigint" + (
-        f", check int, doc_id {id_type}, text_key int, at int" if last else ""))
+        f", doc_id {id_type}, text_key int, at int" if last else ""))
 
 
 def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -108,12 +104,10 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     while len(filters) < len(lengths) - 1:
         filters.append(repeated_filter(_windows(docs, lengths, filters)))
     windows = written(_windows(docs, lengths, filters), "repeated-windows")
-    # written apart, so that the join may split the windows of a very common passage over tasks
-    first = written(windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .filter("first < last").drop("last"), "first-windows")
+    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"))
     # one number for both keeps the rows that move to the join short
     place = F.shiftleft(F.col("text_key").cast("bigint"), 32) + F.col("at")
-    return (windows.select("hash", "check", "doc_id", place.alias("place")).join(first, ["hash", "check"])
+    return (windows.select("hash", "doc_id", place.alias("place")).join(first, "hash")
             .filter("doc_id > first")
             .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("text_key"))
             .agg(F.collect_set(F.col("place").bitwiseAND(2**32 - 1).cast("int")).alias("starts")))
