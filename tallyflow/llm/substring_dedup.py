@@ -15,7 +15,6 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,13 +126,25 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    # only the texts that lose something have to move to a join
+    starts = written(repeated_starts(keyed, window), "repeated-starts")
+    keys = starts.select(_row_key().alias("key"))
+    marked = repeated_filter(keys.unionAll(keys))
+
+    def rows(batches: Iterator[pa.RecordBatch], lose: bool) -> Iterator[pa.RecordBatch]:
+        """The rows that may lose words, or all others."""
+        for batch in batches:
+            own = passes(marked, batch["key"].to_numpy().view(np.uint64)) == lose
+            yield batch.filter(pa.array(own)).select(["doc_id", "text", "text_key"])
+
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, texts = [], [], []
-            for text, starts in zip(batch["text"], batch["starts"]):
+            all_starts = batch["starts"] if "starts" in batch.schema.names else [None] * batch.num_rows
+            for text, starts in zip(batch["text"], all_starts):
                 words = (text.as_py() or "").encode().split()
                 counts.append(len(words))
-                if starts.is_valid:
+                if starts is not None and starts.is_valid:
                     edge = np.zeros(len(words) + 1, dtype=np.int32)
                     at = starts.values.to_numpy()
                     edge[at] += 1
@@ -145,20 +156,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    # only the texts that lose something have to move to a join
-    starts = written(repeated_starts(keyed, window), "repeated-starts")
-    keys = starts.select(_row_key().alias("key"))
-    marked = repeated_filter(keys.unionAll(keys))
-
-    def loses(key: pd.Series) -> pd.Series:
-        return pd.Series(passes(marked, key.to_numpy().view(np.uint64)))
-
-    told = keyed.withColumn("loses", F.pandas_udf(loses, "boolean")(_row_key()))
-    joined = told.filter("loses").join(starts, ["doc_id", "text_key"], "left")
-    whole = told.filter("not loses").withColumn("starts", F.lit(None).cast("array<int>"))
-    return joined.select("doc_id", "text", "starts").unionAll(
-        whole.select("doc_id", "text", "starts")).mapInArrow(
-        kept, f"doc_id {id_type}, n_words bigint, n_removed bigint, kept string")
+    result = f"doc_id {id_type}, n_words bigint, n_removed bigint, kept string"
+    named = keyed.withColumn("key", _row_key())
+    losing = named.mapInArrow(lambda batches: rows(batches, True), keyed.schema)
+    # one Python worker a task: what stays whole is told apart and worked out in one go
+    whole = named.mapInArrow(lambda batches: kept(rows(batches, False)), result)
+    return losing.join(starts, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts").mapInArrow(
+        kept, result).unionAll(whole)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
