@@ -91,7 +91,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 #: Words of more bytes get a cryptographic hash: powers modulo 2^64 confuse some that are long
 #: and made of two alternating patterns.
 _LONG_WORD = 256
