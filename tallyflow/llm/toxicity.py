@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents is kept as TF-IDF vectors over the words that tell the
-two labels apart; how common those words are is counted over all documents.  The examples
-stand in an inverted index whose posting lists are cut into blocks, each with its largest
-weight.  A document visits blocks in the order of the best cosine they could hold and stops when no
-further block can improve its nearest examples, so the search is exact.  The neighbours vote
-with their cosine as weight; a logistic curve fitted to the examples' own neighbours turns the
-vote into a probability.
+A bounded sample of labelled documents is kept as TF-IDF vectors over all their words.  How common
+a word is gets counted over all documents, and words that tell the two labels apart weigh more.
+The examples stand in an inverted index whose posting lists are cut into blocks, each with its
+largest weight.  A document visits blocks in the order of the best cosine they could hold and
+stops when no further block can improve its nearest examples, so the search is exact.  The
+neighbours vote with their cosine as weight; a logistic curve fitted to the examples' own
+neighbours turns the vote into a probability.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,13 @@ ship_by_value(sys.modules[__name__])
 
 #: Everything but digits, letters and characters beyond ASCII ends a word.
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
+#: Bounds of the sample of examples, and so of the index that every task holds.
 MAX_EXAMPLES = 8000
-MAX_WORDS = 1000
-#: Least standard errors between a word's shares in the two labels.
-MIN_SIGNIFICANCE = 4.0
-MIN_EXAMPLES_WITH_WORD = 5
+MAX_EXAMPLE_BYTES = 16384
 NEIGHBOURS = 15
 BLOCK = 64
+#: Weight of a word that is as common under both labels.
+COMMON_WEIGHT = 0.1
 #: Weight of the examples' overall share in a vote.
 PRIOR = 0.5
 
@@ -56,46 +57,70 @@ class Terms:
                 yield np.unique(at[places[a:b]], return_counts=True)
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the runs that begin at ``starts`` and have ``sizes`` entries."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Index:
-    """Examples as unit TF-IDF vectors in a block-max inverted index."""
+    """Examples as unit vectors in a block-max inverted index; ``weights`` are those of the words."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
-                 ids: list, idf: np.ndarray):
-        self.idf, self.labels, self.ids = idf, labels, ids
+                 ids: list, weights: np.ndarray):
+        self.weights, self.labels, self.ids = weights, labels, ids
         self.prior = float(labels.mean()) if len(labels) else 0.0
         self.curve = (0.0, 1.0)
-        blocks = -(-len(labels) // BLOCK)
-        #: By word and block: (places in the block, weights), and the largest weight.
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        self.largest = np.zeros((len(idf), blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for example, (terms, counts) in enumerate(vectors):
-            for term, weight in zip(terms.tolist(), self.unit(terms, counts).tolist()):
-                lists.setdefault((term, example // BLOCK), []).append((example % BLOCK, weight))
-        for (term, block), entries in lists.items():
-            places, weights = zip(*entries)
-            self.postings[term, block] = np.array(places), np.array(weights)
-            self.largest[term, block] = max(weights)
+        self.blocks = -(-len(labels) // BLOCK)
+        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        term = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
+        value = np.concatenate([np.zeros(0), *(self.unit(t, c) for t, c in vectors)])
+        order = np.lexsort((example, term))
+        example, term = example[order], term[order]
+        #: Postings by word and example.
+        self.example, self.value = example.astype(np.int32), value[order].astype(np.float32)
+        place = term * self.blocks + example // BLOCK
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        #: Blocks of posting lists: where each starts, which examples it is about, its largest value.
+        self.starts = np.append(first, len(place))
+        self.block = example[first] // BLOCK
+        self.largest = np.maximum.reduceat(self.value, first) if len(first) else self.value
+        self.of_term = np.searchsorted(term[first], np.arange(len(weights) + 1))
 
     def unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.weights[terms]
         return weights / (np.sqrt((weights**2).sum()) or 1.0)
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, skip: int = -1) -> list[tuple[float, int]]:
-        """The examples with the largest cosine (and then number), without ``skip``."""
-        weights = self.unit(terms, counts)
-        bounds = weights @ self.largest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < best[-1][0] - 1e-9:
+        """The examples with the largest cosine, ties to the smaller number, without ``skip``."""
+        sizes = self.of_term[terms + 1] - self.of_term[terms]
+        lists = _runs(self.of_term[terms], sizes)
+        weights, block = np.repeat(self.unit(terms, counts), sizes), self.block[lists]
+        bounds = np.bincount(block, weights * self.largest[lists], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        cosines, examples = np.zeros(0), np.zeros(0, np.int64)
+        at, step = 0, 4
+        while at < self.blocks:
+            least = cosines[-1] - 1e-9 if len(cosines) == NEIGHBOURS else 0.0
+            chosen = np.zeros(self.blocks, dtype=bool)
+            chosen[order[at:at + step]] = True
+            chosen &= (bounds > 0) & (bounds >= least)
+            if not chosen.any():
                 break
-            cosines = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights):
-                if (entry := self.postings.get((term, block))) is not None:
-                    cosines[entry[0]] += weight * entry[1]
-            found = [(float(cosines[p]), block * BLOCK + p) for p in np.flatnonzero(cosines).tolist()]
-            best = sorted(best + [x for x in found if x[1] != skip], reverse=True)[:NEIGHBOURS]
-        return best
+            visited = np.flatnonzero(chosen[block])
+            starts = self.starts[lists[visited]]
+            sizes = self.starts[lists[visited] + 1] - starts
+            postings = _runs(starts, sizes)
+            found = np.bincount(self.example[postings], np.repeat(weights[visited], sizes) * self.value[postings],
+                                len(self.labels))
+            if skip >= 0:
+                found[skip] = 0
+            new = np.flatnonzero(found)
+            cosines, examples = np.append(cosines, found[new]), np.append(examples, new)
+            best = np.lexsort((examples, -cosines))[:NEIGHBOURS]
+            cosines, examples = cosines[best], examples[best]
+            at, step = at + step, step * 4
+        return list(zip(cosines.tolist(), examples.tolist()))
 
     def vote(self, nearest: list[tuple[float, int]]) -> float:
         total = PRIOR + sum(c for c, _ in nearest)
@@ -106,8 +131,13 @@ class Index:
         return float(1 / (1 + np.exp(-np.clip(a + b * _logit(vote), -30, 30))))
 
     def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Fit the logistic curve to each example's vote by the other examples."""
-        x = np.array([_logit(self.vote(self.nearest(t, c, skip=e))) for e, (t, c) in enumerate(vectors)])
+        """Fit the logistic curve to each example's vote by the other examples.
+
+        Words that no other example has are left out, as they are for a document of its own.
+        """
+        shared = np.bincount(np.concatenate([t for t, _ in vectors]), minlength=len(self.weights)) > 1
+        votes = [self.vote(self.nearest(t[shared[t]], c[shared[t]], skip=e)) for e, (t, c) in enumerate(vectors)]
+        x = np.array([_logit(v) for v in votes])
         design, y = np.stack([np.ones(len(x)), x], axis=1), self.labels
         fit = np.array(self.curve)
         for _ in range(25):
@@ -123,85 +153,83 @@ def _logit(p: float) -> float:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """At most MAX_EXAMPLES labelled documents, chosen by a hash of their id."""
+    """At most MAX_EXAMPLES labelled documents, chosen by a hash of their id.
+
+    Longer texts than MAX_EXAMPLE_BYTES are scored like all others, but are no examples.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = (labels.filter("toxic is not null and doc_id is not null")
-              .groupBy("doc_id").agg(F.max("toxic").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+              .orderBy(*order).limit(MAX_EXAMPLES))
     # at most MAX_EXAMPLES ids, so the broadcast has a fixed bound
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", F.col("label").cast("int").alias("label"), "text")
-
-
-def _telling_words(examples: DataFrame, n: dict[int, int]) -> np.ndarray:
-    """Hashes of the words whose share differs most between the labels."""
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(PUNCTUATION, fold_case=True)
-        for batch in batches:
-            labels, words = batch["label"].to_numpy(), []
-            rows = []
-            for texts in slices(batch["text"]):
-                own = hasher.index(texts)
-                for r, (a, b) in enumerate(zip(own.first, own.first[1:])):
-                    words.append(np.unique(own.hashes[a:b]))
-                    rows.append(np.full(len(words[-1]), labels[texts.first_row + r]))
-            if words:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(words).view(np.int64)), pa.array(np.concatenate(rows), pa.int32())],
-                    ["word", "label"])
-
-    share1, share0 = F.col("n1") / max(n.get(1, 0), 1), F.col("n0") / max(n.get(0, 0), 1)
-    pooled = (F.col("n1") + F.col("n0") + 1) / (sum(n.values()) + 2)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / max(n.get(1, 0), 1) + 1 / max(n.get(0, 0), 1)))
-    told = (
-        examples.select("label", "text").mapInArrow(hashed, "word bigint, label int")
-        .groupBy("word").agg(F.sum("label").alias("n1"), F.sum(1 - F.col("label")).alias("n0"))
-        .filter(F.col("n1") + F.col("n0") >= MIN_EXAMPLES_WITH_WORD)
-        .withColumn("told", F.abs(share1 - share0) / error).filter(F.col("told") >= MIN_SIGNIFICANCE)
-        .orderBy(F.desc("told"), "word").limit(MAX_WORDS).collect())
-    return np.sort(np.array([r.word for r in told], dtype=np.int64).view(np.uint64))
+    return (docs.select("doc_id", "text").filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= MAX_EXAMPLE_BYTES)
+            .join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+            .orderBy(*order, "text").limit(MAX_EXAMPLES))
+
+
+def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each row's distinct words, and how often each occurs."""
+    hasher = WordHasher(PUNCTUATION, fold_case=True)
+    for batch in batches:
+        rows = []
+        for texts in slices(batch["text"]):
+            own = hasher.index(texts)
+            rows += [np.unique(own.hashes[a:b], return_counts=True) for a, b in zip(own.first, own.first[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["label"], pa.array([w.view(np.int64) for w, _ in rows], pa.list_(pa.int64())),
+             pa.array([c for _, c in rows], pa.list_(pa.int64()))], ["doc_id", "label", "words", "counts"])
 
 
 def _idf(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """Inverse document frequencies of ``words`` over all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, n, total = Terms(words), np.zeros(len(words), np.int64), 0
+        # the last number counts the documents
+        terms, n = Terms(words), np.zeros(len(words) + 1, np.int64)
         for batch in batches:
-            total += batch.num_rows
+            n[-1] += batch.num_rows
             for found, _ in terms.counts(batch["text"]):
                 n[found] += 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(-1, len(words)), pa.int32()), pa.array([total, *n.tolist()], pa.int64())], ["word", "n"])
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(n[seen])], ["word", "n"])
 
-    found = {r.word: r.n for r in docs.select("text").mapInArrow(counted, "word int, n bigint")
-             .groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    n = np.array([found.get(i, 0) for i in range(len(words))])
-    return np.log((found.get(-1, 0) + 1) / (n + 1)) + 0.1
+    found = (docs.select("text").mapInArrow(counted, "word int, n bigint")
+             .groupBy("word").agg(F.sum("n").alias("n")).toArrow())
+    n = np.zeros(len(words) + 1)
+    n[found["word"].to_numpy()] = found["n"].to_numpy()
+    return np.log((n[-1] + 1) / (n[:-1] + 1)) + 0.1
+
+
+def _telling(terms: np.ndarray, labels: np.ndarray, n_words: int, n: np.ndarray) -> np.ndarray:
+    """Standard errors between each word's shares in the examples of the two labels.
+
+    ``terms`` and ``labels`` have an entry for each word of each example; ``n`` counts the
+    examples by label.
+    """
+    having = [np.bincount(terms[labels == label], minlength=n_words) for label in (0, 1)]
+    size = np.maximum(n, 1)
+    pooled = (having[0] + having[1] + 1) / (n.sum() + 2)
+    return np.abs(having[1] / size[1] - having[0] / size[0]) / np.sqrt(pooled * (1 - pooled) * (1 / size).sum())
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Index]:
-    """The telling words and the calibrated index of examples."""
-    examples = _examples(docs, labels).persist()
-    try:
-        n = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
-        words = _telling_words(examples, n)
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms = Terms(words)
-            for batch in batches:
-                rows = list(terms.counts(batch["text"]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["label"], pa.array([t for t, _ in rows], pa.list_(pa.int64())),
-                     pa.array([c for _, c in rows], pa.list_(pa.int64()))], ["doc_id", "label", "terms", "counts"])
-
-        rows = examples.select("doc_id", "label", "text").mapInArrow(
-            counted, f"doc_id {id_type}, label int, terms array<bigint>, counts array<bigint>").collect()
-    finally:
-        examples.unpersist()
-    rows = sorted(rows, key=lambda r: (r.terms, r.counts, r.doc_id))
-    vectors = [(np.array(r.terms, np.int64), np.array(r.counts, np.int64)) for r in rows]
-    index = Index(vectors, np.array([r.label for r in rows], np.float64), [r.doc_id for r in rows], _idf(docs, words))
-    if rows:
+    """The words of the examples, and the calibrated index of examples."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = _examples(docs, labels).mapInArrow(
+        _vectors, f"doc_id {id_type}, label int, words array<bigint>, counts array<bigint>").toArrow().combine_chunks()
+    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(0, np.int64)
+    words, terms = np.unique(flat("words").view(np.uint64), return_inverse=True)
+    sizes = pc.list_value_length(rows["words"]).to_numpy().astype(np.int64)
+    label = rows["label"].to_numpy().astype(np.int64)
+    told = _telling(terms, np.repeat(label, sizes), len(words), np.bincount(label, minlength=2))
+    weights = _idf(docs, words) * (COMMON_WEIGHT + told)
+    cuts = np.cumsum(sizes)[:-1]
+    vectors = list(zip(np.split(terms, cuts), np.split(flat("counts"), cuts))) if len(rows) else []
+    # examples with the same heaviest word stand together, so that few blocks hold a document's nearest
+    order = sorted(range(len(vectors)), key=lambda e: max(zip(weights[vectors[e][0]], vectors[e][0]), default=(0, -1))[::-1])
+    ids = rows["doc_id"].to_pylist()
+    vectors = [vectors[e] for e in order]
+    index = Index(vectors, label[order].astype(np.float64), [ids[e] for e in order], weights)
+    if vectors:
         index.calibrate(vectors)
     return words, index
 
@@ -214,29 +242,24 @@ def held_out(doc_id: Column) -> Column:
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A toxicity score for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are ignored).  Returns
-    ``(doc_id, score, neighbours)``: the chance of label 1, and the ids of the nearest examples
-    as evidence.  Texts without telling words, empty and null ones included, get the score of
-    such texts among the examples.  Other columns are ignored.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are ignored, and 1 wins where an id
+    has both).  Returns ``(doc_id, score, neighbours)``: the chance of label 1, and the ids of the
+    nearest examples as evidence, none only for texts that share no word with any example.  Those,
+    empty and null ones included, get the score of such texts among the examples.  Repeated rows
+    each get a row, with equal scores.  Among equally near examples the order of the index decides.
+    Other columns are ignored.
     """
     words, index = fit(docs, labels)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, known = Terms(words), {}
+        terms = Terms(words)
         for batch in batches:
-            scores, evidence = [], []
-            for found, counts in terms.counts(batch["text"]):
-                key = found.tobytes() + counts.tobytes()
-                if key not in known:
-                    known = {} if len(known) > 100_000 else known
-                    nearest = index.nearest(found, counts)
-                    known[key] = index.score(index.vote(nearest)), [index.ids[e] for _, e in nearest]
-                scores.append(known[key][0])
-                evidence.append(known[key][1])
+            nearest = [index.nearest(found, counts) for found, counts in terms.counts(batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores, pa.float64()),
-                 pa.array(evidence, pa.list_(batch["doc_id"].type))], ["doc_id", "score", "neighbours"])
+                [batch["doc_id"], pa.array([index.score(index.vote(n)) for n in nearest], pa.float64()),
+                 pa.array([[index.ids[e] for _, e in n] for n in nearest], pa.list_(batch["doc_id"].type))],
+                ["doc_id", "score", "neighbours"])
 
     return docs.select("doc_id", "text").mapInArrow(
         scored, f"doc_id {id_type}, score double, neighbours array<{id_type}>")

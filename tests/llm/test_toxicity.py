@@ -41,3 +41,12 @@ def test_held_out_accuracy(spark):
     assert np.mean([(r.score >= 0.5) == truth[r.doc_id] for r in got if r.doc_id in truth]) > 0.97
     assert toxicity.score(docs.limit(0), labels).count() == 0
     assert toxicity.score(docs, labels.limit(0)).filter("score >= 0.5").count() == 0
+
+
+def test_every_text_that_shares_a_word_has_neighbours(spark):
+    rows = [(1, "same words here", 0), (2, "same words there", 1), (3, "HERE!", None), (4, "same", None), (4, "same", None),
+            (5, "elsewhere", None), (6, None, None)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id int, toxic int")
+    got = [(r.doc_id, sorted(r.neighbours)) for r in toxicity.score(docs, labels).collect()]
+    assert sorted(got) == [(1, [1, 2]), (2, [1, 2]), (3, [1]), (4, [1, 2]), (4, [1, 2]), (5, []), (6, [])]
