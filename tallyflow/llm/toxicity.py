@@ -29,10 +29,12 @@ ship_by_value(sys.modules[__name__])
 #: Everything but digits, letters and characters beyond ASCII ends a word.
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 #: Bounds of the sample of examples, and so of the index that every task holds.
-MAX_EXAMPLES = 8000
-MAX_EXAMPLE_BYTES = 16384
+MAX_EXAMPLES = 4000
+MAX_EXAMPLE_BYTES = 8192
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 256
+#: Words that at least one in so many examples has are kept as full rows, not as postings.
+FREQUENT = 16
 #: Weight of a word that is as common under both labels.
 COMMON_WEIGHT = 0.1
 #: Weight of the examples' overall share in a vote.
@@ -75,17 +77,22 @@ class Index:
         example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
         term = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
         value = np.concatenate([np.zeros(0), *(self.unit(t, c) for t, c in vectors)])
+        #: By word and block: the largest value.
+        self.largest = np.zeros((len(weights), self.blocks), np.float32)
+        np.maximum.at(self.largest, (term, example // BLOCK), value.astype(np.float32))
+        frequent = np.bincount(term, minlength=len(weights)) * FREQUENT >= max(len(labels), 1)
+        #: By frequent word: its row of values, cut into blocks.
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.rows = np.zeros((frequent.sum(), self.blocks, BLOCK), np.float32)
+        full = frequent[term]
+        self.rows[self.row[term[full]], example[full] // BLOCK, example[full] % BLOCK] = value[full]
+        example, term, value = example[~full], term[~full], value[~full]
         order = np.lexsort((example, term))
-        example, term = example[order], term[order]
-        #: Postings by word and example.
-        self.example, self.value = example.astype(np.int32), value[order].astype(np.float32)
-        place = term * self.blocks + example // BLOCK
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        #: Blocks of posting lists: where each starts, which examples it is about, its largest value.
-        self.starts = np.append(first, len(place))
-        self.block = example[first] // BLOCK
-        self.largest = np.maximum.reduceat(self.value, first) if len(first) else self.value
-        self.of_term = np.searchsorted(term[first], np.arange(len(weights) + 1))
+        #: Postings of all other words, and where each word and block has its own.
+        self.example, self.value = example[order], value[order].astype(np.float32)
+        bounds = np.searchsorted(term[order] * self.blocks + self.example // BLOCK,
+                                 np.arange(len(weights) * self.blocks + 1)).astype(np.int32)
+        self.starts, self.ends = (x.reshape(len(weights), self.blocks) for x in (bounds[:-1], bounds[1:]))
 
     def unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.weights[terms]
@@ -93,33 +100,35 @@ class Index:
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, skip: int = -1) -> list[tuple[float, int]]:
         """The examples with the largest cosine, ties to the smaller number, without ``skip``."""
-        sizes = self.of_term[terms + 1] - self.of_term[terms]
-        lists = _runs(self.of_term[terms], sizes)
-        weights, block = np.repeat(self.unit(terms, counts), sizes), self.block[lists]
-        bounds = np.bincount(block, weights * self.largest[lists], self.blocks)
+        weights = self.unit(terms, counts).astype(np.float32)
+        bounds = weights @ self.largest[terms]
+        full = self.row[terms] >= 0
+        rows, row_weights, terms, weights = self.row[terms[full]], weights[full], terms[~full], weights[~full]
         order = np.argsort(-bounds, kind="stable")
         cosines, examples = np.zeros(0), np.zeros(0, np.int64)
-        at, step = 0, 4
+        at, step = 0, 1
         while at < self.blocks:
-            least = cosines[-1] - 1e-9 if len(cosines) == NEIGHBOURS else 0.0
-            chosen = np.zeros(self.blocks, dtype=bool)
-            chosen[order[at:at + step]] = True
-            chosen &= (bounds > 0) & (bounds >= least)
-            if not chosen.any():
+            least = cosines[-1] - 1e-5 if len(cosines) == NEIGHBOURS else 0.0
+            blocks = order[at:at + step]
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
+            if not len(blocks):
                 break
-            visited = np.flatnonzero(chosen[block])
-            starts = self.starts[lists[visited]]
-            sizes = self.starts[lists[visited] + 1] - starts
-            postings = _runs(starts, sizes)
-            found = np.bincount(self.example[postings], np.repeat(weights[visited], sizes) * self.value[postings],
-                                len(self.labels))
+            starts = self.starts[terms][:, blocks]
+            sizes = self.ends[terms][:, blocks] - starts
+            postings = _runs(starts.ravel(), sizes.ravel())
+            found = np.bincount(self.example[postings], np.repeat(weights, sizes.sum(axis=1)) * self.value[postings],
+                                self.blocks * BLOCK).astype(np.float64).reshape(self.blocks, BLOCK)
+            for block in blocks:
+                found[block] += row_weights @ self.rows[rows, block]
+            found = found.ravel()
             if skip >= 0:
                 found[skip] = 0
-            new = np.flatnonzero(found)
+            largest = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS]
+            new = np.flatnonzero((found >= largest) & (found > 0))
             cosines, examples = np.append(cosines, found[new]), np.append(examples, new)
             best = np.lexsort((examples, -cosines))[:NEIGHBOURS]
             cosines, examples = cosines[best], examples[best]
-            at, step = at + step, step * 4
+            at, step = at + step, self.blocks
         return list(zip(cosines.tolist(), examples.tolist()))
 
     def vote(self, nearest: list[tuple[float, int]]) -> float:
