@@ -38,6 +38,18 @@ def largest_before(df: DataFrame, value_col: str, order_cols: Sequence[str], out
     return carried.withColumn(out_col, F.greatest("carried", F.max(value_col).over(ahead))).drop("range", "carried")
 
 
+def total_before(df: DataFrame, value_col: str, order_cols: Sequence[str], out_col: str = "total_before") -> DataFrame:
+    """Add the sum of ``value_col`` over all rows ahead in the order; 0 for the first row.
+
+    ``order_cols`` must tell all rows apart.
+    """
+    carried = _with_carried(in_ranges(df, order_cols, "ordered-rows"), F.sum(value_col), F.sum("summary"))
+    ahead = Window.partitionBy("range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    total = F.coalesce("carried", zero) + F.coalesce(F.sum(value_col).over(ahead), zero)
+    return carried.withColumn(out_col, total).drop("range", "carried")
+
+
 def numbered(df: DataFrame, order_cols: Sequence[str], out_col: str = "position") -> DataFrame:
     """Number all rows from 1 without gaps in the order of ``order_cols``; rows that are equal in
     them take neighbouring numbers."""

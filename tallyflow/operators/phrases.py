@@ -1,8 +1,8 @@
-"""Pairs of neighbouring words and how far they occur together beyond chance."""
+"""Phrases: neighbouring words, how far they occur together beyond chance, and known ones in lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_tokens
@@ -30,3 +30,27 @@ def with_lift(phrases: DataFrame) -> DataFrame:
     return phrases.join(first, "first_word").join(second, "second_word").select(
         "first_word", "second_word", "total",
         (F.col("total") * every.cast("double") / (F.col("_first").cast("double") * F.col("_second"))).alias("lift"))
+
+
+def spaced_words(line: str | Column) -> Column:
+    """The non-empty pieces between spaces."""
+    return F.filter(F.split(line, " ", -1), lambda word: word != "")
+
+
+def known_phrases(lines: DataFrame, phrases: DataFrame, line_col: str = "line") -> DataFrame:
+    """Where ``phrases`` (a column ``phrase``, in any spacing) stand in ``lines``.
+
+    Returns the other columns of ``lines``, which must tell the lines apart, with ``phrase`` and
+    ``occurrences``, overlapping ones included.  A line is cut into runs of words only at the lengths
+    that phrases have, so the work doesn't depend on how many phrases there are.
+    """
+    known = phrases.select(spaced_words("phrase").alias("words")).where(F.size("words") > 0).select(
+        F.array_join("words", " ").alias("phrase"), F.size("words").alias("length")).distinct()
+    # one number per length of a phrase
+    lengths = known.select(F.collect_set("length")).scalar()
+    keys = [c for c in lines.columns if c != line_col]
+    runs = (lines.select(*keys, spaced_words(line_col).alias("_words"))
+            .select("*", F.explode(lengths).alias("_length")).where(F.size("_words") >= F.col("_length"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.size("_words") - F.col("_length") + 1)).alias("_start"))
+            .select(*keys, F.array_join(F.slice("_words", F.col("_start"), F.col("_length")), " ").alias("phrase")))
+    return runs.join(known.select("phrase"), "phrase").groupBy(*keys, "phrase").agg(F.count("*").alias("occurrences"))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_tokens
 from tallyflow.functions.time import interval_end
-from tallyflow.operators.phrases import phrase_totals, with_lift
+from tallyflow.operators import spelling
+from tallyflow.operators.phrases import known_phrases, phrase_totals, spaced_words, with_lift
 from tallyflow.plans.common import feed_lines, feed_stream, job_folders
+from tallyflow.plans.static import text_scan
 from tallyflow.session import new_job_dir
 from tallyflow.streaming.folding import folding_job
+from tallyflow.streaming.jobs import kept_rows_job
 from tallyflow.streaming.reports import reports_job
 
 HALF_LIFE_S = 3600
@@ -81,3 +84,18 @@ def late_line_report(spark: SparkSession, data_dir: str, late_lines_path: str |
     return files.join(per_file, "landed_file", "left").select(
         "landed_file", F.col("file_landed_at").alias("landed_at"), "lines",
         F.coalesce("late_lines", F.lit(0)).alias("late_lines"), "mean_lateness_s", "max_lateness_s")
+
+
+def known_phrase_alerts_job(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
+    """Every feed line that contains a phrase from the static files; a re-sent line counts once."""
+    once = lambda rows: rows.dropDuplicates(["line_id"])
+    stream = feed_stream(spark, data_dir).select("line_id", "ts", "sender", "line")
+    lines = once(kept_rows_job(stream, job_folders(spark, "known_phrase_alerts", work_dir), once, trigger))
+    return known_phrases(lines, text_scan(spark, data_dir).select(F.col("line").alias("phrase"))).select(
+        "line_id", "ts", "sender", "phrase", "occurrences")
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rare word of the feed, the far more frequent word it probably stands for."""
+    words = feed_lines(spark, data_dir).select(F.explode(spaced_words("line")).alias("word"))
+    return spelling.spelling_suggestions(words.groupBy("word").agg(F.count("*").alias("total")))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.time import interval_end, seconds_of
 from tallyflow.operators.asof import latest_before
 from tallyflow.operators.dedup import first_per_key
+from tallyflow.operators.ordered import total_before
 from tallyflow.operators.percentiles import counted_percentiles
 from tallyflow.operators.sessions import sessions
 from tallyflow.plans.common import REQUEST_QUEUE, REQUEST_VHOST, job_folders, queue_stream_with
@@ -150,6 +151,27 @@ def queue_redelivery_per_interval(spark: SparkSession, data_dir: str) -> DataFra
         seconds(F.max("delay")).alias("max_delay_s"))
 
 
+def path_outages_job(spark, data_dir, work_dir=None, trigger=None, least_failures: int = 3) -> DataFrame:
+    """Outages of each path: ``least_failures`` or more failures in a row, up to the next success.
+
+    Failures with the same number of successes before them are one run, and the success that ends
+    it has that number too.  The number is carried over ranges of all requests by path and time,
+    so a busy path is spread over tasks.
+    """
+    requests = first_requests(spark, data_dir, job_folders(spark, "path_outages", work_dir), trigger,
+                              path=piece("line", 2), user_id=piece("line", 3), status=piece("line", 4))
+    rows = requests.where(F.col("status").rlike(r"\A[0-9]{3}\z")).select(
+        "delivery_id", "ts", "path", "user_id", (~F.col("status").startswith("5")).cast("int").alias("success"))
+    failed = F.col("success") == 0
+    runs = total_before(rows, "success", ["path", "ts", "delivery_id"], "run").groupBy("path", "run").agg(
+        F.min(F.when(failed, F.struct("ts", "delivery_id"))).alias("first"),
+        F.max(F.when(~failed, F.col("ts"))).alias("recovered_at"),
+        F.count_if(failed).alias("failures"), F.count_distinct(F.when(failed, F.col("user_id"))).alias("users"))
+    return runs.where(F.col("failures") >= least_failures).select(
+        F.col("first.delivery_id").alias("first_id"), F.col("first.ts").alias("started_at"), "path",
+        "recovered_at", "failures", "users")
+
+
 FUNNEL = ("/login", "/search", "/cart", "/checkout")
 
 

@@ -20,6 +20,7 @@ PIECES = 3
 CASES = {
     "user_sessions": (requests.user_sessions_job, "amqp_deliveries"),
     "error_request_trace": (requests.error_request_trace_job, "amqp_deliveries"),
+    "path_outages": (requests.path_outages_job, "amqp_deliveries"),
     "request_report": (requests.request_report_job, "amqp_deliveries"),
     "fading_word_scores": (feed_reports.fading_word_scores_job, "line_feed"),
     "sql_reports": (feed_reports.sql_reports_job, "line_feed"),

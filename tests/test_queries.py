@@ -51,6 +51,8 @@ CASES = {
     "checkout_funnel_job": (requests.checkout_funnel_job, "checkout_funnel"),
     "active_users_report": (requests.active_users_report, "active_users"),
     "surge_alerts_job": (combined.surge_alerts_job, "surge_alerts"),
+    "path_outages_job": (requests.path_outages_job, "path_outages"),
+    "known_phrase_alerts_job": (feed_reports.known_phrase_alerts_job, "known_phrase_alerts"),
     "phrase_counts": (feed_reports.phrase_counts, "phrase_counts"),
     "sender_skew_report": (feed_reports.sender_skew_report, "sender_skew"),
     "late_line_report": (feed_reports.late_line_report, "late_lines"),
