@@ -29,12 +29,12 @@ ship_by_value(sys.modules[__name__])
 #: Everything but digits, letters and characters beyond ASCII ends a word.
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 #: Bounds of the sample of examples, and so of the index that every task holds.
-MAX_EXAMPLES = 4000
+MAX_EXAMPLES = 3000
 MAX_EXAMPLE_BYTES = 8192
 NEIGHBOURS = 15
-BLOCK = 256
+BLOCK = 512
 #: Words that at least one in so many examples has are kept as full rows, not as postings.
-FREQUENT = 16
+FREQUENT = 4
 #: Weight of a word that is as common under both labels.
 COMMON_WEIGHT = 0.1
 #: Weight of the examples' overall share in a vote.
@@ -104,22 +104,20 @@ class Index:
         bounds = weights @ self.largest[terms]
         full = self.row[terms] >= 0
         rows, row_weights, terms, weights = self.row[terms[full]], weights[full], terms[~full], weights[~full]
-        order = np.argsort(-bounds, kind="stable")
+        # the most promising blocks first; then those that can still improve on what was found there
+        promising = bounds >= bounds.max(initial=0) / 2
         cosines, examples = np.zeros(0), np.zeros(0, np.int64)
-        at, step = 0, 1
-        while at < self.blocks:
+        for visit in (promising, ~promising):
             least = cosines[-1] - 1e-5 if len(cosines) == NEIGHBOURS else 0.0
-            blocks = order[at:at + step]
-            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
+            blocks = np.flatnonzero(visit & (bounds > 0) & (bounds >= least))
             if not len(blocks):
-                break
+                continue
             starts = self.starts[terms][:, blocks]
             sizes = self.ends[terms][:, blocks] - starts
             postings = _runs(starts.ravel(), sizes.ravel())
             found = np.bincount(self.example[postings], np.repeat(weights, sizes.sum(axis=1)) * self.value[postings],
                                 self.blocks * BLOCK).astype(np.float64).reshape(self.blocks, BLOCK)
-            for block in blocks:
-                found[block] += row_weights @ self.rows[rows, block]
+            found[blocks] += np.tensordot(row_weights, self.rows[rows][:, blocks], 1)
             found = found.ravel()
             if skip >= 0:
                 found[skip] = 0
@@ -128,7 +126,6 @@ class Index:
             cosines, examples = np.append(cosines, found[new]), np.append(examples, new)
             best = np.lexsort((examples, -cosines))[:NEIGHBOURS]
             cosines, examples = cosines[best], examples[best]
-            at, step = at + step, self.blocks
         return list(zip(cosines.tolist(), examples.tolist()))
 
     def vote(self, nearest: list[tuple[float, int]]) -> float:
