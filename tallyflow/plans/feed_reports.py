@@ -88,11 +88,11 @@ def late_line_report(spark: SparkSession, data_dir: str, late_lines_path: str |
 
 def known_phrase_alerts_job(spark, data_dir, work_dir=None, trigger=None) -> DataFrame:
     """Every feed line that contains a phrase from the static files; a re-sent line counts once."""
-    once = lambda rows: rows.dropDuplicates(["line_id"])
     stream = feed_stream(spark, data_dir).select("line_id", "ts", "sender", "line")
-    lines = once(kept_rows_job(stream, job_folders(spark, "known_phrase_alerts", work_dir), once, trigger))
-    return known_phrases(lines, text_scan(spark, data_dir).select(F.col("line").alias("phrase"))).select(
-        "line_id", "ts", "sender", "phrase", "occurrences")
+    lines = kept_rows_job(stream, job_folders(spark, "known_phrase_alerts", work_dir), trigger=trigger)
+    # few lines hold a phrase, so copies are dropped among the alerts rather than among all lines
+    return known_phrases(lines, text_scan(spark, data_dir).select(F.col("line").alias("phrase"))).dropDuplicates(
+        ["line_id", "phrase"]).select("line_id", "ts", "sender", "phrase", "occurrences")
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
