@@ -26,8 +26,10 @@ LEVEL_CELLS = 1 << 21
 _PAGE_CELLS = 1 << 15
 
 
-def _pages(rows: DataFrame, size: int, make: Callable, merge: Callable) -> dict[int, np.ndarray]:
-    """Rows ``(page, content)`` merged page by page; all pages together have a fixed size."""
+def _pages(rows: DataFrame, size: int, make: Callable, merge: Callable) -> Iterator[tuple[int, bytes]]:
+    """Rows ``(page, content)`` merged page by page; all pages together have a fixed size.
+
+    Few pages are held at a time, so that they aren't in memory a second time beside the summary."""
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -40,7 +42,7 @@ def _pages(rows: DataFrame, size: int, make: Callable, merge: Callable) -> dict[
             ["page", "content"])
 
     done = rows.repartition("page").mapInArrow(merged, "page int, content binary")
-    return {r.page: r.content for r in done.toLocalIterator()}
+    return ((r.page, r.content) for r in done.toLocalIterator())
 
 
 def repeated_filter(hashes: DataFrame) -> np.ndarray:
@@ -56,7 +58,7 @@ def repeated_filter(hashes: DataFrame) -> np.ndarray:
         page[at >> 3] |= 1 << (at & 7)
 
     out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for page, content in _pages(bits, _PAGE_BITS // 8, lambda n: np.zeros(n, np.uint8), mark).items():
+    for page, content in _pages(bits, _PAGE_BITS // 8, lambda n: np.zeros(n, np.uint8), mark):
         out[page * _PAGE_BITS // 8:(page + 1) * _PAGE_BITS // 8] = np.frombuffer(content, np.uint8)
     return out
 
@@ -86,6 +88,6 @@ def frequency_levels(pages: DataFrame) -> np.ndarray:
         page += np.frombuffer(content, np.uint32)
 
     counts = np.zeros(LEVEL_CELLS, dtype=np.uint64)
-    for page, content in _pages(pages, _PAGE_CELLS, lambda n: np.zeros(n, np.uint64), add).items():
+    for page, content in _pages(pages, _PAGE_CELLS, lambda n: np.zeros(n, np.uint64), add):
         counts[page * _PAGE_CELLS:(page + 1) * _PAGE_CELLS] = np.frombuffer(content, np.uint64)
     return (4 * np.log2(counts + 1.0)).astype(np.uint8)
