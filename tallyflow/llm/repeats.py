@@ -29,7 +29,7 @@ _PAGE_CELLS = 1 << 15
 def _pages(rows: DataFrame, size: int, make: Callable, merge: Callable) -> Iterator[tuple[int, bytes]]:
     """Rows ``(page, content)`` merged page by page; all pages together have a fixed size.
 
-    Few pages are held at a time, so that they aren't in memory a second time beside the summary."""
+    All come in one job: a job for each partition would fill the driver with records of jobs."""
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -42,7 +42,8 @@ def _pages(rows: DataFrame, size: int, make: Callable, merge: Callable) -> Itera
             ["page", "content"])
 
     done = rows.repartition("page").mapInArrow(merged, "page int, content binary")
-    return ((r.page, r.content) for r in done.toLocalIterator())
+    return ((page.as_py(), content.as_py()) for batch in done.toArrow().to_batches()
+            for page, content in zip(batch["page"], batch["content"]))
 
 
 def repeated_filter(hashes: DataFrame) -> np.ndarray:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from tallyflow.llm import jaccard_join
+from tallyflow.llm.repeats import passes, repeated_filter
 
 
 def shingles(text):
@@ -75,3 +76,21 @@ def test_bit_sketches_never_differ_more_than_the_sets():
         a, b = (np.unique(rng.integers(0, 2 * size, size, dtype=np.uint64)) for _ in "ab")
         bits = jaccard_join.bit_sketch(a) ^ jaccard_join.bit_sketch(b)
         assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
+def test_a_summary_takes_one_job_however_many_partitions_it_has(spark):
+    context, partitions = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    hashes = spark.range(4000).selectExpr("xxhash64(id % 3000) hash")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    context.setJobGroup("summary", "summary")
+    try:
+        bits = repeated_filter(hashes)
+        assert len(context.statusTracker().getJobIdsForGroup("summary")) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    repeated = np.array([r.hash for r in hashes.limit(1000).collect()], np.int64).view(np.uint64)
+    assert passes(bits, repeated).all()
+    assert 990 <= np.unpackbits(bits).sum() <= 1000
