@@ -289,7 +289,7 @@ def linked_sets(docs: DataFrame, members: DataFrame, levels: np.ndarray) -> Data
     scratch.drop(shared)
     wanted = offers.select("set_id").distinct()
     sets = written(_sets_of(docs, one, repeated_filter(wanted.union(wanted))), "shingle-sets")
-    labels = links = tested = None
+    labels = tested = None
     for turn in range(STAR_ROUNDS + 1):
         pairs = written(_candidates(offers, sets, labels, tested, turn), "candidate-pairs")
         if pairs.isEmpty():
@@ -298,8 +298,8 @@ def linked_sets(docs: DataFrame, members: DataFrame, levels: np.ndarray) -> Data
             break
         found = written(_verified(pairs, sets), "links")
         tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        # earlier links are kept as those of each set with its component
+        labels = components(found if labels is None else found.union(labels))
     return labels
 
 
