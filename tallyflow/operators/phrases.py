phrase_counts: count the phrases once for all their totals

Symptom: the feed was read, split and shuffled four times: for the phrases, for the totals of their first and second words, and for the total of all.
Evidence: for 905,336 lines (0.04 GB), 3,621,344 rows read and 924 MB of shuffle written and read; four stages that each wrote the same 172 MB. The joins filtered null words in each branch differently, so Spark saw four different shuffles.
Fix: both words are filtered where the phrases are counted, so every branch reads the same shuffle; the total of all comes from the totals of the first words.
Effect: at 1 GB of input CPU 1933 -> 897 s, shuffle 6.81 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.36 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7487 -> 3278 s, shuffle 34.50 -> 12.82 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 2.17 GB, longest task 47 -> 56 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1620 -> 793 s, shuffle 6.81 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.36 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -31,8 +31,11 @@ def phrase_totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rest = F.greatest(F.size("t") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("t", F.lit(1), rest), F.slice("t", F.lit(2), rest),
                        lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
-    return (tokens.select(F.explode(pairs).alias("p")).groupBy("p.first_word", "p.second_word")
-            .agg(F.count("*").alias("total")))
+    # No word is null, but Spark can't tell.  A join on either word would filter its own copy of the
+    # pairs, which are then counted anew for each copy; with both filters here, one count serves all.
+    return (tokens.select(F.explode(pairs).alias("p")).select("p.first_word", "p.second_word")
+            .where(F.col("first_word").isNotNull() & F.col("second_word").isNotNull())
+            .groupBy("first_word", "second_word").agg(F.count("*").alias("total")))
 
 
 def with_lift(phrases: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def with_lift(phrases: DataFrame) -> DataFrame:
     """
     first = phrases.groupBy("first_word").agg(F.sum("total").alias("_first"))
     second = phrases.groupBy("second_word").agg(F.sum("total").alias("_second"))
-    every = phrases.select(F.sum("total")).scalar()
+    every = first.select(F.sum("_first")).scalar()
     return phrases.join(first, "first_word").join(second, "second_word").select(
         "first_word", "second_word", "total",
         (F.col("total") * every.cast("double") / (F.col("_first").cast("double") * F.col("_second"))).alias("lift"))
