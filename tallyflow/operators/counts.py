socket_windowed_word_counts_job: sum windows from the counts per slide

Symptom: the job spilled to disk as soon as a task's share of the feed grew, since it held a row for every word in each of its three windows, in four hash tables and a cache.
Evidence: for 4.5 million lines in one local session with 3 GB of memory, 6,557 MB spilled to disk and 2,880 MB shuffled; counting in the scan, adding up, sorting for the preview and adding up again when read each spilled over 1,000 MB.
Fix: words are counted per slide and each word's windows are summed from these in order of time. The preview reads the written counts instead of a cached copy, and counts written by a single micro-batch are returned without adding them up again; with several micro-batches they still are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 1103 s, shuffle 5.00 -> 2.12 GB, spill 2.34 -> 0.00 GB, read 3.89 -> 0.89 GB, longest task 66 -> 30 s, peak JVM execution memory of a task 839 -> 671 MB; at 6 GB of input CPU 7004 -> 4629 s, shuffle 19.72 -> 9.54 GB, spill 19.46 -> 8.91 GB, read 14.78 -> 4.23 GB, longest task 136 -> 117 s, peak JVM execution memory of a task 1409 -> 1544 MB; with hot keys, at 1 GB of input CPU 1619 -> 1024 s, shuffle 5.00 -> 2.12 GB, spill 2.34 -> 0.00 GB, read 3.89 -> 0.89 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 839 -> 671 MB.

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.time import interval_end, window_ends
+from tallyflow.functions.time import interval_end, seconds_of, window_ends
 
 
 def word_totals(tokens: DataFrame, keys: Sequence[str] = (), word_col: str = "word") -> DataFrame:
@@ -65,17 +65,37 @@ def sliding_counts(
     """Count tokens per sliding window: ``(keys..., window_end, word, total)``.
 
     Windows are ``length`` long and end every ``slide``; partial windows at the
-    start and the windows running past the last row are included.  Each token
-    is copied into its windows inside the scan stage and the copies are summed
-    by the partial aggregate before any shuffle, so the exchange carries
-    window counts, not token copies.
+    start and the windows running past the last row are included.
+
+    Windows made of whole slides are summed from the counts per slide, in the
+    order of time for each word, so that no task holds a row for every window of
+    a token.  A very frequent word has at most one row per slide there.  Other
+    windows get a copy of each token.
     """
-    ends = window_ends(F.col(ts_col), length, slide, offset)
+    length_us, slide_us = seconds_of(length) * 1_000_000, seconds_of(slide) * 1_000_000
+    if length_us % slide_us:
+        ends = window_ends(F.col(ts_col), length, slide, offset)
+        return (
+            tokens.select(*keys, word_col, F.explode(ends).alias(out_col))
+            .where(F.col(out_col).isNotNull())
+            .groupBy(*keys, out_col, word_col)
+            .agg(F.count(F.lit(1)).alias("total"))
+        )
+    slides = interval_counts(tokens, slide, keys, ts_col, word_col, "_end", offset).where(F.col("_end").isNotNull())
+    end_us = F.unix_micros("_end")
+    by_word = Window.partitionBy(*keys, word_col).orderBy(end_us)
+    # The windows that hold a slide end with it or up to length - slide later; the later one ends, the
+    # fewer earlier slides it holds.  Those from the word's next slide on are left to that slide.
+    ends = window_ends(F.timestamp_micros(end_us - slide_us), length, slide, offset)
+    windows = [
+        F.struct(ends[i].alias("end"),
+                 F.sum("total").over(by_word.rangeBetween((i + 1) * slide_us - length_us, 0)).alias("total"))
+        for i in range(length_us // slide_us)]
     return (
-        tokens.select(*keys, word_col, F.explode(ends).alias(out_col))
-        .where(F.col(out_col).isNotNull())
-        .groupBy(*keys, out_col, word_col)
-        .agg(F.count(F.lit(1)).alias("total"))
+        slides.select(*keys, word_col, F.lead("_end").over(by_word).alias("_next"), F.array(*windows).alias("_windows"))
+        .select(*keys, word_col, "_next", F.explode("_windows").alias("_window"))
+        .where(F.col("_next").isNull() | (F.col("_window.end") < F.col("_next")))
+        .select(*keys, F.col("_window.end").alias(out_col), word_col, "_window.total")
     )
 
 

@@ -33,6 +33,7 @@ from tallyflow.operators.running import running_totals
 from tallyflow.operators.tokens import tokenize
 from tallyflow.session import path_exists, run_of
 from tallyflow.streaming.sinks import (
+    count_batches,
     print_preview,
     read_batches,
     read_some_batches,
@@ -213,18 +214,20 @@ def sliding_job(
     output = folders.of_run(lines.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = _cached(sliding_counts(tokenize(batch, "line", keep=("ts",)), length, slide))
-        write_batch(counts, batch_id, output)
+        write_batch(sliding_counts(tokenize(batch, "line", keep=("ts",)), length, slide), batch_id, output)
         if preview_rows:
+            counts = read_some_batches(lines.sparkSession, output, WINDOW_SCHEMA, range(batch_id, batch_id + 1))
             print_preview(counts, "window_end", preview_rows, label="window")
-        counts.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
     return read_window_counts(lines.sparkSession, output)
 
 
 def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Combined window counts written by :func:`sliding_job`."""
     parts = read_batches(spark, output, WINDOW_SCHEMA)
+    if count_batches(spark, output) == 1:  # as when landed input is replayed: nothing to add up
+        return parts
     return parts.groupBy("window_end", "word").agg(F.sum("total").cast("long").alias("total"))
 
 

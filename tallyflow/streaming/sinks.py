@@ -40,6 +40,12 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return df if with_batch_id else df.drop(BATCH_COL)
 
 
+def count_batches(spark: SparkSession, root: str) -> int:
+    """How many micro-batches :func:`write_batch` has written under ``root``."""
+    names = list_names(spark, root) if path_exists(spark, root) else []
+    return sum(name.startswith(f"{BATCH_COL}=") for name in names)
+
+
 def read_some_batches(spark: SparkSession, root: str, schema: T.StructType, batches: range) -> DataFrame:
     """What :func:`write_batch` wrote for ``batches``; no other folder is listed or read."""
     folders = [batch_folder(root, b) for b in batches]
