socket_running_word_counts_job: work out running totals once

Symptom: running totals of a replayed feed were worked out twice, first for the preview and again for the result, which also added up the stored counts once more.
Evidence: for 905,336 lines (0.04 GB), 8.6 million counts were shuffled and sorted by word for the preview, then read back, shuffled to add them up, and shuffled and sorted by word again: 698 MB of shuffle.
Fix: each micro-batch with a preview stores the running totals beside its counts. While it is the only one, they are the result; once another follows, late lines may raise earlier totals, so they are summed from all counts as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 836 s, shuffle 5.43 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.39 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 6031 -> 4269 s, shuffle 25.83 -> 17.44 GB, spill 13.22 -> 7.52 GB, read 16.00 -> 11.29 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 1309 -> 839 MB; with hot keys, at 1 GB of input CPU 1764 -> 1261 s, shuffle 5.43 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.39 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -19,6 +19,7 @@ def running_totals(
     initial: DataFrame | None = None,
     time_col: str = "batch_end",
     word_col: str = "word",
+    total_col: str = "total",
 ) -> DataFrame:
     """Running total of each word at every interval in which it occurs.
 
@@ -26,7 +27,8 @@ def running_totals(
     the same rows with ``total`` replaced by the word's count over all intervals
     up to and including this one.  ``initial`` optionally holds saved totals
     ``(word, total)`` from an earlier run; they are added to every row of their
-    word, and saved words that never occur give no row.
+    word, and saved words that never occur give no row.  Under another ``total_col``
+    the running total stands beside the interval's own ``total``.
 
     The saved totals are unioned in as rows ordered before every interval, so
     one shuffle by word serves both inputs and no join is needed.
@@ -41,9 +43,9 @@ def running_totals(
          .orderBy(F.col(time_col).asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        rows.withColumn("total", F.sum("total").over(w))
+        rows.withColumn(total_col, F.sum("total").over(w))
         .where(~F.col("_saved"))
-        .select(time_col, word_col, "total")
+        .drop("_saved")
     )
 
 

@@ -289,7 +289,8 @@ def running_job(
     optionally loads saved totals, which are copied beside the counts by the first micro-batch
     and never loaded again.  A new checkpoint folder starts from ``initial`` (or zero).
 
-    Previews show the totals as known by then.  The total of each word is stored every
+    Previews show the totals as known by then, which are stored beside the counts and are the
+    result as long as no other micro-batch follows.  The total of each word is stored every
     ``TOTALS_EVERY`` micro-batches, so that a preview reads no more counts than that.
     """
     spark = lines.sparkSession
@@ -309,14 +310,22 @@ def running_job(
             write_batch(saved, batch_id, totals_folder)
         elif batch_id % TOTALS_EVERY == 0:
             write_batch(totals_before(batch_id, batch_id - TOTALS_EVERY), batch_id, totals_folder)
-        counts = _cached(interval_counts(tokenize(batch, "line", keep=("ts",)), interval))
+        counts = interval_counts(tokenize(batch, "line", keep=("ts",)), interval)
+        if not preview_rows:
+            write_batch(counts, batch_id, counts_folder)
+            return
+        before = totals_before(batch_id, batch_id - batch_id % TOTALS_EVERY)
+        counts = _cached(running_totals(counts, initial=before, total_col="running"))
         write_batch(counts, batch_id, counts_folder)
-        if preview_rows:
-            before = totals_before(batch_id, batch_id - batch_id % TOTALS_EVERY)
-            print_preview(running_totals(counts, initial=before), "batch_end", preview_rows, label="running")
+        print_preview(counts.select("batch_end", "word", F.col("running").alias("total")), "batch_end",
+                      preview_rows, label="running")
         counts.unpersist()
 
     run_foreach_batch(lines, handle, folders.checkpoint, trigger)
+    if count_batches(spark, counts_folder) == 1:
+        stored = spark.read.parquet(counts_folder)
+        if "running" in stored.columns:  # only a job with previews stores them
+            return stored.select("batch_end", "word", F.col("running").alias("total"))
     counts = read_interval_counts(spark, counts_folder)
     if initial is None or not path_exists(spark, totals_folder):
         return running_totals(counts)

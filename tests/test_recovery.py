@@ -197,6 +197,24 @@ def test_previews_of_running_totals_continue_from_stored_totals(spark, scratch_d
     assert rows == ["(a,102)", "(b,1)", "(a,104)", "(b,2)", "(a,106)", "(b,3)", "(b,4)", "(a,108)", "(b,5)"]
 
 
+def test_running_totals_of_one_micro_batch_are_worked_out_once(spark, scratch_dir):
+    landed = os.path.join(scratch_dir, "landed")
+    os.makedirs(landed)
+    folders = JobFolders.under(os.path.join(scratch_dir, "job"))
+    start = lambda session: session.createDataFrame([("a", 100), ("z", 5)], "word string, total bigint")
+    run = lambda **more: running_job(_stream(spark, landed), folders, 10, initial=start, **more)
+    assert run().collect() == []
+    _land(spark, landed, 0, [(1, 15, "a b  a"), (1, 15, "a b  a"), (2, 31, "a"), (3, 31, None), (4, 32, ""), (5, 1, " ")])
+    once = run()
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+    assert as_seconds(once.collect(), "batch_end") == [
+        (20, "", 2), (20, "a", 104), (20, "b", 2), (40, "", 3), (40, "a", 105)]
+    _land(spark, landed, 1, [(6, 2, "a b")])  # lands late, so it raises all later totals
+    assert as_seconds(run(preview_rows=0).collect(), "batch_end") == [
+        (10, "a", 101), (10, "b", 1), (20, "", 2), (20, "a", 105), (20, "b", 3), (40, "", 3), (40, "a", 106)]
+
+
 def test_an_earlier_delivery_that_lands_later_wins(spark, scratch_dir):
     landed = os.path.join(scratch_dir, "landed")
     os.makedirs(landed)
