socket_windowed_word_counts_job: keep long windows out of the new sums

Symptom: with windows of hundreds of slides, such as an hour every ten seconds, the shared sliding counts ran out of memory in Spark's driver.
Evidence: building that query failed with a Java heap error, since its expressions grow with the square of the slides in a window.
Fix: windows of more than 12 slides are counted from copies of the tokens, as they were before windows were summed per slide.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 1103 s, shuffle 5.00 -> 2.12 GB, spill 2.34 -> 0.00 GB, read 3.89 -> 0.89 GB, longest task 66 -> 30 s, peak JVM execution memory of a task 839 -> 671 MB; at 6 GB of input CPU 7004 -> 4629 s, shuffle 19.72 -> 9.54 GB, spill 19.46 -> 8.91 GB, read 14.78 -> 4.23 GB, longest task 136 -> 117 s, peak JVM execution memory of a task 1409 -> 1544 MB; with hot keys, at 1 GB of input CPU 1619 -> 1024 s, shuffle 5.00 -> 2.12 GB, spill 2.34 -> 0.00 GB, read 3.89 -> 0.89 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 839 -> 671 MB.

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from tallyflow.functions.time import interval_end, seconds_of, window_ends
 
 
+#: Slides up to which windows are summed from the counts per slide; the query grows with the square
+#: of their number, and windows of hundreds of slides would not fit into Spark's driver.
+MOST_SLIDES = 12
+
+
 def word_totals(tokens: DataFrame, keys: Sequence[str] = (), word_col: str = "word") -> DataFrame:
     """Count tokens per word (and optional extra keys): ``(keys..., word, total)``."""
     return (
@@ -67,13 +72,13 @@ def sliding_counts(
     Windows are ``length`` long and end every ``slide``; partial windows at the
     start and the windows running past the last row are included.
 
-    Windows made of whole slides are summed from the counts per slide, in the
+    Windows made of a few whole slides are summed from the counts per slide, in the
     order of time for each word, so that no task holds a row for every window of
     a token.  A very frequent word has at most one row per slide there.  Other
     windows get a copy of each token.
     """
     length_us, slide_us = seconds_of(length) * 1_000_000, seconds_of(slide) * 1_000_000
-    if length_us % slide_us:
+    if length_us % slide_us or length_us // slide_us > MOST_SLIDES:
         ends = window_ends(F.col(ts_col), length, slide, offset)
         return (
             tokens.select(*keys, word_col, F.explode(ends).alias(out_col))

@@ -22,7 +22,8 @@ def _tokens(spark, rows):
         "ts timestamp, sender string, word string")
 
 
-@pytest.mark.parametrize("length, slide, offset", [(30, 10, 0), (30, 10, 3), (10, 10, 0), (25, 10, 0), (60, 5, 2)])
+@pytest.mark.parametrize("length, slide, offset", [(30, 10, 0), (30, 10, 3), (10, 10, 0), (25, 10, 0), (60, 5, 2),
+                                                   (65, 5, 0)])
 def test_sliding_counts_of_odd_rows(spark, length, slide, offset):
     rng = random.Random(length + slide)
     rows = [(rng.choice([0, 9.999999, 10, 55, 300, rng.uniform(0, 200), None]), rng.choice(["a", "b", None]),
@@ -45,6 +46,11 @@ def test_tokens_are_counted_before_they_are_copied_into_windows(spark):
     assert plan.rindex("Generate explode") < plan.rindex("Exchange")
 
 
+def test_long_windows_keep_the_query_small(spark):
+    plan = sliding_counts(_tokens(spark, [(1, "a", "x")]), "1 hour", "10 seconds")
+    assert plan.count() == 360
+
+
 def test_only_windows_of_several_micro_batches_are_added_up(spark, scratch_dir):
     output = os.path.join(scratch_dir, "windows")
     assert read_window_counts(spark, output).collect() == []
